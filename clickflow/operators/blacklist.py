@@ -132,9 +132,15 @@ def evaluate_blacklist(
     """Closed-form blacklist over clicks spanning any number of batches.
 
     ``clicks`` need dt, userid, adid and batch_id; ``counters`` is the stored
-    counter table at the start; ``blacklist`` holds the users listed at the start.
+    counter table at the start; ``blacklist`` holds the users listed at the
+    start, optionally with the ``ban_batch`` from which their clicks are
+    dropped (null: listed before the stream). A listed user's clicks up to that
+    batch still count, which matters when one arrival batch reaches the job in
+    two micro-batches. Returned bans are new users only.
     """
-    eligible = drop_listed(clicks.select("dt", "userid", "adid", "batch_id"), blacklist)
+    cut = _cutoffs_of(blacklist).withColumnRenamed("userid", "_uid")
+    c = clicks.select("dt", "userid", "adid", "batch_id")
+    eligible = c.join(cut, (c["userid"] == cut["_uid"]) & (c["batch_id"] > cut["ban_batch"]), "left_anti")
     per_batch = eligible.groupBy(*COUNTER_KEY, "batch_id").agg(F.count(F.lit(1)).alias("n"))
     prior = stored_counters(counters).withColumnRenamed("cnt", "prior")
     key_window = (
@@ -149,6 +155,7 @@ def evaluate_blacklist(
         running.where(F.col("running") >= threshold)
         .groupBy("userid")
         .agg(F.min("batch_id").alias("ban_batch"))
+        .join(listed_users(blacklist), "userid", "left_anti")
     )
     admitted_counts = (
         per_batch.join(bans, "userid", "left")
@@ -161,10 +168,18 @@ def evaluate_blacklist(
     )
 
 
+def _cutoffs_of(blacklist: DataFrame) -> DataFrame:
+    """(userid, ban_batch) of a list; users without a ban batch are cut from the start."""
+    if "ban_batch" in blacklist.columns:
+        return blacklist.where(F.col("userid").isNotNull()).groupBy("userid").agg(
+            F.min(F.coalesce(F.col("ban_batch"), F.lit(SEEDED).cast("long"))).alias("ban_batch")
+        )
+    return listed_users(blacklist).withColumn("ban_batch", F.lit(SEEDED).cast("long"))
+
+
 def cutoffs(bans: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """(userid, ban_batch) for every listed user: seeded users get the earliest batch."""
-    seeded = listed_users(blacklist).withColumn("ban_batch", F.lit(SEEDED).cast("long"))
-    return seeded.unionByName(bans.select("userid", "ban_batch"))
+    """(userid, ban_batch) for every listed user: the start list's users, then new bans."""
+    return _cutoffs_of(blacklist).unionByName(bans.select("userid", "ban_batch"))
 
 
 def admitted(clicks: DataFrame, bans: DataFrame, blacklist: DataFrame) -> DataFrame:

@@ -1,0 +1,45 @@
+"""Hand every partition of a micro-batch to one writer call.
+
+Each task writes its rows as one Parquet file named for the epoch and the
+partition, so a retried task or a replayed epoch overwrites its own file
+instead of adding a second copy.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row
+
+
+def _partition_writer(out_dir: str, epoch: int, columns: list[str], arrow_schema_ipc: bytes):
+    def write(rows: Iterator[Row]) -> None:
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+        from pyspark import TaskContext
+
+        schema = pa.ipc.read_schema(pa.py_buffer(arrow_schema_ipc))
+        data = {c: [] for c in columns}
+        for r in rows:
+            for c in columns:
+                data[c].append(r[c])
+        table = pa.table(data, schema=schema)
+        fs, root = pafs.FileSystem.from_uri(out_dir)
+        folder = f"{root}/epoch={epoch:020d}"
+        fs.create_dir(folder, recursive=True)
+        pid = TaskContext.get().partitionId()
+        pq.write_table(table, f"{folder}/part-{pid:05d}.parquet", filesystem=fs)
+
+    return write
+
+
+def write_partitions(df: DataFrame, out_dir: str, epoch: int) -> None:
+    """Write ``df`` with one writer call per partition into ``out_dir/epoch=<epoch>``."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    schema = to_arrow_schema(df.schema)
+    ipc = schema.serialize().to_pybytes()
+    if "://" not in out_dir:
+        out_dir = "file://" + out_dir
+    df.foreachPartition(_partition_writer(out_dir, epoch, df.columns, ipc))
