@@ -76,6 +76,16 @@ class FileSystem:
                 raise OSError(f"could not commit {path}")
 
 
+def skip_committed(batch: DataFrame) -> None:
+    """Run a replayed, already-stored micro-batch without storing it again.
+
+    Stateful operators upstream of the handler (deduplication, aggregation)
+    must still process the batch so their state versions advance, so the batch
+    is executed into the no-op sink.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def _epoch_name(epoch: int) -> str:
     # Fixed width with an offset keeps names sortable; -1 is the seeding epoch.
     return f"{epoch + 1:020d}"

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
@@ -96,3 +97,21 @@ class LineFeedDataSource(DataSource):
             self.options.get("channel"),
             int(self.options.get("partitions", "4")),
         )
+
+
+def linefeed_stream(spark: SparkSession, path: str, channel: str | None = None, partitions: int = 4) -> DataFrame:
+    """A streaming DataFrame of (line_id, arrival_ts, value) from the line log at ``path``.
+
+    This module is shipped to executors by value, so workers need no installed
+    copy of the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(LineFeedDataSource)
+    reader = spark.readStream.format("linefeed").option("path", path).option("partitions", str(partitions))
+    if channel is not None:
+        reader = reader.option("channel", channel)
+    return reader.load()

@@ -36,7 +36,7 @@ from clickflow.functions.time import interval_index
 from clickflow.operators import blacklist as bl
 from clickflow.operators.clicks import AD_BATCH_INTERVAL, AD_BATCH_ORIGIN
 from clickflow.operators.messages import CLICK_TOPIC
-from clickflow.sinks.store import CommitLog, DeltaTable, FileSystem
+from clickflow.sinks.store import CommitLog, DeltaTable, FileSystem, skip_committed
 from clickflow.functions.time import click_day
 from clickflow.streaming.ranges import dense_range
 
@@ -187,6 +187,7 @@ class AdBlacklistJob:
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
         if self.log.is_committed(epoch):
+            skip_committed(batch)
             return
         msgs = batch.withColumn("batch_id", interval_index("msg_ts", self.origin, self.interval)).persist()
         try:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.sinks.store import CommitLog, DeltaTable, FileSystem
+from clickflow.sinks.store import CommitLog, DeltaTable, FileSystem, skip_committed
 
 
 class CheckpointMismatch(RuntimeError):
@@ -77,6 +77,7 @@ class TransformJob(_StoredStream):
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
         if self.log.is_committed(epoch):
+            skip_committed(batch)
             return
         self.table.write(epoch, batch.transform(self.transform))
         self.log.commit(epoch)
@@ -97,6 +98,7 @@ class SnapshotJob(_StoredStream):
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
         if self.log.is_committed(epoch):
+            skip_committed(batch)
             return
         self.table.write(epoch, batch)
         self.log.commit(epoch)

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import cloudpickle
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +20,7 @@ from clickflow.functions.time import interval_index
 from clickflow.plans import ads
 from clickflow.session import work_root
 from clickflow.sinks.store import CommitLog, DeltaTable
-from clickflow.sources import linefeed
+from clickflow.sources.linefeed import linefeed_stream
 from clickflow.sources.tables import read_table, read_table_stream, table_path
 from clickflow.streaming.ad_blacklist import COUNTER_SCHEMA, AdBlacklistJob
 from clickflow.streaming.batch_jobs import SnapshotJob, TransformJob, run_to_end
@@ -169,23 +167,11 @@ def transform_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def receiver_stream(spark: SparkSession, base_dir: str, channel: str = "receiver", partitions: int = 4) -> DataFrame:
-    """The receiver feed through the partitioned, replayable ``linefeed`` source.
-
-    The source module is shipped to executors by value, so workers need no
-    installed copy of this package.
-    """
-    cloudpickle.register_pickle_by_value(linefeed)
-    spark.dataSource.register(linefeed.LineFeedDataSource)
-    return (
-        spark.readStream.format("linefeed")
-        .option("path", table_path(base_dir, "text_lines"))
-        .option("channel", channel)
-        .option("partitions", str(partitions))
-        .load()
-    )
+    """The receiver feed through the partitioned, replayable ``linefeed`` source."""
+    return linefeed_stream(spark, table_path(base_dir, "text_lines"), channel, partitions)
 
 
-def _drain(job: TransformJob, stream: DataFrame) -> DataFrame:
+def drain(job: TransformJob, stream: DataFrame) -> DataFrame:
     """Run a job on a Python-source stream until its input is drained, then stop it."""
     job.check_pairing()
     query = stream.writeStream.foreachBatch(job.process_batch).option(
@@ -201,14 +187,14 @@ def receiver_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "receiver-words")
     job = TransformJob(spark, f"{run}/state", f"{run}/checkpoint",
                        lambda df: wd.batch_word_count(df, " ", "5 seconds"), WORD_BATCH_SCHEMA, _sum_words)
-    return _drain(job, receiver_stream(spark, base_dir))
+    return drain(job, receiver_stream(spark, base_dir))
 
 
 def custom_source_read(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every receiver line exactly once, read through the custom source."""
     run = new_run_dir(spark, "custom-source")
     job = TransformJob(spark, f"{run}/state", f"{run}/checkpoint", lambda df: df, LINE_SCHEMA)
-    return _drain(job, receiver_stream(spark, base_dir))
+    return drain(job, receiver_stream(spark, base_dir))
 
 
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
