@@ -157,15 +157,19 @@ def evaluate_blacklist(
         .agg(F.min("batch_id").alias("ban_batch"))
         .join(listed_users(blacklist), "userid", "left_anti")
     )
-    admitted_counts = (
+    return BlacklistResult(
+        per_batch=per_batch, running=running, bans=bans, admitted_counts=admitted_counts_of(per_batch, bans)
+    )
+
+
+def admitted_counts_of(per_batch: DataFrame, bans: DataFrame) -> DataFrame:
+    """Admitted clicks per (dt, userid, adid): batches up to each new ban, all of the rest."""
+    return (
         per_batch.join(bans, "userid", "left")
         .where(F.col("ban_batch").isNull() | (F.col("batch_id") <= F.col("ban_batch")))
         .groupBy(*COUNTER_KEY)
         .agg(F.sum("n").cast("long").alias("cnt"))
     )
-    return BlacklistResult(
-        per_batch=per_batch, running=running, bans=bans, admitted_counts=admitted_counts
-    )
 
 
 def _cutoffs_of(blacklist: DataFrame) -> DataFrame:

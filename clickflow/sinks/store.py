@@ -145,13 +145,19 @@ class DeltaTable:
         return through, f"{self.root}/base/through={_epoch_name(through)}"
 
     def raw(self, committed: list[int] | None = None, before: int | None = None) -> DataFrame:
-        """Union of the base and the committed deltas (optionally of epochs < ``before``)."""
+        """Union of the base and the committed deltas (optionally of epochs < ``before``).
+
+        An epoch that committed without writing a delta for this table (an
+        empty micro-batch) simply contributes nothing.
+        """
         epochs = self.log.committed() if committed is None else committed
         through, base = self._base()
+        written = {n for n in self.log.fs.list_names(f"{self.root}/delta")}
         paths = [base] if base else []
         paths += [
             self.delta_path(e) for e in epochs
             if e > through and (before is None or e < before)
+            and self.delta_path(e).rsplit("/", 1)[1] in written
         ]
         if not paths:
             return self.spark.createDataFrame([], self.schema)

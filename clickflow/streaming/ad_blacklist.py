@@ -139,8 +139,6 @@ class AdBlacklistJob:
         self.blacklist.write(
             SEED_EPOCH, bl.listed_users(black_list_initial).withColumn("ban_batch", F.lit(None).cast("long"))
         )
-        for t in (self.places, self.admitted, self.spans, self.quarantine):
-            t.write(SEED_EPOCH, self.spark.createDataFrame([], t.schema))
         self.log.commit(SEED_EPOCH, {"seed": True})
 
     def _checkpoint_id(self) -> str | None:
@@ -191,9 +189,16 @@ class AdBlacklistJob:
             return
         msgs = batch.withColumn("batch_id", interval_index("msg_ts", self.origin, self.interval)).persist()
         try:
-            self._process(msgs, epoch)
+            if msgs.isEmpty():
+                # A micro-batch without data (run to advance the watermark) changes no table.
+                self.log.commit(epoch, {"empty": True})
+            else:
+                self._process(msgs, epoch)
         finally:
             msgs.unpersist()
+        if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
+            for t in self._tables:
+                t.compact(epoch)
 
     def _process(self, msgs: DataFrame, epoch: int) -> None:
         parsed = (
@@ -206,32 +211,35 @@ class AdBlacklistJob:
             F.get("_fields", 1).alias("area"), F.get("_fields", 2).alias("city"),
             F.get("_fields", 3).alias("userid"), F.get("_fields", 4).alias("adid"),
         ).withColumn("dt", click_day("ts_ms", self.tz)).persist()
+        cached = [clicks]
         try:
             listed = self.blacklist.read(before=epoch)
             days = clicks.select("dt").distinct()
             counters = self.counters.read(before=epoch).join(days, "dt", "left_semi")
             res = bl.evaluate_blacklist(clicks, counters, listed, self.threshold)
-            cut = bl.cutoffs(res.bans, listed).withColumnRenamed("userid", "_uid")
+            per_batch = res.per_batch.persist()
+            bans = res.bans.persist()
+            cached += [per_batch, bans]
+            admitted_counts = bl.admitted_counts_of(per_batch, bans)
+            cut = bl.cutoffs(bans, listed).withColumnRenamed("userid", "_uid")
             admitted = clicks.join(
                 cut, (clicks["userid"] == cut["_uid"]) & (clicks["batch_id"] > cut["ban_batch"]), "left_anti"
-            )
+            ).select("batch_id", "dt", "area", "city", "adid").persist()
+            cached.append(admitted)
 
             self.quarantine.write(epoch, parsed.where(F.col("reason").isNotNull()))
-            self.spans.write(epoch, msgs.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi"))
-                             .where(F.col("lo").isNotNull()))
-            self.counters.write(epoch, res.admitted_counts)
+            self.spans.write(epoch, msgs.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")))
+            self.counters.write(epoch, admitted_counts)
             self._maybe_fail(epoch, "counters")
-            self.blacklist.write(epoch, res.bans)
+            self.blacklist.write(epoch, bans)
             self._maybe_fail(epoch, "black_list")
             self.places.write(epoch, bl.count_by(admitted, bl.PLACE_KEY))
             self.admitted.write(epoch, admitted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("admitted")))
             self.log.commit(epoch)
             self._maybe_fail(epoch, "commit")
         finally:
-            clicks.unpersist()
-        if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
-            for t in self._tables:
-                t.compact(epoch)
+            for df in cached:
+                df.unpersist()
 
     # --- results -------------------------------------------------------------------
 
