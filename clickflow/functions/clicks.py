@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickflow.functions.text import decode_utf8, split_drop_trailing
+from clickflow.functions.text import decode_utf8
 
 CLICK_FIELDS = ("area", "city", "userid", "adid")
 
@@ -26,8 +26,13 @@ _SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
 
 def click_fields(value: Column | str) -> Column:
-    """The space-separated fields of a binary message value, as ``array<string>``."""
-    return split_drop_trailing(decode_utf8(value), " ")
+    """The space-separated fields of a binary message value, trailing empty fields dropped.
+
+    Unlike :func:`split_drop_trailing`, an empty line and a line of only spaces
+    both give ``['']`` here instead of ``['']`` and ``[]``; either way a click
+    needs five fields, so the cheaper expression decides the same.
+    """
+    return F.split(F.regexp_replace(decode_utf8(value), r" +\z", ""), " ", -1)
 
 
 def parsed_timestamp(fields: Column) -> Column:

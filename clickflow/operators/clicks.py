@@ -27,10 +27,17 @@ AD_BATCH_ORIGIN = "2026-03-02T00:00:00Z"
 AD_BATCH_INTERVAL = "3 seconds"
 
 
-def _with_parse(distinct_messages: DataFrame) -> DataFrame:
-    fields = click_fields("value")
+def with_parse(distinct_messages: DataFrame) -> DataFrame:
+    """Add ``_fields``, ``ts_ms`` and ``reason`` (null for a valid click) to messages.
+
+    The fields come out of a one-element ``inline`` generator. The generator is
+    a barrier to predicate pushdown, so the later ``reason`` filter stays above
+    the dedup aggregate: each line is split once, after the shuffle, by as many
+    tasks as there are shuffle partitions, instead of once in the pushed-down
+    filter and again in the projection.
+    """
     return (
-        distinct_messages.withColumn("_fields", fields)
+        distinct_messages.select("*", F.inline(F.array(F.struct(click_fields("value").alias("_fields")))))
         .withColumn("ts_ms", parsed_timestamp(F.col("_fields")))
         .withColumn("reason", reject_reason(F.col("value"), F.col("_fields"), F.col("ts_ms")))
     )
@@ -46,7 +53,7 @@ def parse_clicks(
     """
     if mode not in ("quarantine", "strict"):
         raise ValueError(f"unknown parse mode {mode!r}")
-    parsed = _with_parse(topic_messages(messages, topic))
+    parsed = with_parse(topic_messages(messages, topic))
     if mode == "strict":
         parsed = parsed.withColumn(
             "reason",
@@ -77,7 +84,7 @@ def parse_clicks(
 def quarantine(messages: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
     """Messages of the click topic that are not clicks, with the first failing reason."""
     return (
-        _with_parse(topic_messages(messages, topic))
+        with_parse(topic_messages(messages, topic))
         .where(F.col("reason").isNotNull())
         .select("kafka_partition", "msg_offset", "value", "reason")
     )

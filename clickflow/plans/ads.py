@@ -248,3 +248,13 @@ def click_producer(
 ) -> DataFrame:
     """Synthetic click lines with cities drawn by weight, as keyless topic records."""
     return generate_clicks(spark, read_table(spark, base_dir, "city_weights"), n, t0, seed)
+
+
+# --- DuckDB reference SQL over the same tables (views named as the tables) -----------
+
+THRESHOLD_OFFENDERS_SQL = """
+SELECT DISTINCT userid FROM counter_snapshot WHERE cnt >= 30"""
+
+COUNTER_SCAN_BY_DAYS_SQL = """
+SELECT DISTINCT dt, userid, adid, cnt FROM counter_snapshot
+WHERE dt IN ('2026-03-01', '2026-03-02') AND cnt >= 25"""

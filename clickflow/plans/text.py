@@ -109,3 +109,80 @@ def queue_sum_one_at_a_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of each queued dataset on its own."""
     q = read_table(spark, base_dir, "number_queue")
     return q.groupBy("dataset_id").agg(F.sum(F.col("value").cast("long")).alias("total"))
+
+
+# --- DuckDB reference SQL over the same tables (views named as the tables) -----------
+# Times are epoch microseconds; 1772438400000000 is 2026-03-02T08:00:00Z.
+
+def _tokens_sql(channel: str | None, delimiter: str, interval_us: int, extra: str = "") -> str:
+    """Tokens of text_lines as (line_id, arrival_us, batch_id, pos, word), split like the jobs."""
+    where = f"WHERE channel = '{channel}'" if channel else ""
+    d = delimiter.replace("'", "''")
+    return f"""
+WITH src AS (
+  SELECT line_id, epoch_us(arrival_ts) AS arrival_us, value,
+         regexp_replace(value, '(?:{d})+$', '') AS stripped
+  FROM text_lines {where}
+), split AS (
+  SELECT line_id, arrival_us,
+         CAST(floor((arrival_us - 1772438400000000) / {interval_us}.0) AS BIGINT) AS batch_id,
+         CASE WHEN value <> '' AND stripped = '' THEN []::VARCHAR[]
+              ELSE string_split(stripped, '{d}') END AS toks
+  FROM src WHERE value IS NOT NULL
+), tokens AS (
+  SELECT line_id, arrival_us, batch_id, generate_subscripts(toks, 1) AS pos, unnest(toks) AS word
+  FROM split
+){extra}"""
+
+
+def _window_sql(channel: str, length_us: int, step_us: int) -> str:
+    n = length_us // step_us
+    return _tokens_sql(channel, " ", step_us, f""",
+panes AS (
+  SELECT CAST(floor((arrival_us - 1772438400000000) / {step_us}.0) AS BIGINT) AS pane, word
+  FROM tokens
+), fanned AS (
+  SELECT pane + k AS e, word FROM panes, range({n}) AS r(k)
+)
+SELECT make_timestamp(1772438400000000 + (e + 1) * {step_us}) AS window_end, word, count(*) AS cnt
+FROM fanned GROUP BY ALL""")
+
+
+TOKENIZE_LINES_SQL = _tokens_sql(None, " ", 3_000_000) + "\nSELECT line_id, CAST(pos AS INTEGER) AS pos, word AS token FROM tokens"
+
+BATCH_WORD_COUNT_SQL = _tokens_sql(None, " ", 3_000_000) + "\nSELECT batch_id, word, count(*) AS cnt FROM tokens GROUP BY ALL"
+
+SOCKET_UNDERSCORE_WORD_COUNT_SQL = (
+    _tokens_sql("socket", "_", 2_000_000) + "\nSELECT batch_id, word, count(*) AS cnt FROM tokens GROUP BY ALL"
+)
+KAFKA_WORD_COUNT_SQL = (
+    _tokens_sql("kafka", " ", 3_000_000) + "\nSELECT batch_id, word, count(*) AS cnt FROM tokens GROUP BY ALL"
+)
+RECEIVER_WORD_COUNT_SQL = (
+    _tokens_sql("receiver", " ", 5_000_000) + "\nSELECT batch_id, word, count(*) AS cnt FROM tokens GROUP BY ALL"
+)
+SOCKET_WORD_COUNT_SQL = (
+    _tokens_sql("socket", " ", 3_000_000) + "\nSELECT batch_id, word, count(*) AS cnt FROM tokens GROUP BY ALL"
+)
+RUNNING_WORD_COUNT_SQL = _tokens_sql("socket", " ", 3_000_000) + "\nSELECT word, count(*) AS cnt FROM tokens GROUP BY ALL"
+WORD_PAIRS_SQL = _tokens_sql("socket", " ", 3_000_000) + "\nSELECT batch_id, word, 1 AS one FROM tokens"
+
+TUMBLING_WINDOW_WORD_COUNT_SQL = _window_sql("socket", 6_000_000, 6_000_000)
+SLIDING_WINDOW_WORD_COUNT_SQL = _window_sql("socket", 12_000_000, 6_000_000)
+
+TOP_WORDS_PER_SLIDING_WINDOW_SQL = f"""
+WITH w AS ({SLIDING_WINDOW_WORD_COUNT_SQL}
+), ranked AS (
+  SELECT window_end, word, cnt,
+         row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, encode(word) ASC) AS rank
+  FROM w
+)
+SELECT window_end, CAST(rank AS INTEGER) AS rank, word, cnt FROM ranked WHERE rank <= 3"""
+
+QUEUE_STREAM_SUM_SQL = """
+SELECT CAST(floor((epoch_us(queued_ts) - 1772438400000000) / 4000000.0) AS BIGINT) AS batch_id,
+       CAST(sum(value) AS BIGINT) AS total
+FROM number_queue GROUP BY ALL"""
+
+QUEUE_SUM_ONE_AT_A_TIME_SQL = """
+SELECT dataset_id, CAST(sum(value) AS BIGINT) AS total FROM number_queue GROUP BY ALL"""

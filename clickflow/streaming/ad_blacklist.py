@@ -31,10 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.functions.clicks import click_fields, parsed_timestamp, reject_reason
 from clickflow.functions.time import interval_index
 from clickflow.operators import blacklist as bl
-from clickflow.operators.clicks import AD_BATCH_INTERVAL, AD_BATCH_ORIGIN
+from clickflow.operators.clicks import AD_BATCH_INTERVAL, AD_BATCH_ORIGIN, with_parse
 from clickflow.operators.messages import CLICK_TOPIC
 from clickflow.sinks.store import CommitLog, DeltaTable, FileSystem, skip_committed
 from clickflow.functions.time import click_day
@@ -201,11 +200,7 @@ class AdBlacklistJob:
                 t.compact(epoch)
 
     def _process(self, msgs: DataFrame, epoch: int) -> None:
-        parsed = (
-            msgs.withColumn("_fields", click_fields("value"))
-            .withColumn("ts_ms", parsed_timestamp(F.col("_fields")))
-            .withColumn("reason", reject_reason(F.col("value"), F.col("_fields"), F.col("ts_ms")))
-        )
+        parsed = with_parse(msgs)
         clicks = parsed.where(F.col("reason").isNull()).select(
             "kafka_partition", "msg_offset", "msg_ts", "batch_id", "ts_ms",
             F.get("_fields", 1).alias("area"), F.get("_fields", 2).alias("city"),

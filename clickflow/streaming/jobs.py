@@ -218,8 +218,7 @@ def word_pairs_output(spark: SparkSession, base_dir: str) -> DataFrame:
     query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{run}/checkpoint").trigger(
         availableNow=True).start()
     run_to_end(query)
-    schema = "batch_id bigint, word string, one int"
-    return spark.read.schema(schema).parquet(out)
+    return spark.read.parquet(out).select("batch_id", "word", F.col("one").cast("int"))
 
 
 # --- integer queue --------------------------------------------------------------------
