@@ -24,6 +24,7 @@ from clickflow.sources.linefeed import linefeed_stream
 from clickflow.sources.tables import read_table, read_table_stream, table_path
 from clickflow.streaming.ad_blacklist import COUNTER_SCHEMA, AdBlacklistJob
 from clickflow.streaming.batch_jobs import SnapshotJob, TransformJob, run_to_end
+from clickflow.streaming import state
 from clickflow.streaming.partition_writer import write_partitions
 
 WORD_BATCH_SCHEMA = T.StructType([
@@ -221,6 +222,16 @@ def word_pairs_output(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("batch_id", "word", F.col("one").cast("int"))
 
 
+def update_state_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-time word counts of the socket feed, folded per word by a user update function in keyed state."""
+    run = new_run_dir(spark, "state-by-key")
+    tokens = wd.words(_line_stream(spark, base_dir, "socket"), " ", keep=()).withColumn("one", F.lit(1))
+    counts = state.update_state_by_key(tokens, ["word"], "one", state.count_update, T.LongType(), "cnt")
+    job = state.LatestPerKeyJob(spark, f"{run}/state", f"{run}/checkpoint", WORD_COUNT_SCHEMA, ["word"])
+    run_to_end(job.start(counts))
+    return job.result()
+
+
 # --- integer queue --------------------------------------------------------------------
 
 def queue_stream_sum(spark: SparkSession, base_dir: str, interval: str = "4 seconds") -> DataFrame:

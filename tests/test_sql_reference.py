@@ -24,6 +24,7 @@ CASES = [
     (jobs.receiver_word_count, text.RECEIVER_WORD_COUNT_SQL),
     (jobs.transform_word_count, text.SOCKET_WORD_COUNT_SQL),
     (jobs.running_word_count, text.RUNNING_WORD_COUNT_SQL),
+    (jobs.update_state_by_key, text.RUNNING_WORD_COUNT_SQL),
     (jobs.word_pairs_output, text.WORD_PAIRS_SQL),
     (text.tumbling_window_word_count, text.TUMBLING_WINDOW_WORD_COUNT_SQL),
     (text.sliding_window_word_count, text.SLIDING_WINDOW_WORD_COUNT_SQL),
