@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.clicks import format_click_line
-from clickflow.operators import ad_reports, blacklist as bl
+from clickflow.operators import ad_reports, risk
+from clickflow.operators import blacklist as bl
 from clickflow.operators.clicks import format_lines, parse_clicks, quarantine, with_batch_id, with_click_day
 from clickflow.operators.generate import generate_clicks
 from clickflow.operators.messages import as_source_records, message_values, redelivery_dedup
@@ -250,6 +251,12 @@ def click_producer(
     return generate_clicks(spark, read_table(spark, base_dir, "city_weights"), n, t0, seed)
 
 
+def ban_risk_model(spark: SparkSession, base_dir: str, early: int = 10, threshold: int = THRESHOLD) -> DataFrame:
+    """Ban-risk scores of users observed once a counter reaches ``early`` clicks, before the ban."""
+    res = _evaluate(spark, base_dir, threshold)[3]
+    return risk.fit_and_score(risk.observations(res.running, res.bans, early))
+
+
 # --- DuckDB reference SQL over the same tables (views named as the tables) -----------
 
 THRESHOLD_OFFENDERS_SQL = """
@@ -258,3 +265,4 @@ SELECT DISTINCT userid FROM counter_snapshot WHERE cnt >= 30"""
 COUNTER_SCAN_BY_DAYS_SQL = """
 SELECT DISTINCT dt, userid, adid, cnt FROM counter_snapshot
 WHERE dt IN ('2026-03-01', '2026-03-02') AND cnt >= 25"""
+
