@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -48,7 +48,14 @@ COUNTER_SCHEMA = T.StructType([
 BLACKLIST_SCHEMA = T.StructType([
     T.StructField("userid", T.StringType()),
     T.StructField("ban_batch", T.LongType()),
+    T.StructField("listed_epoch", T.LongType()),
 ])
+EDIT_SCHEMA = T.StructType([
+    T.StructField("userid", T.StringType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("edited_at", T.TimestampType()),
+])
+APPLIED_EDIT_SCHEMA = T.StructType(list(EDIT_SCHEMA.fields) + [T.StructField("epoch", T.LongType())])
 PLACE_SCHEMA = T.StructType([
     T.StructField("dt", T.StringType()),
     T.StructField("area", T.StringType()),
@@ -103,6 +110,7 @@ class AdBlacklistJob:
         dedup_window: str = "1 hour",
         compact_every: int = 100,
         fail_at: tuple[int, str] | None = None,
+        edits_dir: str | None = None,
     ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
@@ -115,6 +123,9 @@ class AdBlacklistJob:
         self.compact_every = compact_every
         # (epoch, step): raise after that step of that epoch, to exercise recovery.
         self.fail_at = fail_at
+        # Operators add or remove list entries by dropping (userid, action, edited_at)
+        # Parquet files here; each micro-batch applies the edits it has not seen yet.
+        self.edits_dir = edits_dir
         self.log = CommitLog(spark, self.state_dir)
         self.fs = FileSystem(spark)
         self.counters = DeltaTable(spark, self.log, "user_ad_count", COUNTER_SCHEMA,
@@ -126,7 +137,9 @@ class AdBlacklistJob:
                                    _sum_by(["batch_id"], "admitted"))
         self.spans = DeltaTable(spark, self.log, "batch_span", SPAN_SCHEMA)
         self.quarantine = DeltaTable(spark, self.log, "quarantine", QUARANTINE_SCHEMA)
-        self._tables = [self.counters, self.blacklist, self.places, self.admitted, self.spans, self.quarantine]
+        self.edits = DeltaTable(spark, self.log, "list_edits", APPLIED_EDIT_SCHEMA)
+        self._tables = [self.counters, self.blacklist, self.places, self.admitted, self.spans, self.quarantine,
+                        self.edits]
 
     # --- lifecycle -------------------------------------------------------------
 
@@ -136,7 +149,10 @@ class AdBlacklistJob:
             return
         self.counters.write(SEED_EPOCH, bl.stored_counters(counter_snapshot))
         self.blacklist.write(
-            SEED_EPOCH, bl.listed_users(black_list_initial).withColumn("ban_batch", F.lit(None).cast("long"))
+            SEED_EPOCH,
+            bl.listed_users(black_list_initial)
+            .withColumn("ban_batch", F.lit(None).cast("long"))
+            .withColumn("listed_epoch", F.lit(SEED_EPOCH).cast("long")),
         )
         self.log.commit(SEED_EPOCH, {"seed": True})
 
@@ -208,7 +224,10 @@ class AdBlacklistJob:
         ).withColumn("dt", click_day("ts_ms", self.tz)).persist()
         cached = [clicks]
         try:
-            listed = self.blacklist.read(before=epoch)
+            new_edits = self._new_edits(epoch)
+            if new_edits is not None:
+                cached.append(new_edits)
+            listed = self._effective_list(epoch, new_edits)
             days = clicks.select("dt").distinct()
             counters = self.counters.read(before=epoch).join(days, "dt", "left_semi")
             res = bl.evaluate_blacklist(clicks, counters, listed, self.threshold)
@@ -226,7 +245,9 @@ class AdBlacklistJob:
             self.spans.write(epoch, msgs.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")))
             self.counters.write(epoch, admitted_counts)
             self._maybe_fail(epoch, "counters")
-            self.blacklist.write(epoch, bans)
+            self.blacklist.write(epoch, bans.withColumn("listed_epoch", F.lit(epoch).cast("long")))
+            if new_edits is not None:
+                self.edits.write(epoch, new_edits)
             self._maybe_fail(epoch, "black_list")
             self.places.write(epoch, bl.count_by(admitted, bl.PLACE_KEY))
             self.admitted.write(epoch, admitted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("admitted")))
@@ -242,7 +263,67 @@ class AdBlacklistJob:
         return self.counters.read()
 
     def ban_table(self) -> DataFrame:
-        return self.blacklist.read()
+        """Every user the job ever listed: seeded (null batch) or banned, first listing only."""
+        first = Window.partitionBy("userid").orderBy(F.col("listed_epoch").asc())
+        return (
+            self.blacklist.read()
+            .withColumn("_r", F.row_number().over(first))
+            .where(F.col("_r") == 1)
+            .select("userid", "ban_batch")
+        )
+
+    def list_table(self, before: int | None = None) -> DataFrame:
+        """Users listed now, after outside edits: (userid, ban_batch; null if not banned by the job)."""
+        listed = self._effective_list(before, None)
+        return listed.select("userid", F.when(F.col("ban_batch") > F.lit(bl.SEEDED), F.col("ban_batch")).alias("ban_batch"))
+
+    # --- outside edits ---------------------------------------------------------------
+
+    def _new_edits(self, epoch: int) -> DataFrame | None:
+        """Edits in the edits folder not applied by an earlier micro-batch, stamped with ``epoch``."""
+        if not self.edits_dir or not self.fs.exists(self.edits_dir):
+            return None
+        found = self.spark.read.schema(EDIT_SCHEMA).parquet(self.edits_dir).distinct()
+        seen = self.edits.read(before=epoch).select("userid", "action", "edited_at")
+        return found.join(seen, ["userid", "action", "edited_at"], "left_anti").withColumn(
+            "epoch", F.lit(epoch).cast("long")
+        ).persist()
+
+    def _effective_list(self, epoch: int | None, new_edits: DataFrame | None) -> DataFrame:
+        """(userid, ban_batch) of users listed at the start of ``epoch``.
+
+        A user's latest event decides: being seeded or banned lists the user
+        (clicks after the ban batch are dropped), an outside 'add' lists the
+        user for all later clicks, a 'remove' unlists the user. Edits seen by a
+        micro-batch apply before the bans that micro-batch makes.
+        """
+        bans = self.blacklist.read(before=epoch).select(
+            "userid",
+            F.coalesce("ban_batch", F.lit(bl.SEEDED).cast("long")).alias("ban_batch"),
+            F.col("listed_epoch").alias("_e"),
+            F.lit(1).alias("_o"),
+            F.lit(True).alias("_listed"),
+        )
+        edits = self.edits.read(before=epoch)
+        if new_edits is not None:
+            edits = edits.unionByName(new_edits)
+        edit_events = edits.select(
+            "userid",
+            F.lit(bl.SEEDED).cast("long").alias("ban_batch"),
+            F.col("epoch").alias("_e"),
+            F.lit(0).alias("_o"),
+            (F.lower("action") == F.lit("add")).alias("_listed"),
+            F.col("edited_at").alias("_t"),
+        )
+        events = bans.withColumn("_t", F.lit(None).cast("timestamp")).unionByName(edit_events)
+        latest = Window.partitionBy("userid").orderBy(
+            F.col("_e").desc(), F.col("_o").desc(), F.col("_t").desc_nulls_last()
+        )
+        return (
+            events.withColumn("_r", F.row_number().over(latest))
+            .where((F.col("_r") == 1) & F.col("_listed"))
+            .select("userid", "ban_batch")
+        )
 
     def place_table(self) -> DataFrame:
         return self.places.read().where(F.col("cnt") > 0)

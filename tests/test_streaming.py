@@ -206,3 +206,39 @@ def test_linefeed_source_reads_each_line_once_across_restart(spark, scratch):
     got = sorted(r.line_id for r in drain().collect())
     assert got == [r["line_id"] for r in rows if r["channel"] == "receiver"]
 
+
+
+EDIT_SCHEMA = pa.schema([("userid", pa.string()), ("action", pa.string()), ("edited_at", pa.timestamp("us", tz="UTC"))])
+
+
+def test_outside_list_edits_take_effect_from_the_next_batch(spark, scratch):
+    batches = golden_batches()
+    _write_files(f"{scratch}/all", batches, MSG_SCHEMA)
+    os.makedirs(f"{scratch}/in")
+    os.replace(f"{scratch}/all/part-0000.parquet", f"{scratch}/in/part-0000.parquet")
+    edits = f"{scratch}/edits"
+
+    def run():
+        job = _job(spark, f"{scratch}/run", edits_dir=edits)
+        job.seed(spark.createDataFrame([], "dt string, userid string, adid string, cnt bigint"),
+                 spark.createDataFrame([], "userid string, listed_at timestamp, reason string"))
+        stream = spark.readStream.schema(AD_MESSAGES).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        run_to_end(job.start(stream))
+        return job
+
+    run()
+    # Operators' edits, made up for the test: unban u4, list u2 by hand.
+    os.makedirs(edits)
+    now = datetime(2026, 3, 2, 0, 5, tzinfo=timezone.utc)
+    pq.write_table(pa.Table.from_pylist(
+        [{"userid": "u4", "action": "remove", "edited_at": now}, {"userid": "u2", "action": "add", "edited_at": now}],
+        schema=EDIT_SCHEMA), f"{edits}/e1.parquet")
+    for name in ("part-0001.parquet", "part-0002.parquet"):
+        os.replace(f"{scratch}/all/{name}", f"{scratch}/in/{name}")
+    job = run()
+    counters = {(r.dt, r.userid, r.adid): r.cnt for r in job.counter_table().collect()}
+    assert counters == {**EXPECTED_COUNTERS, ("2026-03-02", "u4", "2"): 5}
+    assert {r.userid: r.ban_batch for r in job.ban_table().collect()} == EXPECTED_BANS
+    assert {r.userid: r.ban_batch for r in job.list_table().collect()} == {"u1": 1, "u3": 2, "u2": None}
+    per_batch = sorted((r.batch_id, r.admitted) for r in job.admitted_per_batch().collect())
+    assert per_batch == [(0, 133), (1, 9), (2, 1)]
