@@ -122,20 +122,35 @@ class DeltaTable:
         name: str,
         schema: T.StructType,
         fold: Callable[[DataFrame], DataFrame] | None = None,
+        partition_by: list[str] | None = None,
     ):
         self.spark = spark
         self.log = log
         self.name = name
         self.schema = schema
         self.fold = fold or (lambda df: df)
+        self.partition_by = list(partition_by or [])
         self.root = f"{log.root}/{name}"
 
     def delta_path(self, epoch: int) -> str:
         return f"{self.root}/delta/epoch={_epoch_name(epoch)}"
 
     def write(self, epoch: int, df: DataFrame) -> None:
-        """Write this epoch's delta, replacing any partial attempt."""
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.delta_path(epoch))
+        """Write this epoch's delta, replacing any partial attempt.
+
+        A delta is one micro-batch's worth of rows, so a partitioned table gets
+        one file per partition value rather than one per task and value.
+        """
+        self._write(df, self.delta_path(epoch), by_value=True)
+
+    def _write(self, df: DataFrame, path: str, by_value: bool = False) -> None:
+        df = df.select(*[f.name for f in self.schema.fields])
+        if self.partition_by and by_value:
+            df = df.repartition(*self.partition_by)
+        writer = df.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(path)
 
     def _base(self) -> tuple[int, str | None]:
         names = [n for n in self.log.fs.list_names(f"{self.root}/_base") if n.isdigit()]
@@ -159,17 +174,35 @@ class DeltaTable:
             if e > through and (before is None or e < before)
             and self.delta_path(e).rsplit("/", 1)[1] in written
         ]
-        if not paths:
+        cols = [f.name for f in self.schema.fields]
+        parts = []
+        if base:
+            parts.append(self.spark.read.schema(self.schema).parquet(base).select(*cols))
+        deltas = paths[1:] if base else paths
+        if deltas:
+            parts.append(
+                self.spark.read.schema(self.schema).option("basePath", f"{self.root}/delta")
+                .parquet(*deltas).select(*cols)
+            )
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's current rows, from committed epochs only."""
-        return self.fold(self.raw(before=before))
+    def read(self, before: int | None = None, where=None) -> DataFrame:
+        """The table's current rows, from committed epochs only.
+
+        ``where`` filters the stored rows before they are folded; on a
+        partition column it prunes whole folders of every delta.
+        """
+        raw = self.raw(before=before)
+        return self.fold(raw if where is None else raw.where(where))
 
     def compact(self, through: int) -> None:
         """Fold committed deltas up to ``through`` into a new base version."""
         epochs = [e for e in self.log.committed() if e <= through]
         folded = self.fold(self.raw(committed=epochs))
-        folded.write.mode("overwrite").parquet(f"{self.root}/base/through={_epoch_name(through)}")
+        self._write(folded, f"{self.root}/base/through={_epoch_name(through)}")
         self.log.fs.write_text_atomic(f"{self.root}/_base/{_epoch_name(through)}", "{}")

@@ -129,10 +129,10 @@ class AdBlacklistJob:
         self.log = CommitLog(spark, self.state_dir)
         self.fs = FileSystem(spark)
         self.counters = DeltaTable(spark, self.log, "user_ad_count", COUNTER_SCHEMA,
-                                   _sum_by(list(bl.COUNTER_KEY), "cnt"))
+                                   _sum_by(list(bl.COUNTER_KEY), "cnt"), partition_by=["dt"])
         self.blacklist = DeltaTable(spark, self.log, "black_list", BLACKLIST_SCHEMA)
         self.places = DeltaTable(spark, self.log, "area_city_ad_count", PLACE_SCHEMA,
-                                 _sum_by(list(bl.PLACE_KEY), "cnt"))
+                                 _sum_by(list(bl.PLACE_KEY), "cnt"), partition_by=["dt"])
         self.admitted = DeltaTable(spark, self.log, "admitted_per_batch", ADMITTED_SCHEMA,
                                    _sum_by(["batch_id"], "admitted"))
         self.spans = DeltaTable(spark, self.log, "batch_span", SPAN_SCHEMA)
@@ -228,8 +228,10 @@ class AdBlacklistJob:
             if new_edits is not None:
                 cached.append(new_edits)
             listed = self._effective_list(epoch, new_edits)
-            days = clicks.select("dt").distinct()
-            counters = self.counters.read(before=epoch).join(days, "dt", "left_semi")
+            # The days of one micro-batch are few (a click is at most days late), so
+            # they are fetched as literals and prune the day folders of the store.
+            days = [r.dt for r in clicks.select("dt").distinct().collect()]
+            counters = self.counters.read(before=epoch, where=F.col("dt").isin(days))
             res = bl.evaluate_blacklist(clicks, counters, listed, self.threshold)
             per_batch = res.per_batch.persist()
             bans = res.bans.persist()

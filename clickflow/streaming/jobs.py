@@ -55,10 +55,16 @@ def _sum_words(df: DataFrame) -> DataFrame:
 _AD_RUNS: dict[tuple, AdBlacklistJob] = {}
 
 
-def run_ad_blacklist(spark: SparkSession, base_dir: str, threshold: int = bl.DEFAULT_THRESHOLD) -> AdBlacklistJob:
-    """Run the ad-click stream job over the captured messages, once per session and input."""
+def run_ad_blacklist(
+    spark: SparkSession, base_dir: str, threshold: int = bl.DEFAULT_THRESHOLD, reuse: bool = True
+) -> AdBlacklistJob:
+    """Run the ad-click stream job over the captured messages.
+
+    With ``reuse`` the run happens once per session and input, and the four
+    views of its stored tables (counters, list, per-batch counts, places) share it.
+    """
     key = (spark.sparkContext.applicationId, base_dir, threshold)
-    if key not in _AD_RUNS:
+    if key not in _AD_RUNS or not reuse:
         run = new_run_dir(spark, "ad-blacklist")
         job = AdBlacklistJob(spark, f"{run}/state", f"{run}/checkpoint", threshold=threshold)
         job.seed(read_table(spark, base_dir, "counter_snapshot"), read_table(spark, base_dir, "black_list_initial"))
