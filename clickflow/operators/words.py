@@ -69,14 +69,19 @@ def window_word_count(
 
 
 def window_reduce_word_count(
-    lines: DataFrame, length: str, step: str, origin: str = TEXT_ORIGIN, delimiter: str = " "
+    lines: DataFrame, length: str, step: str, origin: str = TEXT_ORIGIN, delimiter: str = " ",
+    watermark: str | None = None,
 ) -> DataFrame:
     """Word counts per sliding window using Spark's ``window()`` grouping.
 
     Each token row is assigned to every window that contains it and the
     ``(1)`` weights are reduced by (window, word). ``startTime`` aligns the
-    windows to ``origin`` instead of the epoch.
+    windows to ``origin`` instead of the epoch. On a stream, ``watermark``
+    bounds how late a line may arrive; state is kept only for windows the
+    watermark has not passed.
     """
+    if watermark is not None:
+        lines = lines.withWatermark("arrival_ts", watermark)
     length_us, step_us = parse_duration_micros(length), parse_duration_micros(step)
     start_us = to_micros(origin) % step_us
     win = F.window(

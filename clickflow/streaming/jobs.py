@@ -238,6 +238,39 @@ def update_state_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.result()
 
 
+WINDOW_COUNT_SCHEMA = T.StructType([
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("word", T.StringType()),
+    T.StructField("cnt", T.LongType()),
+])
+
+
+def window_word_count_stream(
+    spark: SparkSession, base_dir: str, length: str, step: str, watermark: str = "10 minutes"
+) -> DataFrame:
+    """Windowed word counts of the socket feed as a stream with a watermark.
+
+    The stream runs in update mode into a store that keeps each window's latest
+    count, so a finite replay ends with every window complete; the watermark
+    lets Spark drop the state of windows it has passed.
+    """
+    run = new_run_dir(spark, "window-words")
+    counts = wd.window_reduce_word_count(_line_stream(spark, base_dir, "socket"), length, step, watermark=watermark)
+    job = state.LatestPerKeyJob(spark, f"{run}/state", f"{run}/checkpoint", WINDOW_COUNT_SCHEMA, ["window_end", "word"])
+    run_to_end(job.start(counts))
+    return job.result()
+
+
+def tumbling_window_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts of the socket feed in disjoint 6-second windows, as a stream."""
+    return window_word_count_stream(spark, base_dir, "6 seconds", "6 seconds")
+
+
+def sliding_window_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts of the socket feed over 12-second windows every 6 seconds, as a stream."""
+    return window_word_count_stream(spark, base_dir, "12 seconds", "6 seconds")
+
+
 # --- integer queue --------------------------------------------------------------------
 
 def queue_stream_sum(spark: SparkSession, base_dir: str, interval: str = "4 seconds") -> DataFrame:

@@ -27,6 +27,8 @@ CASES = [
     (jobs.update_state_by_key, text.RUNNING_WORD_COUNT_SQL),
     (jobs.word_pairs_output, text.WORD_PAIRS_SQL),
     (text.tumbling_window_word_count, text.TUMBLING_WINDOW_WORD_COUNT_SQL),
+    (jobs.tumbling_window_word_count, text.TUMBLING_WINDOW_WORD_COUNT_SQL),
+    (jobs.sliding_window_word_count, text.SLIDING_WINDOW_WORD_COUNT_SQL),
     (text.sliding_window_word_count, text.SLIDING_WINDOW_WORD_COUNT_SQL),
     (text.window_reduce_word_count, text.SLIDING_WINDOW_WORD_COUNT_SQL),
     (text.incremental_window_word_count, text.SLIDING_WINDOW_WORD_COUNT_SQL),
@@ -51,7 +53,7 @@ def duck(table_dir):
     return con
 
 
-@pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
+@pytest.mark.parametrize("fn,sql", CASES, ids=[f"{f.__module__.rsplit('.', 1)[-1]}.{f.__name__}" for f, _ in CASES])
 def test_query_equals_sql(spark, table_dir, duck, fn, sql):
     df = fn(spark, table_dir)
     got = sorted(tuple(_norm(v) for v in r) for r in df.collect())

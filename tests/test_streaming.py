@@ -13,7 +13,7 @@ import pytest
 from clickflow.sources.tables import AD_MESSAGES, TEXT_LINES
 from clickflow.streaming.ad_blacklist import AdBlacklistJob, CheckpointMismatch
 from clickflow.streaming.batch_jobs import SnapshotJob, run_to_end
-from clickflow.streaming import batch_jobs, jobs
+from clickflow.streaming import batch_jobs, jobs, state
 from clickflow.operators import words as wd
 from clickflow.sources.linefeed import linefeed_stream
 from clickflow.streaming.batch_jobs import TransformJob
@@ -242,3 +242,19 @@ def test_outside_list_edits_take_effect_from_the_next_batch(spark, scratch):
     assert {r.userid: r.ban_batch for r in job.list_table().collect()} == {"u1": 1, "u3": 2, "u2": None}
     per_batch = sorted((r.batch_id, r.admitted) for r in job.admitted_per_batch().collect())
     assert per_batch == [(0, 133), (1, 9), (2, 1)]
+
+
+def test_sliding_windows_over_several_micro_batches(spark, scratch):
+    from collections import Counter
+
+    from tests.model import TEXT_ORIGIN_US, micros, window_counts
+
+    parts = _lines(3)
+    _write_files(f"{scratch}/in", parts, LINE_SCHEMA)
+    stream = spark.readStream.schema(TEXT_LINES).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    counts = wd.window_reduce_word_count(stream, "12 seconds", "6 seconds", watermark="1 minute")
+    job = state.LatestPerKeyJob(spark, f"{scratch}/state", f"{scratch}/ck", jobs.WINDOW_COUNT_SCHEMA,
+                                ["window_end", "word"])
+    run_to_end(job.start(counts))
+    got = Counter({(micros(r.window_end), r.word): r.cnt for r in job.result().collect()})
+    assert got == window_counts([r for p in parts for r in p], 12_000_000, 6_000_000, TEXT_ORIGIN_US)
