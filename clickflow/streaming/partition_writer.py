@@ -2,7 +2,9 @@
 
 Each task writes its rows as one Parquet file named for the epoch and the
 partition, so a retried task or a replayed epoch overwrites its own file
-instead of adding a second copy.
+instead of adding a second copy. A task attempt writes under its own temporary
+name and renames the finished file into place, so two attempts of one task
+(a retry after a lost executor, or a speculative copy) never interleave.
 """
 
 from __future__ import annotations
@@ -28,8 +30,11 @@ def _partition_writer(out_dir: str, epoch: int, columns: list[str], arrow_schema
         fs, root = pafs.FileSystem.from_uri(out_dir)
         folder = f"{root}/epoch={epoch:020d}"
         fs.create_dir(folder, recursive=True)
-        pid = TaskContext.get().partitionId()
-        pq.write_table(table, f"{folder}/part-{pid:05d}.parquet", filesystem=fs)
+        ctx = TaskContext.get()
+        final = f"{folder}/part-{ctx.partitionId():05d}.parquet"
+        tmp = f"{folder}/.part-{ctx.partitionId():05d}.attempt-{ctx.taskAttemptId()}.tmp"
+        pq.write_table(table, tmp, filesystem=fs)
+        fs.move(tmp, final)
 
     return write
 
