@@ -204,6 +204,42 @@ def custom_source_read(spark: SparkSession, base_dir: str) -> DataFrame:
     return drain(job, receiver_stream(spark, base_dir))
 
 
+FEED_STATS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("tokens", T.LongType()),
+    T.StructField("distinct_words", T.LongType()),
+])
+
+
+def feed_stats(batch: DataFrame, interval: str = "3 seconds") -> DataFrame:
+    """Per arrival batch and feed: lines, tokens and distinct words of one micro-batch."""
+    toks = wd.words(batch, " ", keep=("arrival_ts", "channel", "line_id"))
+    return (
+        toks.withColumn("batch_id", interval_index("arrival_ts", wd.TEXT_ORIGIN, interval))
+        .groupBy("batch_id", "channel")
+        .agg(
+            F.countDistinct("line_id").alias("lines"),
+            F.count(F.lit(1)).alias("tokens"),
+            F.countDistinct("word").alias("distinct_words"),
+        )
+    )
+
+
+def transform_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A user table function (per-feed line, token and distinct-word counts) applied to every micro-batch.
+
+    The function's output is stored per micro-batch exactly once; rows of an
+    arrival batch split over two micro-batches stay separate rows, as each
+    micro-batch's function output is kept as it was produced.
+    """
+    run = new_run_dir(spark, "transform-batches")
+    job = TransformJob(spark, f"{run}/state", f"{run}/checkpoint", feed_stats, FEED_STATS_SCHEMA)
+    run_to_end(job.start(read_table_stream(spark, base_dir, "text_lines")))
+    return job.result()
+
+
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-time word counts of the socket feed, kept in checkpointed streaming state."""
     run = new_run_dir(spark, "running-words")
