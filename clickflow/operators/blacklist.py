@@ -139,9 +139,12 @@ def evaluate_blacklist(
     two micro-batches. Returned bans are new users only.
     """
     cut = _cutoffs_of(blacklist).withColumnRenamed("userid", "_uid")
-    c = clicks.select("dt", "userid", "adid", "batch_id")
-    eligible = c.join(cut, (c["userid"] == cut["_uid"]) & (c["batch_id"] > cut["ban_batch"]), "left_anti")
-    per_batch = eligible.groupBy(*COUNTER_KEY, "batch_id").agg(F.count(F.lit(1)).alias("n"))
+    # Count first, then filter: the anti-join sees one row per key and batch,
+    # however many clicks a single user sends.
+    counted = clicks.groupBy(*COUNTER_KEY, "batch_id").agg(F.count(F.lit(1)).alias("n"))
+    per_batch = counted.join(
+        cut, (counted["userid"] == cut["_uid"]) & (counted["batch_id"] > cut["ban_batch"]), "left_anti"
+    )
     prior = stored_counters(counters).withColumnRenamed("cnt", "prior")
     key_window = (
         Window.partitionBy(*COUNTER_KEY)
