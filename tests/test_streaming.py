@@ -258,3 +258,12 @@ def test_sliding_windows_over_several_micro_batches(spark, scratch):
     run_to_end(job.start(counts))
     got = Counter({(micros(r.window_end), r.word): r.cnt for r in job.result().collect()})
     assert got == window_counts([r for p in parts for r in p], 12_000_000, 6_000_000, TEXT_ORIGIN_US)
+
+
+def test_compaction_keeps_results(spark, scratch):
+    b = golden_batches()
+    parts = [b[0][:60], b[0][60:], b[1][:3], b[1][3:], b[2]]
+    _write_files(f"{scratch}/in", parts, MSG_SCHEMA)
+    job = _run(spark, f"{scratch}/run", f"{scratch}/in", compact_every=1)
+    assert job.counters._base()[1] is not None
+    _check_golden(job)
