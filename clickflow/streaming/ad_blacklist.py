@@ -216,13 +216,16 @@ class AdBlacklistJob:
                 t.compact(epoch)
 
     def _process(self, msgs: DataFrame, epoch: int) -> None:
-        parsed = with_parse(msgs)
-        clicks = parsed.where(F.col("reason").isNull()).select(
-            "kafka_partition", "msg_offset", "msg_ts", "batch_id", "ts_ms",
+        # One parse per micro-batch feeds both the clicks and the quarantine; the
+        # raw value is kept only for rejected messages.
+        parsed = with_parse(msgs).select(
+            "kafka_partition", "msg_offset", "msg_ts", "batch_id", "ts_ms", "reason",
+            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
             F.get("_fields", 1).alias("area"), F.get("_fields", 2).alias("city"),
             F.get("_fields", 3).alias("userid"), F.get("_fields", 4).alias("adid"),
         ).withColumn("dt", click_day("ts_ms", self.tz)).persist()
-        cached = [clicks]
+        clicks = parsed.where(F.col("reason").isNull()).drop("reason", "value")
+        cached = [parsed]
         try:
             new_edits = self._new_edits(epoch)
             if new_edits is not None:
