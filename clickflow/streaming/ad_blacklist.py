@@ -24,19 +24,17 @@ raises instead of recounting.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.functions.time import interval_index
+from clickflow.functions.time import click_day, interval_index
 from clickflow.operators import blacklist as bl
 from clickflow.operators.clicks import AD_BATCH_INTERVAL, AD_BATCH_ORIGIN, with_parse
 from clickflow.operators.messages import CLICK_TOPIC
-from clickflow.sinks.store import CommitLog, DeltaTable, FileSystem, skip_committed
-from clickflow.functions.time import click_day
+from clickflow.sinks.store import DeltaTable, skip_committed
+from clickflow.streaming.batch_jobs import StoredStream
 from clickflow.streaming.ranges import dense_range
 
 COUNTER_SCHEMA = T.StructType([
@@ -85,11 +83,7 @@ def _sum_by(keys: list[str], measure: str):
     return lambda df: df.groupBy(*keys).agg(F.sum(measure).cast("long").alias(measure))
 
 
-class CheckpointMismatch(RuntimeError):
-    """Stored tables and stream checkpoint do not belong together."""
-
-
-class AdBlacklistJob:
+class AdBlacklistJob(StoredStream):
     """The blacklist stream job over stored tables in ``state_dir``.
 
     Tables: ``user_ad_count`` (dt, userid, adid, cnt), ``black_list``
@@ -112,9 +106,7 @@ class AdBlacklistJob:
         fail_at: tuple[int, str] | None = None,
         edits_dir: str | None = None,
     ):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.checkpoint_dir = checkpoint_dir.rstrip("/")
+        super().__init__(spark, state_dir, checkpoint_dir)
         self.threshold = threshold
         self.interval = interval
         self.origin = origin
@@ -126,8 +118,6 @@ class AdBlacklistJob:
         # Operators add or remove list entries by dropping (userid, action, edited_at)
         # Parquet files here; each micro-batch applies the edits it has not seen yet.
         self.edits_dir = edits_dir
-        self.log = CommitLog(spark, self.state_dir)
-        self.fs = FileSystem(spark)
         self.counters = DeltaTable(spark, self.log, "user_ad_count", COUNTER_SCHEMA,
                                    _sum_by(list(bl.COUNTER_KEY), "cnt"), partition_by=["dt"])
         self.blacklist = DeltaTable(spark, self.log, "black_list", BLACKLIST_SCHEMA)
@@ -156,20 +146,6 @@ class AdBlacklistJob:
         )
         self.log.commit(SEED_EPOCH, {"seed": True})
 
-    def _checkpoint_id(self) -> str | None:
-        text = self.fs.read_text(f"{self.checkpoint_dir}/metadata")
-        return json.loads(text)["id"] if text else None
-
-    def _check_pairing(self) -> None:
-        owner = self.fs.read_text(f"{self.state_dir}/_owner")
-        ck = self._checkpoint_id()
-        if owner and ck != owner:
-            raise CheckpointMismatch(
-                f"stored tables in {self.state_dir} belong to stream {owner}, not to checkpoint {self.checkpoint_dir}"
-            )
-        if ck and not owner:
-            raise CheckpointMismatch(f"checkpoint {self.checkpoint_dir} has progress but the stored tables are new")
-
     def prepare_stream(self, messages: DataFrame) -> DataFrame:
         """Click-topic messages with replayed copies dropped (copies share msg_ts)."""
         return (
@@ -181,18 +157,9 @@ class AdBlacklistJob:
 
     def start(self, messages: DataFrame, available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
         """Start the job on a streaming DataFrame of messages (Kafka source schema or the captured table)."""
-        self._check_pairing()
-        writer = (
-            self.prepare_stream(messages).writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", self.checkpoint_dir)
+        return self._start(
+            self.prepare_stream(messages), self.process_batch, "append", available_now, trigger or self.interval
         )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger or self.interval)
-        query = writer.start()
-        if not self.fs.exists(f"{self.state_dir}/_owner"):
-            self.fs.write_text_atomic(f"{self.state_dir}/_owner", self._checkpoint_id() or str(query.id))
-        return query
-
-    # --- one micro-batch ---------------------------------------------------------
 
     def _maybe_fail(self, epoch: int, step: str) -> None:
         if self.fail_at == (epoch, step):

@@ -23,7 +23,9 @@ class CheckpointMismatch(RuntimeError):
     """Stored output and stream checkpoint do not belong together."""
 
 
-class _StoredStream:
+class StoredStream:
+    """A stream job whose output lives in a commit-logged store tied to one checkpoint."""
+
     def __init__(self, spark: SparkSession, state_dir: str, checkpoint_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
@@ -59,7 +61,7 @@ class _StoredStream:
         return query
 
 
-class TransformJob(_StoredStream):
+class TransformJob(StoredStream):
     """Apply ``transform`` to every micro-batch; keep each batch's output exactly once."""
 
     def __init__(
@@ -89,7 +91,7 @@ class TransformJob(_StoredStream):
         return self.table.read()
 
 
-class SnapshotJob(_StoredStream):
+class SnapshotJob(StoredStream):
     """Store the complete result of every micro-batch of a stateful query; serve the latest."""
 
     def __init__(self, spark: SparkSession, state_dir: str, checkpoint_dir: str, schema: T.StructType):

@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickflow.sources.tables import AD_MESSAGES, TEXT_LINES
-from clickflow.streaming.ad_blacklist import AdBlacklistJob, CheckpointMismatch
+from clickflow.streaming.ad_blacklist import AdBlacklistJob
+from clickflow.streaming.batch_jobs import CheckpointMismatch
 from clickflow.streaming.batch_jobs import SnapshotJob, run_to_end
 from clickflow.streaming import batch_jobs, jobs, state
 from clickflow.operators import words as wd
