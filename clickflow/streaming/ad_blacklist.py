@@ -125,7 +125,8 @@ class AdBlacklistJob(StoredStream):
                                  _sum_by(list(bl.PLACE_KEY), "cnt"), partition_by=["dt"])
         self.admitted = DeltaTable(spark, self.log, "admitted_per_batch", ADMITTED_SCHEMA,
                                    _sum_by(["batch_id"], "admitted"))
-        self.spans = DeltaTable(spark, self.log, "batch_span", SPAN_SCHEMA)
+        self.spans = DeltaTable(spark, self.log, "batch_span", SPAN_SCHEMA,
+                                lambda df: df.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
         self.quarantine = DeltaTable(spark, self.log, "quarantine", QUARANTINE_SCHEMA)
         self.edits = DeltaTable(spark, self.log, "list_edits", APPLIED_EDIT_SCHEMA)
         self._tables = [self.counters, self.blacklist, self.places, self.admitted, self.spans, self.quarantine,
@@ -305,7 +306,7 @@ class AdBlacklistJob(StoredStream):
 
     def admitted_per_batch(self) -> DataFrame:
         """Admitted clicks for every batch between the lowest and highest seen, zeros included."""
-        span = self.spans.read().agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        span = self.spans.read()
         every = dense_range(span, "lo", "hi", "batch_id")
         return every.join(self.admitted.read(), "batch_id", "left").select(
             "batch_id", F.coalesce("admitted", F.lit(0)).cast("long").alias("admitted")
