@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +48,23 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream state")
     return root
+
+
+@contextmanager
+def stream_state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Size the state partitions of stream queries started inside the block.
+
+    A stateful stream operator fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when its checkpoint is created, and keeps
+    it for life. Batch jobs often run with many shuffle partitions (adaptive
+    execution coalesces them), but every state partition is a task in every
+    micro-batch, so new stream queries here get one per core of the cluster
+    instead. The session setting is restored on leaving the block.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -18,7 +18,7 @@ from clickflow.operators import blacklist as bl
 from clickflow.operators import words as wd
 from clickflow.functions.time import interval_index
 from clickflow.plans import ads
-from clickflow.session import work_root
+from clickflow.session import stream_state_partitions, work_root
 from clickflow.sinks.store import CommitLog, DeltaTable
 from clickflow.sources.linefeed import linefeed_stream
 from clickflow.sources.tables import read_table, read_table_stream, table_path
@@ -68,7 +68,8 @@ def run_ad_blacklist(
         run = new_run_dir(spark, "ad-blacklist")
         job = AdBlacklistJob(spark, f"{run}/state", f"{run}/checkpoint", threshold=threshold)
         job.seed(read_table(spark, base_dir, "counter_snapshot"), read_table(spark, base_dir, "black_list_initial"))
-        run_to_end(job.start(read_table_stream(spark, base_dir, "ad_messages")))
+        with stream_state_partitions(spark):
+            run_to_end(job.start(read_table_stream(spark, base_dir, "ad_messages")))
         _AD_RUNS[key] = job
     return _AD_RUNS[key]
 
@@ -151,7 +152,8 @@ def per_batch_word_count_stream(
         lambda df: wd.batch_word_count(df, delimiter, interval),
         WORD_BATCH_SCHEMA, _sum_words,
     )
-    run_to_end(job.start(stream))
+    with stream_state_partitions(spark):
+        run_to_end(job.start(stream))
     return job
 
 
@@ -181,11 +183,12 @@ def receiver_stream(spark: SparkSession, base_dir: str, channel: str = "receiver
 def drain(job: TransformJob, stream: DataFrame) -> DataFrame:
     """Run a job on a Python-source stream until its input is drained, then stop it."""
     job.check_pairing()
-    query = stream.writeStream.foreachBatch(job.process_batch).option(
-        "checkpointLocation", job.checkpoint_dir).start()
-    job.claim(query)
-    query.processAllAvailable()
-    query.stop()
+    with stream_state_partitions(job.spark):
+        query = stream.writeStream.foreachBatch(job.process_batch).option(
+            "checkpointLocation", job.checkpoint_dir).start()
+        job.claim(query)
+        query.processAllAvailable()
+        query.stop()
     return job.result()
 
 
@@ -236,7 +239,8 @@ def transform_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "transform-batches")
     job = TransformJob(spark, f"{run}/state", f"{run}/checkpoint", feed_stats, FEED_STATS_SCHEMA)
-    run_to_end(job.start(read_table_stream(spark, base_dir, "text_lines")))
+    with stream_state_partitions(spark):
+        run_to_end(job.start(read_table_stream(spark, base_dir, "text_lines")))
     return job.result()
 
 
@@ -245,7 +249,8 @@ def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "running-words")
     counts = wd.running_word_count(_line_stream(spark, base_dir, "socket"))
     job = SnapshotJob(spark, f"{run}/state", f"{run}/checkpoint", WORD_COUNT_SCHEMA)
-    run_to_end(job.start(counts))
+    with stream_state_partitions(spark):
+        run_to_end(job.start(counts))
     return job.result()
 
 
@@ -270,7 +275,8 @@ def update_state_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     tokens = wd.words(_line_stream(spark, base_dir, "socket"), " ", keep=()).withColumn("one", F.lit(1))
     counts = state.update_state_by_key(tokens, ["word"], "one", state.count_update, T.LongType(), "cnt")
     job = state.LatestPerKeyJob(spark, f"{run}/state", f"{run}/checkpoint", WORD_COUNT_SCHEMA, ["word"])
-    run_to_end(job.start(counts))
+    with stream_state_partitions(spark):
+        run_to_end(job.start(counts))
     return job.result()
 
 
@@ -293,7 +299,8 @@ def window_word_count_stream(
     run = new_run_dir(spark, "window-words")
     counts = wd.window_reduce_word_count(_line_stream(spark, base_dir, "socket"), length, step, watermark=watermark)
     job = state.LatestPerKeyJob(spark, f"{run}/state", f"{run}/checkpoint", WINDOW_COUNT_SCHEMA, ["window_end", "word"])
-    run_to_end(job.start(counts))
+    with stream_state_partitions(spark):
+        run_to_end(job.start(counts))
     return job.result()
 
 
@@ -319,5 +326,6 @@ def queue_stream_sum(spark: SparkSession, base_dir: str, interval: str = "4 seco
 
     job = TransformJob(spark, f"{run}/state", f"{run}/checkpoint", per_batch, QUEUE_SUM_SCHEMA,
                        lambda df: df.groupBy("batch_id").agg(F.sum("total").cast("long").alias("total")))
-    run_to_end(job.start(read_table_stream(spark, base_dir, "number_queue")))
+    with stream_state_partitions(spark):
+        run_to_end(job.start(read_table_stream(spark, base_dir, "number_queue")))
     return job.result()
