@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.text import decode_utf8
 
-CLICK_FIELDS = ("area", "city", "userid", "adid")
-
 # Reasons a message is not a click, in the order they are tested.
 REASON_NULL_VALUE = "null_value"
 REASON_TOO_FEW_FIELDS = "too_few_fields"

@@ -203,16 +203,6 @@ def admitted(clicks: DataFrame, bans: DataFrame, blacklist: DataFrame) -> DataFr
     )
 
 
-def dropped(clicks: DataFrame, bans: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Clicks of seeded users and clicks of batches after a user's ban batch."""
-    cut = cutoffs(bans, blacklist).withColumnRenamed("userid", "_uid")
-    return clicks.join(
-        cut,
-        (clicks["userid"] == cut["_uid"]) & (clicks["batch_id"] > cut["ban_batch"]),
-        "left_semi",
-    )
-
-
 def final_counters(counters: DataFrame, admitted_counts: DataFrame) -> DataFrame:
     """The stored counter table after adding every admitted click."""
     return merge_counts(stored_counters(counters), admitted_counts)

@@ -18,10 +18,6 @@ from clickflow.functions.clicks import (
 from clickflow.functions.time import click_day, interval_index
 from clickflow.operators.messages import CLICK_TOPIC, topic_messages
 
-CLICK_COLUMNS = (
-    "kafka_partition", "msg_offset", "msg_ts", "ts_ms", "area", "city", "userid", "adid",
-)
-
 # Arrival batches of the ad-click stream: 3 s long, counted from this instant.
 AD_BATCH_ORIGIN = "2026-03-02T00:00:00Z"
 AD_BATCH_INTERVAL = "3 seconds"

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from clickflow.functions.text import decode_utf8
 
 CLICK_TOPIC = "ad_log"
-MESSAGE_KEY = ("topic", "kafka_partition", "msg_offset")
 
 
 def redelivery_dedup(messages: DataFrame) -> DataFrame:
