@@ -86,10 +86,13 @@ def _sum_by(keys: list[str], measure: str):
 class AdBlacklistJob(StoredStream):
     """The blacklist stream job over stored tables in ``state_dir``.
 
-    Tables: ``user_ad_count`` (dt, userid, adid, cnt), ``black_list``
-    (userid, ban_batch; null for users listed before the stream),
-    ``area_city_ad_count``, ``admitted_per_batch`` (batch_id, admitted),
-    ``batch_span`` (lowest and highest arrival batch seen) and ``quarantine``.
+    Tables: ``user_ad_count`` (dt, userid, adid, cnt; stored by day),
+    ``black_list`` (userid, ban_batch, listed_epoch; ban_batch is null for
+    users listed before the stream, and a user unlisted by an outside edit can
+    be banned again), ``list_edits`` (outside edits with the micro-batch that
+    applied them), ``area_city_ad_count``, ``admitted_per_batch`` (batch_id,
+    admitted), ``batch_span`` (lowest and highest arrival batch seen) and
+    ``quarantine``.
     """
 
     def __init__(
