@@ -94,6 +94,11 @@ def realtime_area_city_ad_count(spark: SparkSession, base_dir: str) -> DataFrame
     return run_ad_blacklist(spark, base_dir).place_table()
 
 
+def realtime_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Malformed click-topic messages the stream job set aside, with the reason."""
+    return run_ad_blacklist(spark, base_dir).quarantine_table()
+
+
 # --- stored counter and list updates ---------------------------------------------------
 
 def counter_upsert_merge(spark: SparkSession, base_dir: str, batch_id: int = 0) -> DataFrame:
