@@ -131,7 +131,7 @@ def daily_click_percentiles(daily_counts: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("cum") >= target, F.col("cnt")))
 
     return cum.groupBy("dt").agg(
-        F.first("n").cast("long").alias("keys"),
+        F.max("n").cast("long").alias("keys"),
         at(0.5).cast("long").alias("p50"),
         at(0.9).cast("long").alias("p90"),
         at(0.99).cast("long").alias("p99"),
