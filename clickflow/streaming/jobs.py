@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.operators import blacklist as bl
+from clickflow.operators import ad_reports
 from clickflow.operators import words as wd
+from clickflow.operators.clicks import with_parse
 from clickflow.functions.time import interval_index
 from clickflow.plans import ads
 from clickflow.session import stream_state_partitions, work_root
@@ -99,6 +101,46 @@ def realtime_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_ad_blacklist(spark, base_dir).quarantine_table()
 
 
+AD_WINDOW_SCHEMA = T.StructType([
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("adid", T.StringType()),
+    T.StructField("cnt", T.LongType()),
+])
+
+
+def windowed_ad_clicks(
+    spark: SparkSession, base_dir: str, dedup_window: str = "1 hour", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Clicks per ad over 12-second windows every 6 seconds of arrival time, as a stream.
+
+    Replayed copies are dropped within a watermark; each micro-batch counts its
+    clicks per 6-second pane and ad and adds them to the two windows holding
+    the pane, so a window reaching over two micro-batches is summed from both.
+    """
+    run = new_run_dir(spark, "ad-windows")
+    messages = (
+        read_table_stream(spark, base_dir, "ad_messages", max_files_per_trigger)
+        .where(F.col("topic") == F.lit("ad_log"))
+        .select("kafka_partition", "msg_offset", "msg_ts", "value")
+        .withWatermark("msg_ts", dedup_window)
+        .dropDuplicatesWithinWatermark(["kafka_partition", "msg_offset"])
+    )
+
+    def per_batch(batch: DataFrame) -> DataFrame:
+        clicks = with_parse(batch).where(F.col("reason").isNull()).select(
+            "msg_ts", F.get("_fields", 4).alias("adid")
+        )
+        return ad_reports.windowed_ad_clicks(clicks)
+
+    job = TransformJob(
+        spark, f"{run}/state", f"{run}/checkpoint", per_batch, AD_WINDOW_SCHEMA,
+        lambda df: df.groupBy("window_end", "adid").agg(F.sum("cnt").cast("long").alias("cnt")),
+    )
+    with stream_state_partitions(spark):
+        run_to_end(job.start(messages))
+    return job.result()
+
+
 # --- stored counter and list updates ---------------------------------------------------
 
 def counter_upsert_merge(spark: SparkSession, base_dir: str, batch_id: int = 0) -> DataFrame:

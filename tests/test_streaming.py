@@ -268,3 +268,14 @@ def test_compaction_keeps_results(spark, scratch):
     job = _run(spark, f"{scratch}/run", f"{scratch}/in", compact_every=1)
     assert job.counters._base()[1] is not None
     _check_golden(job)
+
+
+def test_windowed_ad_clicks_stream_equals_table(spark, scratch):
+    from clickflow.plans import ads
+
+    b = golden_batches()
+    parts = [b[0][:60], b[0][60:], b[1][:3], b[1][3:], b[2]]
+    _write_files(f"{scratch}/ad_messages.parquet", parts, MSG_SCHEMA)
+    streamed = jobs.windowed_ad_clicks(spark, scratch, max_files_per_trigger=1)
+    table = ads.windowed_ad_clicks(spark, scratch)
+    assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in table.collect())
