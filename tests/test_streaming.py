@@ -279,3 +279,15 @@ def test_windowed_ad_clicks_stream_equals_table(spark, scratch):
     streamed = jobs.windowed_ad_clicks(spark, scratch, max_files_per_trigger=1)
     table = ads.windowed_ad_clicks(spark, scratch)
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in table.collect())
+
+
+def test_admitted_per_batch_fills_gaps_with_zero(spark, scratch):
+    b = golden_batches()
+    # A malformed message (made up for the test) arriving in batch 5: batches 3 to 5 admit nothing.
+    b[2].append({"topic": "ad_log", "kafka_partition": 1, "msg_offset": 9,
+                 "msg_ts": ORIGIN + timedelta(seconds=16), "key": None, "value": b"1772409600000 too few"})
+    _write_files(f"{scratch}/in", b, MSG_SCHEMA)
+    job = _run(spark, f"{scratch}/run", f"{scratch}/in")
+    per_batch = sorted((r.batch_id, r.admitted) for r in job.admitted_per_batch().collect())
+    assert per_batch == [(0, 133), (1, 4), (2, 1), (3, 0), (4, 0), (5, 0)]
+    assert sorted(r.reason for r in job.quarantine_table().collect()) == ["bad_timestamp", "too_few_fields"]
