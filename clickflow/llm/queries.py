@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import bpe, mixing, quality, sharding, simhash, url_filter
+from clickflow.llm import block_dedup, bpe, licenses, mixing, quality, sharding, simhash, suffix_dedup, url_filter
 
 # Allowed and blocked parts of the web: action, host, path prefix.
 SITE_RULES = (
@@ -77,3 +77,33 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources at their target weights takes."""
     mixed = mixing.mix(_documents(spark, sf_dir), "doc_id", "source", word_count(F.col("text")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def _removed(spans: str) -> Column:
+    """How much merged spans take out."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+
+
+def earlier_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that documents before it have."""
+    cut = block_dedup.remove_earlier_passages(_documents(spark, sf_dir), "doc_id", "text")
+    return cut.select("doc_id", "n_words", _removed("spans").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur more than once."""
+    cut = suffix_dedup.remove_repeats(_documents(spark, sf_dir), "doc_id", "text")
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        _removed("spans").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence notices of every document: the best covered one, and all with their places."""
+    found = _documents(spark, sf_dir).select("doc_id", licenses.license_notices(F.col("text")).alias("notices"))
+    best = F.array_max(F.transform("notices", lambda n: F.struct(n["coverage"], n["license"])))
+    return found.select("doc_id", best["license"].alias("license"), best["coverage"].alias("coverage"), "notices")
