@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 FEATURES = ["max_key_total", "clicks_so_far", "distinct_ads", "distinct_days", "span_batches", "prior_max"]
 
 
-def observations(running: DataFrame, bans: DataFrame, early: int) -> DataFrame:
+def observations(running: DataFrame, bans: DataFrame, early: int, threshold: int) -> DataFrame:
     """Per user: the observation batch, features up to it, and the ban label.
 
     ``running`` holds (dt, userid, adid, batch_id, n, prior, running) per key
@@ -32,6 +32,11 @@ def observations(running: DataFrame, bans: DataFrame, early: int) -> DataFrame:
         .groupBy("userid")
         .agg(F.min("batch_id").alias("observed_batch"))
     )
+    # Users whose counter reaches the threshold in the very batch that shows them are banned before they can be scored.
+    late = running.join(observed, "userid").where(
+        (F.col("batch_id") == F.col("observed_batch")) & (F.col("running") >= threshold)
+    )
+    observed = observed.join(late, "userid", "left_anti")
     upto = running.join(observed, "userid").where(F.col("batch_id") <= F.col("observed_batch"))
     feats = upto.groupBy("userid", "observed_batch").agg(
         F.max("running").cast("double").alias("max_key_total"),
@@ -47,8 +52,9 @@ def observations(running: DataFrame, bans: DataFrame, early: int) -> DataFrame:
 
 
 def fit_and_score(obs: DataFrame, seed: int = 7, test_fraction: float = 0.25) -> DataFrame:
-    """Train on a random split of users and score every user: (userid, split, label, score)."""
-    train, test = obs.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+    """Train on part of the users, chosen by a hash of their ids, and score all: (userid, split, label, score)."""
+    held_out = F.pmod(F.xxhash64("userid", F.lit(seed)), F.lit(1000)) < int(1000 * test_fraction)
+    train, test = obs.where(~held_out), obs.where(held_out)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features"),

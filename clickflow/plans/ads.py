@@ -254,7 +254,7 @@ def click_producer(
 def ban_risk_model(spark: SparkSession, base_dir: str, early: int = 10, threshold: int = THRESHOLD) -> DataFrame:
     """Ban-risk scores of users observed once a counter reaches ``early`` clicks, before the ban."""
     res = _evaluate(spark, base_dir, threshold)[3]
-    return risk.fit_and_score(risk.observations(res.running, res.bans, early))
+    return risk.fit_and_score(risk.observations(res.running, res.bans, early, threshold))
 
 
 # --- DuckDB reference SQL over the same tables (views named as the tables) -----------

@@ -36,6 +36,22 @@ class FileSystem:
         fs, p = self._path(path)
         return bool(fs.exists(p))
 
+    def is_folder(self, path: str) -> bool:
+        fs, p = self._path(path)
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+    def qualified(self, path: str) -> str:
+        """The path with its file system's scheme, the cluster's default one if it names none."""
+        fs, p = self._path(path)
+        return p.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+
+    def version(self, path: str) -> tuple[tuple[str, int, int], ...]:
+        """Names, sizes and times of a file, or of all files directly in a folder: it changes when they do."""
+        fs, p = self._path(path)
+        if not fs.exists(p):
+            return ()
+        return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)))
+
     def list_names(self, path: str) -> list[str]:
         fs, p = self._path(path)
         if not fs.exists(p):
@@ -138,15 +154,15 @@ class DeltaTable:
     def write(self, epoch: int, df: DataFrame) -> None:
         """Write this epoch's delta, replacing any partial attempt.
 
-        A delta is one micro-batch's worth of rows, so a partitioned table gets
-        one file per partition value rather than one per task and value.
+        Rows of a partition value go to one file, or to several where the value
+        has very many, rather than to one per task and value.
         """
         self._write(df, self.delta_path(epoch), by_value=True)
 
     def _write(self, df: DataFrame, path: str, by_value: bool = False) -> None:
         df = df.select(*[f.name for f in self.schema.fields])
         if self.partition_by and by_value:
-            df = df.repartition(*self.partition_by)
+            df = df.hint("rebalance", *self.partition_by)
         writer = df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

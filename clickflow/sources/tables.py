@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickflow.sinks.store import FileSystem
+
 AD_MESSAGES = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("kafka_partition", T.IntegerType()),
@@ -90,6 +92,6 @@ def read_table_stream(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isdir(path):
+    if FileSystem(spark).is_folder(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

@@ -2,8 +2,9 @@
 
 Structure
 ---------
-``readStream`` of click-topic messages -> replayed copies dropped within a
-watermark -> ``foreachBatch`` handler. Per micro-batch the handler:
+``readStream`` of click-topic messages -> ``foreachBatch`` handler. Messages that
+an earlier micro-batch had are dropped by a stored list of their ids, so copies
+count once and late messages still count. Per micro-batch the handler then:
 
 1. parses the messages (malformed ones go to the quarantine table);
 2. reads the stored list and the stored counters of the days in the batch, as
@@ -35,6 +36,7 @@ from clickflow.operators.clicks import AD_BATCH_INTERVAL, AD_BATCH_ORIGIN, with_
 from clickflow.operators.messages import CLICK_TOPIC
 from clickflow.sinks.store import DeltaTable, skip_committed
 from clickflow.streaming.batch_jobs import StoredStream
+from clickflow.streaming.ledger import MessageLedger
 from clickflow.streaming.ranges import dense_range
 
 COUNTER_SCHEMA = T.StructType([
@@ -104,7 +106,6 @@ class AdBlacklistJob(StoredStream):
         interval: str = AD_BATCH_INTERVAL,
         origin: str = AD_BATCH_ORIGIN,
         tz: str = "UTC",
-        dedup_window: str = "1 hour",
         compact_every: int = 100,
         fail_at: tuple[int, str] | None = None,
         edits_dir: str | None = None,
@@ -114,7 +115,6 @@ class AdBlacklistJob(StoredStream):
         self.interval = interval
         self.origin = origin
         self.tz = tz
-        self.dedup_window = dedup_window
         self.compact_every = compact_every
         # (epoch, step): raise after that step of that epoch, to exercise recovery.
         self.fail_at = fail_at
@@ -132,8 +132,9 @@ class AdBlacklistJob(StoredStream):
                                 lambda df: df.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
         self.quarantine = DeltaTable(spark, self.log, "quarantine", QUARANTINE_SCHEMA)
         self.edits = DeltaTable(spark, self.log, "list_edits", APPLIED_EDIT_SCHEMA)
-        self._tables = [self.counters, self.blacklist, self.places, self.admitted, self.spans, self.quarantine,
-                        self.edits]
+        self.seen = MessageLedger(spark, self.log)
+        self._tables = [self.seen.table, self.counters, self.blacklist, self.places, self.admitted, self.spans,
+                        self.quarantine, self.edits]
 
     # --- lifecycle -------------------------------------------------------------
 
@@ -151,12 +152,9 @@ class AdBlacklistJob(StoredStream):
         self.log.commit(SEED_EPOCH, {"seed": True})
 
     def prepare_stream(self, messages: DataFrame) -> DataFrame:
-        """Click-topic messages with replayed copies dropped (copies share msg_ts)."""
-        return (
-            messages.where(F.col("topic") == F.lit(CLICK_TOPIC))
-            .select("kafka_partition", "msg_offset", "msg_ts", "value")
-            .withWatermark("msg_ts", self.dedup_window)
-            .dropDuplicatesWithinWatermark(["kafka_partition", "msg_offset"])
+        """Click-topic messages with the fields the job needs."""
+        return messages.where(F.col("topic") == F.lit(CLICK_TOPIC)).select(
+            "kafka_partition", "msg_offset", "msg_ts", "value"
         )
 
     def start(self, messages: DataFrame, available_now: bool = True, trigger: str | None = None) -> StreamingQuery:
@@ -173,10 +171,10 @@ class AdBlacklistJob(StoredStream):
         if self.log.is_committed(epoch):
             skip_committed(batch)
             return
-        msgs = batch.withColumn("batch_id", interval_index("msg_ts", self.origin, self.interval)).persist()
+        msgs = self.seen.unseen(batch, epoch).withColumn("batch_id", interval_index("msg_ts", self.origin, self.interval)).persist()
         try:
             if msgs.isEmpty():
-                # A micro-batch without data (run to advance the watermark) changes no table.
+                # A micro-batch without new messages changes no table.
                 self.log.commit(epoch, {"empty": True})
             else:
                 self._process(msgs, epoch)
@@ -217,6 +215,7 @@ class AdBlacklistJob(StoredStream):
             ).select("batch_id", "dt", "area", "city", "adid").persist()
             cached.append(admitted)
 
+            self.seen.record(epoch, msgs)
             self.quarantine.write(epoch, parsed.where(F.col("reason").isNotNull()))
             self.spans.write(epoch, msgs.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")))
             self.counters.write(epoch, admitted_counts)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.sinks.store import CommitLog, DeltaTable, FileSystem, skip_committed
+from clickflow.streaming.ledger import MessageLedger
 
 
 class CheckpointMismatch(RuntimeError):
@@ -43,7 +44,8 @@ class StoredStream:
         ck = self._checkpoint_id()
         if owner and ck != owner:
             raise CheckpointMismatch(f"{self.state_dir} belongs to stream {owner}, not {self.checkpoint_dir}")
-        if ck and not owner:
+        # A process that died between start() and claim() leaves a checkpoint without any finished micro-batch.
+        if ck and not owner and self.fs.list_names(f"{self.checkpoint_dir}/commits"):
             raise CheckpointMismatch(f"checkpoint {self.checkpoint_dir} has progress but {self.state_dir} is new")
 
     def claim(self, query: StreamingQuery) -> None:
@@ -62,7 +64,11 @@ class StoredStream:
 
 
 class TransformJob(StoredStream):
-    """Apply ``transform`` to every micro-batch; keep each batch's output exactly once."""
+    """Apply ``transform`` to every micro-batch; keep each batch's output exactly once.
+
+    With ``messages_once`` the input is topic messages, and those that an
+    earlier micro-batch had are left out.
+    """
 
     def __init__(
         self,
@@ -72,8 +78,10 @@ class TransformJob(StoredStream):
         transform: Callable[[DataFrame], DataFrame],
         schema: T.StructType,
         fold: Callable[[DataFrame], DataFrame] | None = None,
+        messages_once: bool = False,
     ):
         super().__init__(spark, state_dir, checkpoint_dir)
+        self.seen = MessageLedger(spark, self.log) if messages_once else None
         self.transform = transform
         self.table = DeltaTable(spark, self.log, "output", schema, fold)
 
@@ -81,7 +89,12 @@ class TransformJob(StoredStream):
         if self.log.is_committed(epoch):
             skip_committed(batch)
             return
+        if self.seen:
+            batch = self.seen.unseen(batch, epoch).persist()
+            self.seen.record(epoch, batch)
         self.table.write(epoch, batch.transform(self.transform))
+        if self.seen:
+            batch.unpersist()
         self.log.commit(epoch)
 
     def start(self, stream: DataFrame, available_now: bool = True, trigger: str | None = None) -> StreamingQuery:

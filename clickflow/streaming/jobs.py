@@ -21,7 +21,7 @@ from clickflow.operators.clicks import with_parse
 from clickflow.functions.time import interval_index
 from clickflow.plans import ads
 from clickflow.session import stream_state_partitions, work_root
-from clickflow.sinks.store import CommitLog, DeltaTable
+from clickflow.sinks.store import CommitLog, DeltaTable, FileSystem
 from clickflow.sources.linefeed import linefeed_stream
 from clickflow.sources.tables import read_table, read_table_stream, table_path
 from clickflow.streaming.ad_blacklist import COUNTER_SCHEMA, AdBlacklistJob
@@ -62,10 +62,13 @@ def run_ad_blacklist(
 ) -> AdBlacklistJob:
     """Run the ad-click stream job over the captured messages.
 
-    With ``reuse`` the run happens once per session and input, and the four
-    views of its stored tables (counters, list, per-batch counts, places) share it.
+    With ``reuse`` the run happens once per session and state of the input
+    files, and the views of its stored tables share it.
     """
-    key = (spark.sparkContext.applicationId, base_dir, threshold)
+    files = FileSystem(spark)
+    inputs = ("ad_messages", "counter_snapshot", "black_list_initial")
+    versions = tuple(files.version(table_path(base_dir, name)) for name in inputs)
+    key = (spark.sparkContext.applicationId, base_dir, threshold, versions)
     if key not in _AD_RUNS or not reuse:
         run = new_run_dir(spark, "ad-blacklist")
         job = AdBlacklistJob(spark, f"{run}/state", f"{run}/checkpoint", threshold=threshold)
@@ -109,11 +112,11 @@ AD_WINDOW_SCHEMA = T.StructType([
 
 
 def windowed_ad_clicks(
-    spark: SparkSession, base_dir: str, dedup_window: str = "1 hour", max_files_per_trigger: int | None = None
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Clicks per ad over 12-second windows every 6 seconds of arrival time, as a stream.
 
-    Replayed copies are dropped within a watermark; each micro-batch counts its
+    Each message counts once, however late it comes; each micro-batch counts its
     clicks per 6-second pane and ad and adds them to the two windows holding
     the pane, so a window reaching over two micro-batches is summed from both.
     """
@@ -122,8 +125,6 @@ def windowed_ad_clicks(
         read_table_stream(spark, base_dir, "ad_messages", max_files_per_trigger)
         .where(F.col("topic") == F.lit("ad_log"))
         .select("kafka_partition", "msg_offset", "msg_ts", "value")
-        .withWatermark("msg_ts", dedup_window)
-        .dropDuplicatesWithinWatermark(["kafka_partition", "msg_offset"])
     )
 
     def per_batch(batch: DataFrame) -> DataFrame:
@@ -135,6 +136,7 @@ def windowed_ad_clicks(
     job = TransformJob(
         spark, f"{run}/state", f"{run}/checkpoint", per_batch, AD_WINDOW_SCHEMA,
         lambda df: df.groupBy("window_end", "adid").agg(F.sum("cnt").cast("long").alias("cnt")),
+        messages_once=True,
     )
     with stream_state_partitions(spark):
         run_to_end(job.start(messages))
@@ -265,16 +267,14 @@ FEED_STATS_SCHEMA = T.StructType([
 
 def feed_stats(batch: DataFrame, interval: str = "3 seconds") -> DataFrame:
     """Per arrival batch and feed: lines, tokens and distinct words of one micro-batch."""
-    toks = wd.words(batch, " ", keep=("arrival_ts", "channel", "line_id"))
-    return (
-        toks.withColumn("batch_id", interval_index("arrival_ts", wd.TEXT_ORIGIN, interval))
-        .groupBy("batch_id", "channel")
-        .agg(
-            F.countDistinct("line_id").alias("lines"),
-            F.count(F.lit(1)).alias("tokens"),
-            F.countDistinct("word").alias("distinct_words"),
-        )
+    keys = ["batch_id", "channel"]
+    timed = batch.withColumn("batch_id", interval_index("arrival_ts", wd.TEXT_ORIGIN, interval))
+    lines = timed.groupBy(*keys).agg(F.count("value").alias("lines"))
+    words = wd.words(timed, " ", keep=("batch_id", "channel")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("tokens"), F.countDistinct("word").alias("distinct_words")
     )
+    # Lines without any token count as lines.
+    return lines.join(words, keys, "left").fillna(0, ["tokens", "distinct_words"])
 
 
 def transform_batches(spark: SparkSession, base_dir: str) -> DataFrame:

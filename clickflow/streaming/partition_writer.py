@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row
 
+from clickflow.sinks.store import FileSystem
+
 
 def _partition_writer(out_dir: str, epoch: int, columns: list[str], arrow_schema_ipc: bytes):
     def write(rows: Iterator[Row]) -> None:
@@ -45,6 +47,5 @@ def write_partitions(df: DataFrame, out_dir: str, epoch: int) -> None:
 
     schema = to_arrow_schema(df.schema)
     ipc = schema.serialize().to_pybytes()
-    if "://" not in out_dir:
-        out_dir = "file://" + out_dir
+    out_dir = FileSystem(df.sparkSession).qualified(out_dir)
     df.foreachPartition(_partition_writer(out_dir, epoch, df.columns, ipc))
