@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column
@@ -29,8 +30,10 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 # Chunks whose tokens a worker remembers, and the longest chunk worth remembering.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 200_000
 REMEMBERED_LENGTH = 64
+# Pairs of tokens whose compatibility a worker remembers.
+REMEMBERED_PAIRS = 200_000
 
 
 class BytePairEncoder:
@@ -46,7 +49,7 @@ class BytePairEncoder:
         for token in self.ranks:
             self.automaton.add_word(token.decode("latin-1"), len(token))
         self.automaton.make_automaton()
-        self.agree = lru_cache(1 << 20)(self._agree)
+        self.agree = lru_cache(REMEMBERED_PAIRS)(self._agree)
         self.last_merge = lru_cache(None)(self._last_merge)
         self.shorter = lru_cache(None)(self._shorter)
         self.encode_chunk = lru_cache(REMEMBERED_CHUNKS)(self._encode_chunk)
@@ -134,7 +137,7 @@ def encode(text: Column, ranks_path: str, split_pattern: str = SPLIT_PATTERN) ->
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = encoder(ranks_path, split_pattern)
         for texts in batches:
-            yield pd.Series([bpe.encode(t or "") for t in texts], dtype=object)
+            yield pd.Series([np.array(bpe.encode(t or ""), "i4") for t in texts], dtype=object)
 
     # Not deterministic for the planner only: columns derived from the ids must not encode again.
     return ids.asNondeterministic()(text)
