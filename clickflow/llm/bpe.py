@@ -14,6 +14,7 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -25,14 +26,15 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Unicode's white space. No match of the split pattern runs from one of these chunks into the next, so the
-# tokens of a chunk depend on nothing else and can be remembered.
+# tokens of a chunk depend on nothing else and can be remembered. A word is cut from ASCII marks after it, as
+# it then needs to be encoded only once.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNKS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+CHUNKS = re.compile(rf" ?(?:[^\W\d_]++(?=[!-/:-@\[-`{{-~])|[^{WHITE}]+)|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 # Chunks whose tokens a worker remembers, and the longest chunk worth remembering.
 REMEMBERED_CHUNKS = 200_000
 REMEMBERED_LENGTH = 64
-# Pairs of tokens whose compatibility a worker remembers.
+# Pairs of neighbours for which a worker remembers what fits.
 REMEMBERED_PAIRS = 200_000
 
 
@@ -47,9 +49,9 @@ class BytePairEncoder:
         # The automaton takes text, so each byte stands as the character with its number.
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
-            self.automaton.add_word(token.decode("latin-1"), len(token))
+            self.automaton.add_word(token.decode("latin-1"), token)
         self.automaton.make_automaton()
-        self.agree = lru_cache(REMEMBERED_PAIRS)(self._agree)
+        self.fitting = lru_cache(REMEMBERED_PAIRS)(self._fitting)
         self.last_merge = lru_cache(None)(self._last_merge)
         self.shorter = lru_cache(None)(self._shorter)
         self.encode_chunk = lru_cache(REMEMBERED_CHUNKS)(self._encode_chunk)
@@ -87,24 +89,31 @@ class BytePairEncoder:
         """The longest token that is a proper prefix of this one."""
         return next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), None)
 
+    def _fitting(self, left: bytes, token: bytes | None) -> bytes | None:
+        """The longest token that begins this one, the whole included, and can stand after ``left``."""
+        while token and not self._agree(left, token):
+            token = self.shorter(token)
+        return token
+
     def _backtrack(self, piece: bytes) -> list[bytes]:
-        # Matches come in order of their end, so the longest at each start is the one that stays.
-        longest = {end - length: end for end, length in self.automaton.iter(piece.decode("latin-1"))}
-        size, closed, found, at = len(piece), set(), [], 0
-        token: bytes | None = piece[: longest[-1] + 1]
-        while True:
-            while token and (at + len(token) in closed or (found and not self.agree(found[-1], token))):
+        text, closed = piece.decode("latin-1"), set()
+        longest, fitting = self.automaton.iter_long, self.fitting
+        found = [next(longest(text))[1]]
+        at = len(found[0])
+        while at < len(piece):
+            # Every byte is a token, so the next match begins right here.
+            token = fitting(found[-1], next(longest(text, at))[1])
+            while token is None or at + len(token) in closed:
+                if token is None:
+                    closed.add(at)
+                    token = found.pop()
+                    at -= len(token)
                 token = self.shorter(token)
-            if token:
-                found.append(token)
-                at += len(token)
-                if at == size:
-                    return found
-                token = piece[at : longest[at - 1] + 1]
-            else:
-                closed.add(at)
-                token = found.pop()
-                at -= len(token)
+                if found:
+                    token = fitting(found[-1], token)
+            found.append(token)
+            at += len(token)
+        return found
 
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
         ids: list[int] = []
@@ -115,10 +124,11 @@ class BytePairEncoder:
         return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for chunk in CHUNKS.findall(text):
-            ids += self.encode_chunk(chunk) if len(chunk) <= REMEMBERED_LENGTH else self._encode_chunk(chunk)
-        return ids
+        chunks = CHUNKS.findall(text)
+        if max(map(len, chunks), default=0) <= REMEMBERED_LENGTH:
+            return list(chain.from_iterable(map(self.encode_chunk, chunks)))
+        found = (self.encode_chunk(c) if len(c) <= REMEMBERED_LENGTH else self._encode_chunk(c) for c in chunks)
+        return list(chain.from_iterable(found))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
