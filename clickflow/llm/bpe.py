@@ -14,11 +14,12 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -143,11 +144,13 @@ def encoder(ranks_path: str, split_pattern: str = SPLIT_PATTERN) -> BytePairEnco
 def encode(text: Column, ranks_path: str, split_pattern: str = SPLIT_PATTERN) -> Column:
     """The token ids of each text. Special tokens' strings are ordinary text; a null text counts as empty."""
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = encoder(ranks_path, split_pattern)
         for texts in batches:
-            yield pd.Series([np.array(bpe.encode(t or ""), "i4") for t in texts], dtype=object)
+            found = [np.array(bpe.encode(t.as_py() or ""), "i4") for t in texts]
+            offsets = np.cumsum([0, *map(len, found)], dtype="i4")
+            yield pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, "i4"), *found]))
 
     # Not deterministic for the planner only: columns derived from the ids must not encode again.
     return ids.asNondeterministic()(text)
@@ -156,10 +159,32 @@ def encode(text: Column, ranks_path: str, split_pattern: str = SPLIT_PATTERN) ->
 def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that each list of token ids stands for. A null list counts as empty."""
 
-    @F.pandas_udf("binary")
-    def data(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def data(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = encoder(ranks_path)
         for lists in batches:
-            yield pd.Series([bpe.decode([] if x is None else x.tolist()) for x in lists], dtype=object)
+            yield pa.array([bpe.decode(x.as_py() or []) for x in lists], pa.binary())
 
     return data(ids)
+
+
+def round_trip(text: Column, ranks_path: str, split_pattern: str = SPLIT_PATTERN) -> Column:
+    """Encode each text and decode its ids again: a struct of the token count and two SHA-256 digests.
+
+    ``ids_sha256`` is that of the decimal ids joined by commas, ``decoded_sha256`` that of the decoded
+    bytes. Ids and bytes exist for one text at a time and never leave the task. A null text counts as empty.
+    """
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = encoder(ranks_path, split_pattern)
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = bpe.encode(text.as_py() or "")
+                joined = ",".join(map(str, ids)).encode()
+                rows.append((len(ids), sha256(joined).hexdigest(), sha256(bpe.decode(ids)).hexdigest()))
+            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
+            yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests.asNondeterministic()(text)

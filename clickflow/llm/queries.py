@@ -42,13 +42,8 @@ def token_digests(spark: SparkSession, sf_dir: str, ranks_path: str | None = Non
     The vocabulary is a ``.tiktoken`` file, by default the one for many languages in ``$TOKENIZER_DIR``.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = _documents(spark, sf_dir).select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
-    )
+    checked = _documents(spark, sf_dir).select("doc_id", bpe.round_trip(F.col("text"), path).alias("digests"))
+    return checked.select("doc_id", "digests.*")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

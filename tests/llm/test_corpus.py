@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 import tiktoken
@@ -89,7 +90,7 @@ def test_bpe_equals_merging_by_rank(odd):
     own = bpe.encoder(path)
     known = tiktoken.Encoding("known", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=own.ranks, special_tokens={})
     draw = random.Random(5)
-    bits = ["a", "th", "e", " the", "in", "'s", "é", "ß", "漢", "😀", "12", "  ", "\n", "\x1c", "\x85", "\xa0", "==", "<|endoftext|>"]
+    bits = ["a", "th", "e", " the", "in", "'s", "é", "ß", "漢", "😀", "12", "  ", "\n", "\x1c", "\x85", "\xa0", "==", "<|endoftext|>", ",", "'t", "²", "ª", "\u0301"]
     texts = ["".join(draw.choices(bits, k=draw.randrange(50))) for _ in range(500)] + ["ab" * 9000, "z" * 9000]
     for text in texts:
         assert own.encode(text) == known.encode_ordinary(text)
@@ -98,6 +99,12 @@ def test_bpe_equals_merging_by_rank(odd):
         text = ODD_TEXTS[r.doc_id] or ""
         assert r.ids == known.encode_ordinary(text)
         assert bytes(r.data) == text.encode()
+    checked = odd.select("doc_id", bpe.round_trip(F.col("text"), path).alias("r")).select("doc_id", "r.*")
+    for r in checked.collect():
+        text = ODD_TEXTS[r.doc_id] or ""
+        ids = known.encode_ordinary(text)
+        joined = ",".join(map(str, ids)).encode()
+        assert r[1:] == (len(ids), sha256(joined).hexdigest(), sha256(text.encode()).hexdigest())
 
 
 def test_mix_meets_targets(spark, odd, empty):
