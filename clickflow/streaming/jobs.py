@@ -291,9 +291,13 @@ def transform_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.result()
 
 
-def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All-time word counts of the socket feed, kept in checkpointed streaming state."""
-    run = new_run_dir(spark, "running-words")
+def running_word_count(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    """All-time word counts of the socket feed, kept in checkpointed streaming state.
+
+    ``run`` names the folder of an earlier run over the same table; the count
+    then goes on from its checkpoint and reads only what has arrived since.
+    """
+    run = run or new_run_dir(spark, "running-words")
     counts = wd.running_word_count(_line_stream(spark, base_dir, "socket"))
     job = SnapshotJob(spark, f"{run}/state", f"{run}/checkpoint", WORD_COUNT_SCHEMA)
     with stream_state_partitions(spark):
