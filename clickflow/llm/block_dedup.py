@@ -82,7 +82,7 @@ def remove_earlier_passages(documents: DataFrame, id_col: str, text_col: str, le
     block = length // 2
     texts = numbered(documents, id_col, text_col)
     name = index_blocks(texts, block)
-    found = text_runs(texts, word_units, length, block, lambda: _probe(name))
+    found = text_runs(texts, word_units, length, block, by_id=True, allowed=lambda: _probe(name))
     spans = repeated_spans(texts, found, word_units, length, by_id=True)
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
 

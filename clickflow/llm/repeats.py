@@ -7,6 +7,10 @@ matched by their anchors, then by all that surrounds them. Where the
 surroundings differ, blocks of the run's windows are matched by the bytes they
 share, and single windows where blocks differ too. So each window is judged
 exactly, but few are ever looked at one by one.
+
+A passage can stand in very many texts. Equal runs that are found one after
+another are therefore labelled before any exchange: one of them stands for all
+of them where runs are matched, and the others are spread evenly.
 """
 
 from __future__ import annotations
@@ -25,8 +29,9 @@ from clickflow.llm.storage import stored
 BLOCK = 8  # windows that are compared at once where runs differ
 PIECE = 1 << 20  # units of a text that are searched for anchors at once
 NAMES = ["key", "context", "id", "start", "n", "anchor"]
-RUN = ", ".join(f"{name} long" for name in NAMES)
-SAME, OTHER, FIRST, LATER = 1, 2, 4, 8
+LABELLED = [*NAMES, "label"]
+RUN = ", ".join(f"{name} long" for name in LABELLED)
+SAME, OTHER, FIRST, LATER, SETTLED = 1, 2, 4, 8, 16
 NO_ANCHOR = np.uint64(2**64 - 1)
 
 
@@ -65,7 +70,7 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 def runs(
     units: Units, length: int, gram: int, allowed: Callable[[np.ndarray], np.ndarray] | None = None
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """The runs of a text as columns, all fields of ``RUN`` but the id.
+    """The runs of a text as columns, all of ``NAMES`` but the id.
 
     Only places whose hashes are ``allowed`` can be anchors; windows without any are left out.
     """
@@ -105,8 +110,34 @@ def gathered(parts: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatc
         yield batch()
 
 
-def text_runs(texts: DataFrame, read: Callable[[str], Units], length: int, gram: int, allowed: Callable | None = None) -> DataFrame:
-    """All runs of all texts (``id, name, text``). ``allowed`` makes the test for anchors in each task."""
+def copies_settled(batches: Iterator[pa.RecordBatch], by_id: bool) -> Iterator[pa.RecordBatch]:
+    """The runs of each batch (``NAMES``) with labels: copies of a run in the same batch are ``SETTLED``.
+
+    One run stands for its copies and is still to be matched, with ``by_id`` the one with the smallest id.
+    Copies with that same id stay open too, as only texts of smaller ids decide about them.
+    """
+    for batch in batches:
+        key, context, ids = (batch.column(c).to_numpy() for c in range(3))
+        order = np.lexsort((ids, context, key))
+        key, context, ids = key[order], context[order], ids[order]
+        copy = np.append(False, (key[1:] == key[:-1]) & (context[1:] == context[:-1]))
+        heads = np.flatnonzero(~copy)
+        head = np.repeat(heads, np.diff(np.append(heads, len(copy))))
+        found = np.zeros(len(copy), "i8")
+        if by_id:
+            found[ids > ids[head]] = SETTLED | SAME | LATER
+        else:
+            found[copy] = SETTLED | SAME
+            found[head[copy]] = SAME
+        labels = np.empty_like(found)
+        labels[order] = found
+        yield batch.append_column("label", pa.array(labels))
+
+
+def text_runs(
+    texts: DataFrame, read: Callable[[str], Units], length: int, gram: int, by_id: bool, allowed: Callable | None = None
+) -> DataFrame:
+    """All runs (``RUN``) of all texts (``id, name, text``). ``allowed`` makes the test for anchors in each task."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         test = allowed() if allowed else None
@@ -115,7 +146,7 @@ def text_runs(texts: DataFrame, read: Callable[[str], Units], length: int, gram:
                 for keys, around, *places in runs(read(text.as_py()), length, gram, test):
                     yield keys, around, np.full(len(keys), row), *places
 
-    return texts.mapInArrow(lambda batches: gathered(find(batches), NAMES), RUN)
+    return texts.mapInArrow(lambda batches: copies_settled(gathered(find(batches), NAMES), by_id), RUN)
 
 
 class SuffixFamily:
@@ -151,37 +182,41 @@ class SuffixFamily:
         hit[hit] = level[0, at[hit]] == batch[0, hit]
         found, at = batch[:, hit], at[hit]
         new[hit] = False
-        found[-1] = np.where(found[1] == level[1, at], SAME, OTHER) | np.where(found[2] > level[2, at], LATER, 0)
-        np.bitwise_or.at(level[-1], at, found[-1])
+        compared = np.where(found[1] == level[1, at], SAME, OTHER) | np.where(found[2] > level[2, at], LATER, 0)
+        found[-1] |= compared
+        np.bitwise_or.at(level[-1], at, compared)
         return found
 
 
 def recurring(rows: DataFrame, keep_single: bool = False, by_id: bool = False) -> DataFrame:
-    """The rows (``RUN``) whose key occurs more than once, with a ``label``.
+    """The rows (``RUN``) whose key occurs more than once, with their labels completed.
 
     One row of each key is marked ``FIRST``. The others are ``SAME`` or
     ``OTHER`` by whether they have its context, and ``LATER`` if their id is
-    larger. ``by_id`` makes the first the one with the smallest id.
+    larger. ``by_id`` makes the first the one with the smallest id. Rows that
+    are ``SETTLED`` pass as they are, in any task.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family = SuffixFamily()
 
         def out(found: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=[*NAMES, "label"])
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=LABELLED)
 
         for batch in batches:
             if batch.num_rows:
-                columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-                yield out(family.add(np.stack([*columns, np.zeros(batch.num_rows, "i8")])))
+                suffixes = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+                settled = suffixes[-1] & SETTLED > 0
+                yield out(suffixes[:, settled])
+                yield out(family.add(suffixes[:, ~settled]))
         for level in family.levels:
             level = level if keep_single else level[:, level[-1] > 0]
             level[-1] |= FIRST
             for start in range(0, level.shape[1], 50_000):
                 yield out(level[:, start : start + 50_000])
 
-    dealt = rows.repartition("key")
-    return (dealt.sortWithinPartitions("id") if by_id else dealt).mapInArrow(scan, f"{RUN}, label long")
+    dealt = rows.repartition(F.when(_has(SETTLED), F.xxhash64("id", "start")).otherwise(F.col("key")))
+    return (dealt.sortWithinPartitions("id") if by_id else dealt).mapInArrow(scan, RUN)
 
 
 def blocks(units: Units, start: int, n: int, anchor: int, length: int, size: int) -> Iterator[tuple[int, int, int, int]]:
@@ -198,7 +233,7 @@ def blocks(units: Units, start: int, n: int, anchor: int, length: int, size: int
         start = after
 
 
-def split_runs(texts: DataFrame, found: DataFrame, read: Callable[[str], Units], length: int, size: int) -> DataFrame:
+def split_runs(texts: DataFrame, found: DataFrame, read: Callable[[str], Units], length: int, size: int, by_id: bool) -> DataFrame:
     """The found runs as runs of at most ``size`` windows."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -210,7 +245,7 @@ def split_runs(texts: DataFrame, found: DataFrame, read: Callable[[str], Units],
                 yield np.array(keys, "u8"), np.array(around, "u8"), np.full(len(keys), row), *places
 
     listed = found.groupBy("id").agg(F.collect_set(F.struct("start", "n", "anchor")).alias("spans"))
-    return texts.join(listed, "id").mapInArrow(lambda batches: gathered(split(batches), NAMES), RUN)
+    return texts.join(listed, "id").mapInArrow(lambda batches: copies_settled(gathered(split(batches), NAMES), by_id), RUN)
 
 
 def _has(flags: int) -> Column:
@@ -226,7 +261,7 @@ def _compare(found: DataFrame, by_id: bool) -> tuple[DataFrame, DataFrame]:
     """Runs that repeat as a whole, and those that may repeat in part, with what they may repeat."""
     # Which of the runs with a key comes first can depend on the order of arrival, so the answer is written down.
     known = stored(recurring(found, by_id=by_id), "runs")
-    unlike = known.filter(~_has(FIRST) & _has(OTHER)).withColumn("key", F.col("context")).select(*NAMES)
+    unlike = known.filter(~_has(FIRST) & _has(OTHER)).withColumn("key", F.col("context")).select(*NAMES, F.lit(0).cast("long").alias("label"))
     alike = stored(recurring(unlike, keep_single=True, by_id=by_id), "runs")
     whole = known.filter(_repeats(by_id)).union(alike.filter(_repeats(by_id)))
     partly = known.filter(_has(FIRST | OTHER)).union(alike.filter(_has(FIRST) | ~_repeats(by_id)))
@@ -239,8 +274,8 @@ def repeated_spans(texts: DataFrame, found: DataFrame, read: Callable[[str], Uni
     A window is repeated if it also starts anywhere else, or with ``by_id`` in a text of smaller id.
     """
     whole, partly = _compare(found, by_id)
-    whole_blocks, partly = _compare(split_runs(texts, partly, read, length, BLOCK), by_id)
-    windows = recurring(split_runs(texts, partly, read, length, 1), by_id=by_id).filter(_repeats(by_id)).select(*NAMES)
+    whole_blocks, partly = _compare(split_runs(texts, partly, read, length, BLOCK, by_id), by_id)
+    windows = recurring(split_runs(texts, partly, read, length, 1, by_id), by_id=by_id).filter(_repeats(by_id)).select(*NAMES)
     spans = whole.union(whole_blocks).union(windows)
     return spans.select("id", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
 

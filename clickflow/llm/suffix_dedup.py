@@ -40,7 +40,7 @@ def remove_repeats(documents: DataFrame, id_col: str, text_col: str, length: int
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
     texts = numbered(documents, id_col, text_col)
-    found = text_runs(texts, byte_units, length, GRAM)
+    found = text_runs(texts, byte_units, length, GRAM, by_id=False)
     spans = repeated_spans(texts, found, byte_units, length, by_id=False).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
 
     @F.pandas_udf("spans array<struct<start: long, end: long>>, kept binary")

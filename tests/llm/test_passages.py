@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from clickflow.llm import block_dedup, suffix_dedup
+from clickflow.llm.repeats import SETTLED, text_runs
 from tests.llm.brute import ODD_TEXTS, WORD
 
 
@@ -45,10 +48,10 @@ def cut_bytes(texts, length):
 
 
 def test_repeated_bytes(spark):
-    for seed in (1, 2):
+    for seed, parts in ((1, 5), (2, 1)):
         texts = passage_texts(seed)
         rows = [(i, t, "clash") for i, t in enumerate(texts)]
-        docs = spark.createDataFrame(rows, "doc_id long, text string, spans string").repartition(5)
+        docs = spark.createDataFrame(rows, "doc_id long, text string, spans string").repartition(parts)
         found = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs, "doc_id", "text").collect()}
         for i, (n, removed, kept) in enumerate(cut_bytes(texts, 200)):
             r = found[i]
@@ -81,13 +84,25 @@ def cut_words(texts, length):
 
 
 def test_passages_of_earlier_documents(spark):
-    for seed in (3, 4):
+    for seed, parts in ((3, 5), (4, 1)):
         texts = passage_texts(seed)
         rows = [(i, t, "clash") for i, t in enumerate(texts)]
-        docs = spark.createDataFrame(rows, "doc_id long, text string, kept string").repartition(5)
+        docs = spark.createDataFrame(rows, "doc_id long, text string, kept string").repartition(parts)
         found = {r.doc_id: r for r in block_dedup.remove_earlier_passages(docs, "doc_id", "text").collect()}
         for i, (n, removed, kept) in enumerate(cut_words(texts, 50)):
             r = found[i]
             assert (r.n_words, sum(s.end - s.start for s in r.spans), r.kept) == (n, removed, kept), texts[i]
     empty = spark.createDataFrame([], docs.schema)
     assert block_dedup.remove_earlier_passages(empty, "doc_id", "text").count() == 0
+
+
+def test_one_run_stands_for_its_copies(spark):
+    """Of a passage that many texts share, few runs may meet in the task of its key."""
+    texts = spark.range(400).select("id", F.col("id").alias("name"), F.lit(passage_texts(5)[0] + "one two three " * 20).alias("text"))
+    for by_id in (False, True):
+        found = text_runs(texts.coalesce(1), suffix_dedup.byte_units, 200, suffix_dedup.GRAM, by_id)
+        is_open = F.col("label").bitwiseAND(SETTLED) == 0
+        kinds = found.groupBy("key", "context").agg(F.count("*").alias("n"), F.count_if(is_open).alias("open"), F.min_by("id", ~is_open).alias("first"))
+        for row in kinds.collect():
+            assert row.n >= 400 and row.first == 0
+            assert row.open == (row.n // 400 if by_id else 1)
