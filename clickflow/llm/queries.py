@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm import block_dedup, bpe, licenses, mixing, quality, sharding, simhash, suffix_dedup, url_filter
+from clickflow.llm.storage import in_small_batches
 
 # Allowed and blocked parts of the web: action, host, path prefix.
 SITE_RULES = (
@@ -20,7 +21,7 @@ SITE_RULES = (
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return in_small_batches(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from clickflow.session import work_root
 
 
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """The same rows, of which Python workers get at most about 4 MB at once, or one row if it is longer.
+
+    Spark would otherwise hand over 10,000 rows, however long their texts are, and
+    hold each batch several times. The setting stays with the session, since the
+    rows are read after this call.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return documents
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name below the one that ``spark.checkpoint.dir`` names."""
     return f"{work_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

@@ -28,12 +28,13 @@ def byte_units(text: str) -> Units:
     return Units(np.frombuffer(data, "u1"), lambda a, b: data[a:b])
 
 
-def remove_repeats(documents: DataFrame, id_col: str, text_col: str, length: int = 200) -> DataFrame:
+def remove_repeats(documents: DataFrame, id_col: str, text_col: str, length: int = 200, as_text: bool = False) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Returns the id, ``n_bytes``, the removed ``spans`` (start and end, in order,
-    not touching) and ``kept``, the other bytes. Matches stay within one text,
-    and all are judged on the input. A null text is empty. Rows that share an id
+    not touching) and ``kept``, the other bytes, or with ``as_text`` the text that
+    they spell without characters that were cut through. Matches stay within one
+    text, and all are judged on the input. A null text is empty. Rows that share an id
     must be copies; a null id is no id, so such rows are told apart by their texts.
     Other columns are left out.
     """
@@ -43,10 +44,11 @@ def remove_repeats(documents: DataFrame, id_col: str, text_col: str, length: int
     found = text_runs(texts, byte_units, length, GRAM, by_id=False)
     spans = repeated_spans(texts, found, byte_units, length, by_id=False).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
 
-    @F.pandas_udf("spans array<struct<start: long, end: long>>, kept binary")
+    @F.pandas_udf(f"spans array<struct<start: long, end: long>>, kept {'string' if as_text else 'binary'}")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, found in batches:
-            yield pd.DataFrame([_cut(t.encode(), f) for t, f in zip(texts, found, strict=True)], columns=["spans", "kept"])
+            rows = pd.DataFrame([_cut(t.encode(), f) for t, f in zip(texts, found, strict=True)], columns=["spans", "kept"])
+            yield rows.assign(kept=[k.decode(errors="ignore") for k in rows["kept"]]) if as_text else rows
 
     joined = texts.join(spans, "id", "left").select("name", "text", cut.asNondeterministic()("text", "found").alias("cut"))
     return joined.select(F.col("name").alias(id_col), F.octet_length("text").cast("long").alias("n_bytes"), "cut.*")

@@ -9,19 +9,17 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from clickflow.llm import bpe, mixing, quality, simhash, suffix_dedup
 from clickflow.llm.queries import word_count
-from clickflow.llm.storage import stored
+from clickflow.llm.storage import in_small_batches, stored
 
 
 def _packed(docs: DataFrame) -> DataFrame:
     """The rows as one column, so that no name of theirs can clash with a stage's own."""
-    return docs.select(F.struct("*").alias("doc"))
+    return in_small_batches(docs).select(F.struct("*").alias("doc"))
 
 
 def _unpacked(rows: DataFrame, columns: list[str], text: Column | None = None) -> DataFrame:
@@ -30,12 +28,6 @@ def _unpacked(rows: DataFrame, columns: list[str], text: Column | None = None) -
     return rows.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in columns))
 
 
-@F.pandas_udf(StringType())
-def _as_text(data: pd.Series) -> pd.Series:
-    """Bytes as text. A cut can go through a character, and what is left of that one is no text."""
-    return data.map(lambda b: bytes(b).decode(errors="ignore"))
-
-
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop menus, boilerplate and broken lines, and documents that are little else."""
     judged = _packed(docs).withColumn("verdict", quality.quality_verdict(F.col("doc.text"))).filter("verdict.kept")
@@ -44,7 +36,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and one row of it."""
-    groups = simhash.near_duplicate_groups(docs, "doc_id", "text")
+    groups = simhash.near_duplicate_groups(in_small_batches(docs), "doc_id", "text")
     first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
     kept = _packed(docs).join(first, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left_semi")
     return _unpacked(kept, docs.columns).dropDuplicates(["doc_id"])
@@ -52,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 200 bytes that occur more than once, and drop documents of which nothing is left."""
-    cut = suffix_dedup.remove_repeats(docs, "doc_id", "text").select("doc_id", _as_text("kept").alias("left"))
+    cut = suffix_dedup.remove_repeats(in_small_batches(docs), "doc_id", "text", as_text=True).select("doc_id", F.col("kept").alias("left"))
     joined = _packed(docs).join(cut, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).filter(F.trim("left") != "")
     return _unpacked(joined, docs.columns, F.col("left"))
 
@@ -68,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix, by the vocabulary for many languages in ``$TOKENIZER_DIR``."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = docs.select("doc_id", "source", bpe.encode(F.col("text"), ranks).alias("token_ids"))
+    encoded = in_small_batches(docs).select("doc_id", "source", bpe.encode(F.col("text"), ranks).alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids"))
 
 
