@@ -4,6 +4,7 @@ Text and template are matched at words that each of them has once. The longest
 series of such words that is in the same order in both is kept, and the gaps
 between them are aligned the same way. The share of the template's words that
 is matched, its coverage, bears small edits, missing phrases and filled-in names.
+Words that tell licences apart bear none: all of a template's must be matched.
 """
 
 from __future__ import annotations
@@ -46,13 +47,36 @@ NOTICES = {
     "LicenseRef-reserved": ("All rights reserved.",),
 }
 
+# Words that tell a licence from others with nearly the same notice, besides the parts of its identifier and numbers.
+NAMING = frozenset("gnu mozilla eclipse boost creative commons".split())
+# Words that make another licence of the one they are added to, so they may not stand in a gap either.
+LIMITS = frozenset(
+    "lesser library affero attribution noncommercial non-commercial sharealike share-alike noderivatives noderivs no-derivatives "
+    "nc nd sa by-nc by-nd by-sa by-nc-nd by-nc-sa".split()
+)
+# Spellings of the same word.
+SAME = {f"{v}{n}{zero}": n for n in "1234" for v in ("", "v") for zero in ("", ".0")} | {"v2.1": "2.1", "licence": "license", "licenced": "licensed"}
+
 MARKS = ".,;:!?\"'()[]{}<>*#/|“”‘’«»"
 FOUND = "array<struct<license: string, coverage: double, start: int, end: int>>"
 
 
 def notice_words(text: str) -> list[str]:
-    """The words of a text in lower case, without the marks around them."""
-    return [w.strip(MARKS) for w in text.lower().split()]
+    """The words of a text in lower case and one spelling, without the marks around them."""
+    return [SAME.get(w, w) for w in (w.strip(MARKS) for w in text.lower().split())]
+
+
+def telling_words(name: str, template: list[str]) -> set[str]:
+    """The words of a template without which a text is not under this licence."""
+    own = NAMING | LIMITS | set(notice_words(name.replace("-", " ")))
+    return {w for w in template if w in own or any(c.isdigit() for c in w)}
+
+
+def _names_it(words: list[str], matched: list[tuple[int, int]], template: list[str], telling: set[str]) -> bool:
+    """Whether all telling words are matched, and no word between the matched ones makes it another licence."""
+    ours = {i for i, _ in matched}
+    between = (words[i] for i in range(matched[0][0], matched[-1][0]) if i not in ours)
+    return telling <= {template[j] for _, j in matched} and LIMITS.isdisjoint(between)
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -93,12 +117,12 @@ def patience(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def scan(words: list[str], templates: list[tuple[str, list[str]]], least: float) -> list[tuple[str, float, int, int]]:
-    """All places of a text that cover at least this share of a template; of those that overlap, the longest."""
+def scan(words: list[str], templates: list[tuple[str, list[str], set[str]]], least: float) -> list[tuple[str, float, int, int]]:
+    """All places of a text that name a template's licence and cover at least this share of it; of those that overlap, the longest."""
     have, found = set(words), []
-    for name, template in templates:
+    for name, template, telling in templates:
         need = math.ceil(least * len(template))
-        if sum(w in have for w in template) < need:
+        if not telling <= have or sum(w in have for w in template) < need:
             continue
         own = set(template)
         places = [i for i, w in enumerate(words) if w in own]
@@ -106,8 +130,9 @@ def scan(words: list[str], templates: list[tuple[str, list[str]]], least: float)
         for first, last in zip(places, places[need - 1 :], strict=False):
             if first < free or last - first >= reach:
                 continue
-            matched = patience(words[first : first + reach], template)
-            if len(matched) >= need:
+            window = words[first : first + reach]
+            matched = patience(window, template)
+            if len(matched) >= need and _names_it(window, matched, template, telling):
                 free = first + matched[-1][0] + 1
                 found.append((name, len(matched) / len(template), first + matched[0][0], free, len(matched)))
     kept: list[tuple[str, float, int, int]] = []
@@ -122,7 +147,8 @@ def license_notices(text: Column, notices: dict[str, tuple[str, ...]] | None = N
 
     A null text has none, and neither has one without words.
     """
-    templates = [(name, notice_words(t)) for name, texts in (notices or NOTICES).items() for t in texts]
+    worded = [(name, notice_words(t)) for name, texts in (notices or NOTICES).items() for t in texts]
+    templates = [(name, words, telling_words(name, words)) for name, words in worded]
 
     @F.pandas_udf(FOUND)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -28,6 +28,27 @@ def test_license_notices(spark):
     assert found[4] == found[5] == found[6] == []
 
 
+def notices_in(text: str) -> list[tuple[str, float, int, int]]:
+    worded = [(name, licenses.notice_words(t)) for name, texts in licenses.NOTICES.items() for t in texts]
+    return licenses.scan(licenses.notice_words(text), [(n, w, licenses.telling_words(n, w)) for n, w in worded], 0.8)
+
+
+def test_words_that_name_a_license_must_match():
+    gpl = licenses.NOTICES["GPL-3.0"][1]
+    others = {
+        "Released under the BSD License.": "MIT",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-4.0",
+        "Licensed under the Apache License, Version 1.1.": "Apache-2.0",
+        gpl.replace("version 3", "version 2"): "GPL-3.0",
+        gpl.replace("GNU General", "GNU Lesser General"): "GPL-3.0",
+        gpl.replace("GNU General", "GNU Affero General"): "GPL-3.0",
+    }
+    for text, wrong in others.items():
+        assert wrong not in [n[0] for n in notices_in(text)], text
+    assert [n[0] for n in notices_in("Licensed under the MIT licence")] == ["MIT"]
+    assert [n[0] for n in notices_in(gpl.replace("redistribute it and/or ", ""))] == ["GPL-3.0"]
+
+
 def test_patience_keeps_order():
     assert licenses.patience("a x b y c".split(), "a b c".split()) == [(0, 0), (2, 1), (4, 2)]
     assert len(licenses.patience("c b a".split(), "a b c".split())) == 1
