@@ -18,6 +18,55 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The conditions that all BSD licences share; further clauses follow them.
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization."
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+
+
+def _gnu(kind: str, version: str) -> tuple[str, ...]:
+    """The notices of a GNU licence: in one line, and as the head of a source file."""
+    program = "library" if kind.startswith("Lesser") else "program"
+    return (
+        f"This work is licensed under the GNU {kind}, version {version}.",
+        f"This {program} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+        f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        f"Licensed under the GNU {kind} {version}.",
+    )
+
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    """The notices of all six licences in all their versions."""
+    rights = {
+        "BY": "Attribution",
+        "BY-SA": "Attribution-ShareAlike",
+        "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }
+    return {
+        f"CC-{code}-{version}": (
+            f"Licensed under CC {code} {version}.",
+            f"Licensed under a Creative Commons {title} {version} International License.",
+            f"Licensed under a Creative Commons {title} {version} License.",
+        )
+        for code, title in rights.items()
+        for version in ("4.0", "3.0", "2.5", "2.0", "1.0")
+    }
+
+
 # Notices by which works are put under common licences, by SPDX identifier; the texts are the licences' own.
 NOTICES = {
     "MIT": (
@@ -32,27 +81,62 @@ NOTICES = {
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
         "the License. You may obtain a copy of the License at",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", "Released under the Simplified BSD License.", _BSD),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", "Released under the New BSD License.", f"{_BSD} {_BSD_NAMES}"),
+    "BSD-4-Clause": ("Licensed under the BSD 4-Clause License.", f"{_BSD} {_BSD_ADVERTISING} {_BSD_NAMES}"),
+    "LicenseRef-BSD": ("Released under the BSD License.",),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License, version 2.0.",
+    ),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 2.0.",
+    ),
+    "EPL-1.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
+        "Licensed under the Eclipse Public License, version 1.0.",
+    ),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "Zlib": (
+        "Released under the zlib License.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+        "and redistribute it freely, subject to the following restrictions:",
+    ),
+    "Unlicense": (
+        "Released under the Unlicense.",
+        "This is free and unencumbered software released into the public domain.",
+    ),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.",
+        "Released under the Creative Commons CC0 1.0 Universal License.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     ),
     "ISC": (
+        "Released under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
+    **_creative_commons(),
     "LicenseRef-reserved": ("All rights reserved.",),
 }
+# Any licence can also be named by its identifier, the GNU ones with what holds for later versions.
+for _name in [n for n in NOTICES if not n.startswith("LicenseRef-")]:
+    _ids = [_name, *(f"{_name}{end}" for end in ("-only", "-or-later", "+") if "GPL" in _name)]
+    NOTICES[_name] += tuple(f"{lead} {i}" for i in _ids for lead in ("SPDX-License-Identifier:", "Licensed under"))
 
 # Words that tell a licence from others with nearly the same notice, besides the parts of its identifier and numbers.
-NAMING = frozenset("gnu mozilla eclipse boost creative commons".split())
+NAMING = frozenset("gnu mozilla eclipse boost simplified new creative commons".split())
 # Words that make another licence of the one they are added to, so they may not stand in a gap either.
 LIMITS = frozenset(
     "lesser library affero attribution noncommercial non-commercial sharealike share-alike noderivatives noderivs no-derivatives "
-    "nc nd sa by-nc by-nd by-sa by-nc-nd by-nc-sa".split()
+    "attribution-sharealike attribution-noderivatives attribution-noncommercial attribution-noncommercial-sharealike "
+    "attribution-noncommercial-noderivatives nc nd sa by-nc by-nd by-sa by-nc-nd by-nc-sa".split()
 )
 # Spellings of the same word.
 SAME = {f"{v}{n}{zero}": n for n in "1234" for v in ("", "v") for zero in ("", ".0")} | {"v2.1": "2.1", "licence": "license", "licenced": "licensed"}

@@ -49,6 +49,34 @@ def test_words_that_name_a_license_must_match():
     assert [n[0] for n in notices_in(gpl.replace("redistribute it and/or ", ""))] == ["GPL-3.0"]
 
 
+def test_common_licenses_are_known():
+    lines = {
+        "Distributed under the BSD 3-Clause License, see LICENSE.": "BSD-3-Clause",
+        "This code is released under the BSD license.": "LicenseRef-BSD",
+        "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation; either version 2 of the License, or (at your option) any later version.": "GPL-2.0",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.": "LGPL-2.1",
+        "The server is licensed under the GNU Affero General Public License v3.0.": "AGPL-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL": "MPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is at": "EPL-2.0",
+        "// SPDX-License-Identifier: EPL-2.0": "EPL-2.0",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "To the extent possible under law, Ann Example has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "Photo licensed under CC BY-NC-ND 2.0": "CC-BY-NC-ND-2.0",
+        "This article is licensed under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+        "Licensed under the Mozilla Public License, version 2.0": "MPL-2.0",
+    }
+    for line, name in lines.items():
+        assert [n[0] for n in notices_in(f"Some text before. {line}")] == [name], line
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"):
+        assert [n[0] for n in notices_in(max(licenses.NOTICES[name], key=len))] == [name]
+    for name, texts in licenses.NOTICES.items():
+        assert all([n[:2] for n in notices_in(t)] == [(name, 1.0)] for t in texts), name
+
+
 def test_patience_keeps_order():
     assert licenses.patience("a x b y c".split(), "a b c".split()) == [(0, 0), (2, 1), (4, 2)]
     assert len(licenses.patience("c b a".split(), "a b c".split())) == 1
