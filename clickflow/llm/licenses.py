@@ -10,7 +10,7 @@ Words that tell licences apart bear none: all of a template's must be matched.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -201,24 +201,49 @@ def patience(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def _aligned(
+    words: list[str], first: int, reach: int, template: list[str], telling: set[str], need: int
+) -> list[tuple[int, int]]:
+    """Matched places from this word on, or none if too few match or they do not name the licence."""
+    window = words[first : first + reach]
+    matched = patience(window, template)
+    if len(matched) < need or not _names_it(window, matched, template, telling):
+        return []
+    return [(first + i, j) for i, j in matched]
+
+
 def scan(words: list[str], templates: list[tuple[str, list[str], set[str]]], least: float) -> list[tuple[str, float, int, int]]:
     """All places of a text that name a template's licence and cover at least this share of it; of those that overlap, the longest."""
     have, found = set(words), []
     for name, template, telling in templates:
+        if not telling <= have:
+            continue
         need = math.ceil(least * len(template))
-        if not telling <= have or sum(w in have for w in template) < need:
+        if sum(w in have for w in template) < need:
             continue
         own = set(template)
         places = [i for i, w in enumerate(words) if w in own]
         reach, free = math.ceil(1.5 * len(template)), 0
-        for first, last in zip(places, places[need - 1 :], strict=False):
+        for at, (first, last) in enumerate(zip(places, places[need - 1 :], strict=False)):
             if first < free or last - first >= reach:
                 continue
-            window = words[first : first + reach]
-            matched = patience(window, template)
-            if len(matched) >= need and _names_it(window, matched, template, telling):
-                free = first + matched[-1][0] + 1
-                found.append((name, len(matched) / len(template), first + matched[0][0], free, len(matched)))
+            best = _aligned(words, first, reach, template, telling, need)
+            if not best:
+                continue
+            # A stray word of the template before the notice begins the reach too early, so that the notice's end
+            # can lie outside. Later beginnings that match as much in less space, or more, are better.
+            end = best[-1][0]
+            for later in range(at + 1, bisect_right(places, end)):
+                size, space = len(best), best[-1][0] - best[0][0]
+                if size == len(template) and space < size:
+                    break
+                if bisect_left(places, places[later] + reach) - later < size:
+                    continue
+                other = _aligned(words, places[later], reach, template, telling, need)
+                if other and other[0][0] <= end and (len(other), space) > (size, other[-1][0] - other[0][0]):
+                    best = other
+            free = best[-1][0] + 1
+            found.append((name, len(best) / len(template), best[0][0], free, len(best)))
     kept: list[tuple[str, float, int, int]] = []
     for name, coverage, start, end, _ in sorted(found, key=lambda m: (-m[4], -m[1], m[2], m[0])):
         if all(end <= k[2] or k[3] <= start for k in kept):

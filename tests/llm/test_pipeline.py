@@ -77,6 +77,19 @@ def test_common_licenses_are_known():
         assert all([n[:2] for n in notices_in(t)] == [(name, 1.0)] for t in texts), name
 
 
+def test_stray_words_before_a_notice_do_not_cut_it():
+    assert notices_in("the x y z Released under the MIT License") == [("MIT", 1.0, 4, 9)]
+    assert notices_in("released x y Released under the MIT License") == [("MIT", 1.0, 3, 8)]
+    assert notices_in("under a b c Licensed under CC BY-NC 4.0") == [("CC-BY-NC-4.0", 1.0, 4, 9)]
+    assert notices_in("under the MIT License released. Released under the MIT License")[-1] == ("MIT", 1.0, 5, 10)
+    for name, texts in licenses.NOTICES.items():
+        for text in texts:
+            words = text.split()
+            for stray in range(0, len(words), 3):
+                before = f"{words[stray]} some more words"
+                assert (name, 1.0, 4, 4 + len(words)) in notices_in(f"{before} {text} and others"), (before, text)
+
+
 def test_patience_keeps_order():
     assert licenses.patience("a x b y c".split(), "a b c".split()) == [(0, 0), (2, 1), (4, 2)]
     assert len(licenses.patience("c b a".split(), "a b c".split())) == 1
