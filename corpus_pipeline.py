@@ -34,26 +34,42 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return _unpacked(judged, docs.columns, F.col("verdict.clean_text"))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The packed rows with a ``key`` of their own, in order of their ids, those without one last.
+
+    Ids can be null or repeated, so the key also has a digest of the row. Only equal rows share a key.
+    """
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), F.xxhash64("doc").alias("row"))
+    return _packed(docs).withColumn("key", key)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, and one row of it."""
-    groups = simhash.near_duplicate_groups(in_small_batches(docs), "doc_id", "text")
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = _packed(docs).join(first, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left_semi")
-    return _unpacked(kept, docs.columns).dropDuplicates(["doc_id"])
+    """Keep one row of each group of near-duplicates: the one with the smallest id, a null id being the largest."""
+    rows = _keyed(docs)
+    groups = simhash.near_duplicate_groups(rows.select("key", F.col("doc.text").alias("text")), "key", "text")
+    first = groups.filter(F.col("key") == F.col("component_id")).select("key").distinct()
+    return _unpacked(rows.join(first, "key", "left_semi").dropDuplicates(["key"]), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 200 bytes that occur more than once, and drop documents of which nothing is left."""
-    cut = suffix_dedup.remove_repeats(in_small_batches(docs), "doc_id", "text", as_text=True).select("doc_id", F.col("kept").alias("left"))
-    joined = _packed(docs).join(cut, F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))).filter(F.trim("left") != "")
-    return _unpacked(joined, docs.columns, F.col("left"))
+    """Cut strings of 200 bytes that occur more than once, and drop documents of which nothing is left.
+
+    Copies of a document repeat each other, whatever their ids.
+    """
+    rows = _packed(docs).withColumn("key", F.xxhash64("doc.doc_id", "doc.text"))
+    cut = suffix_dedup.remove_repeats(rows.select("key", F.col("doc.text").alias("text")), "key", "text", as_text=True)
+    left = cut.select("key", F.col("kept").alias("left")).dropDuplicates(["key"])
+    return _unpacked(rows.join(left, "key").filter(F.trim("left") != ""), docs.columns, F.col("left"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words."""
-    copies = mixing.mix(docs, "doc_id", "source", word_count(F.col("text"))).filter("copies > 0")
-    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & F.col("doc.source").eqNullSafe(F.col("source"))
-    taken = _packed(docs).join(copies.select("doc_id", "source", "copies"), same)
+    # Documents without an id are told apart by their texts.
+    rows = _packed(docs).withColumn("key", F.coalesce(F.col("doc.doc_id"), F.xxhash64("doc.text")))
+    sized = rows.select("key", F.col("doc.source").alias("source"), word_count(F.col("doc.text")).alias("n_words"))
+    copies = mixing.mix(sized, "key", "source", F.col("n_words")).filter("copies > 0").select("key", "source", "copies")
+    same = (rows["key"] == copies["key"]) & rows["doc.source"].eqNullSafe(copies["source"])
+    taken = rows.join(copies, same)
     return _unpacked(taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))), docs.columns)
 
 

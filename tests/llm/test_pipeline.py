@@ -123,3 +123,22 @@ def test_stages_take_effect(spark):
     for _, function in corpus_pipeline.STAGES:
         empty = function(spark, empty, "")
     assert empty.count() == 0
+
+
+def test_stages_bear_null_and_repeated_ids(spark):
+    draw = random.Random(4)
+    prose = lambda n: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n)) + "."
+    texts, passage = [prose(80) for _ in range(9)], prose(60)
+    ids = [None, None, None, 5, 5, 5, 6, None, 7]
+    rows = [(i, t, "xx", "a", len(t)) for i, t in zip(ids, texts, strict=True)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[3], (9, texts[1], "xx", "a", len(texts[1]))], "doc_id long, text string, lang string, source string, n_chars long")
+    stage = dict(corpus_pipeline.STAGES)
+    single = stage["near-duplicates"](spark, docs, "").collect()
+    # The copy with an id stands for the one without.
+    assert sorted((r.text, r.doc_id) for r in single) == sorted((t, 9 if t == texts[1] else i) for i, t in zip(ids, texts, strict=True))
+
+    shared = [(i, f"{t}\n{passage}\n{t[::-1]}", "xx", "a", 0) for i, t in zip(ids, texts, strict=True)]
+    short = [(i, f"Note {i}.", "xx", "a", 0) for i in (None, None, None, 5, 5)]
+    cut = stage["repeated passages"](spark, spark.createDataFrame([*shared, *short], docs.schema), "").collect()
+    assert sorted((r.text[:50], str(r.doc_id)) for r in cut) == sorted((t[:50], str(i)) for i, t, *_ in [*rows, *short])
+    assert all(passage not in r.text and (r.text.startswith("Note") or r.text.endswith(r.text[:50][::-1])) for r in cut)
