@@ -1,7 +1,7 @@
 """Document fingerprints that tell how much two versions of a text differ.
 
-A text is cut into paragraphs, long ones further at ends of sentences. Each
-piece has a 64-bit key: 40 bits of its hash and a 24-bit check on them. The
+A text is cut into paragraphs, long ones further at ends of sentences, and what
+is still long at places that its characters decide. Each piece has a 64-bit key: 40 bits of its hash and a 24-bit check on them. The
 fingerprint is an invertible Bloom lookup sketch: every key is added, by
 exclusive or, to one cell in each of three tables. Subtracting the sketches of two
 texts removes the keys they share. A cell whose check is right holds one
@@ -19,7 +19,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECES = r"[^\n]{1,120}[^\n.!?]*[.!?]*"
+STOPS = ".!?。！？．｡।॥؟۔።፧፨។៕"  # of many scripts
+_IN = rf"[^\n{STOPS}]"
+# After 120 characters a piece ends with the sentence or line, if that is at most 120 more. Else it ends where a character
+# comes back after one other, so that cuts fall in the same places again after an edit; without such a place, after a
+# white space, and at the latest after about 240 characters.
+PIECES = (
+    rf"[^\n]{{1,120}}+(?:{_IN}{{0,120}}+(?!{_IN})[{STOPS}]*|{_IN}{{0,120}}?({_IN}){_IN}\1|{_IN}{{0,120}}?\s|{_IN}{{0,120}})"
+)
 CHECK_BITS = 24
 TABLES = 3
 CELLS = 8  # cells of each table in a fingerprint

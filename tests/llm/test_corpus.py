@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from clickflow.llm import bpe, mixing, quality, sharding, simhash, url_filter
+from clickflow.llm import bpe, fingerprints, mixing, quality, sharding, simhash, url_filter
 from clickflow.llm.queries import SITE_RULES, word_count
 from tests.llm.brute import ODD_TEXTS, base_counts, components
 from tests.llm.brute import simhash as plain_simhash
@@ -178,3 +178,17 @@ def test_near_duplicate_groups(odd, empty):
     assert {r.doc_id: r.fingerprint for r in found} == {i: f"{p:016x}" for i, p in prints.items()}
     assert {r.doc_id: r.component_id for r in found} == components(prints)
     assert simhash.near_duplicate_groups(empty, "doc_id", "text").count() == 0
+
+
+def test_long_texts_without_full_stops_are_cut_by_content(spark):
+    draw = random.Random(6)
+    words = ["".join(draw.choices("etaoinshrdlu", k=draw.randrange(2, 9))) for _ in range(900)]
+    han = "".join(chr(0x4E00 + draw.randrange(400)) for _ in range(4000))
+    texts = [" ".join(draw.choices(words, k=1000)), "word " * 800, han, "。".join(han[i : i + 30] for i in range(0, 4000, 30)), "x" * 4000]
+    edited = [(t, t[: len(t) * 3 // 4] + "new end " * 100, t[:40] + "put in" + t[40:]) for t in texts]
+    keys = [fingerprints.piece_keys(F.col(c)) for c in ("a", "b", "c")]
+    near = [fingerprints.likeness(keys[0], k) for k in keys[1:]]
+    for row in spark.createDataFrame(edited, "a string, b string, c string").select("a", near[0].alias("end"), near[1].alias("start")).collect():
+        # A text of one repeated word or letter has few distinct pieces, so each that differs counts for much.
+        least = 0.5 if len(set(row.a)) > 9 else 0
+        assert row.end > least and row.start > least, row
