@@ -142,3 +142,8 @@ def test_stages_bear_null_and_repeated_ids(spark):
     cut = stage["repeated passages"](spark, spark.createDataFrame([*shared, *short], docs.schema), "").collect()
     assert sorted((r.text[:50], str(r.doc_id)) for r in cut) == sorted((t[:50], str(i)) for i, t, *_ in [*rows, *short])
     assert all(passage not in r.text and (r.text.startswith("Note") or r.text.endswith(r.text[:50][::-1])) for r in cut)
+
+    unnamed = [(None, f"{i} {prose(9)}", "xx", "ab"[i % 2], 0) for i in range(120)]
+    mixed = stage["source mix"](spark, spark.createDataFrame(unnamed, docs.schema), "").collect()
+    # Two sources of 60 equal documents, of weights 1 and 2.
+    assert abs(sum(r.source == "a" for r in mixed) - 40) <= 1 and abs(len(mixed) - 120) <= 2
