@@ -106,7 +106,7 @@ def mix(
     """
     sized = documents.select(
         F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size")
-    )
+    )
     sized = stored(sized.groupBy("id", "source").agg(F.sum("size").alias("size")), "mix-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     targets = stored(source_targets(totals.drop("n"), weights, float(most)), "mix-targets")
@@ -124,7 +124,7 @@ def mix(
     place = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 1)
     fractions = rated.filter((F.col("size") > 0) & (F.col("f") != whole)).select(
         *keep, F.struct(place.alias("place"), "id", "size", (F.col("f") - whole).alias("share")).cast(_FRACTION).alias("x")
-    )
+    )
     settled = []
     blocks = -(-largest // BLOCK)
     level = 0

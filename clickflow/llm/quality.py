@@ -102,7 +102,7 @@ def judge(text: str | None, rules: LineRules) -> tuple:
     return (
         len(words), word_chars, sum(map(text.count, SYMBOLS)), duplicates, n_repeated,
         failed, share, kept, "\n".join(kept_lines),
-    )
+    )
 
 
 def quality_verdict(text: Column, rules: LineRules | None = None, with_text: bool = True) -> Column:

@@ -34,7 +34,7 @@ def _count_between(rows: DataFrame, intervals: dict[int, int]) -> dict[int, dict
         lambda case, i: case.when((F.col("key") >= i[0]) & (F.col("key") < i[0] + (1 << i[1])), F.struct(F.lit(i[0]).cast("long").alias("low"), F.lit(i[1]).alias("bits"))),
         sorted(intervals.items()),
         F,
-    )
+    )
     found = rows.select("key", "size", start.alias("i")).filter("i is not null")
     part = F.expr(f"shiftright(key - i.low, greatest(i.bits - {PROBE_BITS}, 0))")
     counts: dict[int, dict[int, tuple[int, int]]] = {low: {} for low in intervals}

@@ -14,7 +14,7 @@ ODD_TEXTS = [
     None, "", "   \n\t ", "one", "one", "one two", "ONE two", "a b c d e f g h i j k l m n o p",
     "a b c d e f g h i j k l m n o q", "same " * 60, "same " * 60, "x" * 5000, "é漢字 😀 ß\u00a0nbsp\u2003em",
     "first line here.\nfirst line here.\n\nlast line here.", "Home | About | Contact | Login | Help", "tab\tand\vvertical\fform\r\nfeed",
-]
+]
 
 
 def base_counts(text):
@@ -27,7 +27,7 @@ def base_counts(text):
     return (
         len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated),
         len(words) < 10 or 100 * len(repeated) > 20 * len(words),
-    )
+    )
 
 
 def simhash(text, shingle=3):

@@ -54,7 +54,7 @@ def test_url_rules(spark):
         None, "", "no scheme", "http://com", "http://com/", "https://Example.COM/en/a?x#y", "https://www.example.com/en/",
         "https://a.www.example.com/en/b", "http://x.net/es/1", "http://x.net/de/1", "http://x.org/en/", "http://notexample.com/en/1",
         "http://example.com/EN/1", "http://example.com?/en/", "http://a://b.net/es/", "http://example.com/en/漢/é#f",
-    ]
+    ]
 
     def plain(url):
         if url is None or "://" not in url:
