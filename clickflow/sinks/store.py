@@ -120,6 +120,10 @@ class CommitLog:
     def is_committed(self, epoch: int) -> bool:
         return self.fs.exists(f"{self.root}/_commits/{_epoch_name(epoch)}")
 
+    def info(self, epoch: int) -> dict:
+        """What was recorded with an epoch; nothing if it isn't committed."""
+        return json.loads(self.fs.read_text(f"{self.root}/_commits/{_epoch_name(epoch)}") or "{}")
+
     def commit(self, epoch: int, info: dict | None = None) -> None:
         self.fs.write_text_atomic(f"{self.root}/_commits/{_epoch_name(epoch)}", json.dumps(info or {}))
 
@@ -207,6 +211,10 @@ class DeltaTable:
             out = out.unionByName(p)
         return out
 
+    def read_epoch(self, epoch: int) -> DataFrame:
+        """The rows that one epoch wrote."""
+        return self.spark.read.schema(self.schema).parquet(self.delta_path(epoch))
+
     def read(self, before: int | None = None, where=None) -> DataFrame:
         """The table's current rows, from committed epochs only.
 

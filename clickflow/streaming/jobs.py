@@ -9,15 +9,15 @@ go to a fresh run folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.operators import blacklist as bl
-from clickflow.operators import ad_reports
 from clickflow.operators import words as wd
-from clickflow.operators.clicks import with_parse
+from clickflow.operators.clicks import AD_BATCH_ORIGIN, with_parse
 from clickflow.functions.time import interval_index
 from clickflow.plans import ads
 from clickflow.session import stream_state_partitions, work_root
@@ -28,6 +28,7 @@ from clickflow.streaming.ad_blacklist import COUNTER_SCHEMA, AdBlacklistJob
 from clickflow.streaming.batch_jobs import SnapshotJob, TransformJob, run_to_end
 from clickflow.streaming import state
 from clickflow.streaming.partition_writer import write_partitions
+from clickflow.streaming.windows import IncrementalWindowJob, WindowJob
 
 WORD_BATCH_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -104,40 +105,31 @@ def realtime_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_ad_blacklist(spark, base_dir).quarantine_table()
 
 
-AD_WINDOW_SCHEMA = T.StructType([
-    T.StructField("window_end", T.TimestampType()),
-    T.StructField("adid", T.StringType()),
-    T.StructField("cnt", T.LongType()),
-])
+AD_KEY = T.StructType([T.StructField("adid", T.StringType())])
+
+
+def ad_window_job(spark: SparkSession, run: str, length: str = "12 seconds", step: str = "6 seconds", delay: str = "1 minute") -> WindowJob:
+    """Clicks per ad over sliding windows of arrival time, each message counted once however late it comes."""
+
+    def clicks(messages: DataFrame) -> DataFrame:
+        valid = with_parse(messages).where(F.col("reason").isNull())
+        return valid.select("msg_ts", F.get("_fields", 4).alias("adid"), F.lit(1).alias("value"))
+
+    return WindowJob(
+        spark, f"{run}/state", f"{run}/checkpoint", clicks, "msg_ts", AD_KEY, length, step, AD_BATCH_ORIGIN, delay, messages_once=True
+    )
 
 
 def windowed_ad_clicks(
     spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Clicks per ad over 12-second windows every 6 seconds of arrival time, as a stream.
-
-    Each message counts once, however late it comes; each micro-batch counts its
-    clicks per 6-second pane and ad and adds them to the two windows holding
-    the pane, so a window reaching over two micro-batches is summed from both.
-    """
-    run = new_run_dir(spark, "ad-windows")
+    """Clicks per ad over 12-second windows every 6 seconds, as a stream that emits each window once complete."""
+    job = ad_window_job(spark, new_run_dir(spark, "ad-windows"))
     messages = (
         read_table_stream(spark, base_dir, "ad_messages", max_files_per_trigger)
         .where(F.col("topic") == F.lit("ad_log"))
         .select("kafka_partition", "msg_offset", "msg_ts", "value")
     )
-
-    def per_batch(batch: DataFrame) -> DataFrame:
-        clicks = with_parse(batch).where(F.col("reason").isNull()).select(
-            "msg_ts", F.get("_fields", 4).alias("adid")
-        )
-        return ad_reports.windowed_ad_clicks(clicks)
-
-    job = TransformJob(
-        spark, f"{run}/state", f"{run}/checkpoint", per_batch, AD_WINDOW_SCHEMA,
-        lambda df: df.groupBy("window_end", "adid").agg(F.sum("cnt").cast("long").alias("cnt")),
-        messages_once=True,
-    )
     with stream_state_partitions(spark):
         run_to_end(job.start(messages))
     return job.result()
@@ -331,38 +323,56 @@ def update_state_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.result()
 
 
-WINDOW_COUNT_SCHEMA = T.StructType([
-    T.StructField("window_end", T.TimestampType()),
-    T.StructField("word", T.StringType()),
-    T.StructField("cnt", T.LongType()),
-])
+WORD_KEY = T.StructType([T.StructField("word", T.StringType())])
 
 
-def window_word_count_stream(
-    spark: SparkSession, base_dir: str, length: str, step: str, watermark: str = "10 minutes"
-) -> DataFrame:
-    """Windowed word counts of the socket feed as a stream with a watermark.
+def window_word_count_job(
+    spark: SparkSession, run: str, length: str, step: str, delay: str = "1 minute", job: type[WindowJob] = WindowJob
+) -> WindowJob:
+    """Windowed word counts of a line stream; ``run`` is the folder of its checkpoint and stored windows."""
 
-    The stream runs in update mode into a store that keeps each window's latest
-    count, so a finite replay ends with every window complete; the watermark
-    lets Spark drop the state of windows it has passed.
-    """
-    run = new_run_dir(spark, "window-words")
-    counts = wd.window_reduce_word_count(_line_stream(spark, base_dir, "socket"), length, step, watermark=watermark)
-    job = state.LatestPerKeyJob(spark, f"{run}/state", f"{run}/checkpoint", WINDOW_COUNT_SCHEMA, ["window_end", "word"])
+    def ones(lines: DataFrame) -> DataFrame:
+        return wd.words(lines).withColumn("value", F.lit(1))
+
+    return job(spark, f"{run}/state", f"{run}/checkpoint", ones, "arrival_ts", WORD_KEY, length, step, wd.TEXT_ORIGIN, delay)
+
+
+def _socket_windows(spark: SparkSession, base_dir: str, name: str, length: str, kind: type[WindowJob] = WindowJob) -> DataFrame:
+    job = window_word_count_job(spark, new_run_dir(spark, name), length, "6 seconds", job=kind)
     with stream_state_partitions(spark):
-        run_to_end(job.start(counts))
+        run_to_end(job.start(_line_stream(spark, base_dir, "socket")))
     return job.result()
 
 
 def tumbling_window_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts of the socket feed in disjoint 6-second windows, as a stream."""
-    return window_word_count_stream(spark, base_dir, "6 seconds", "6 seconds")
+    """Word counts of the socket feed in disjoint 6-second windows, each emitted once complete."""
+    return _socket_windows(spark, base_dir, "tumbling-words", "6 seconds")
 
 
 def sliding_window_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts of the socket feed over 12-second windows every 6 seconds, as a stream."""
-    return window_word_count_stream(spark, base_dir, "12 seconds", "6 seconds")
+    """Word counts of the socket feed over 12-second windows every 6 seconds, each emitted once complete."""
+    return _socket_windows(spark, base_dir, "sliding-words", "12 seconds")
+
+
+def window_reduce_word_count(spark: SparkSession, base_dir: str, reduce: Callable[[str], Column] = F.sum) -> DataFrame:
+    """One (word, 1) pair for each word of the socket feed, reduced by word over 12-second windows every 6 seconds.
+
+    ``reduce`` may be any aggregate whose results can be reduced again.
+    """
+    run = new_run_dir(spark, "reduced-words")
+
+    def pairs(lines: DataFrame) -> DataFrame:
+        return wd.words(lines).withColumn("value", F.lit(1))
+
+    job = WindowJob(spark, f"{run}/state", f"{run}/checkpoint", pairs, "arrival_ts", WORD_KEY, "12 seconds", "6 seconds", wd.TEXT_ORIGIN, reduce=reduce)
+    with stream_state_partitions(spark):
+        run_to_end(job.start(_line_stream(spark, base_dir, "socket")))
+    return job.result()
+
+
+def incremental_window_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As :func:`sliding_window_word_count`, each window made from the one before by what enters and leaves."""
+    return _socket_windows(spark, base_dir, "incremental-words", "12 seconds", IncrementalWindowJob)
 
 
 # --- integer queue --------------------------------------------------------------------

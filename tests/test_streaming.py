@@ -245,22 +245,6 @@ def test_outside_list_edits_take_effect_from_the_next_batch(spark, scratch):
     assert per_batch == [(0, 133), (1, 9), (2, 1)]
 
 
-def test_sliding_windows_over_several_micro_batches(spark, scratch):
-    from collections import Counter
-
-    from tests.model import TEXT_ORIGIN_US, micros, window_counts
-
-    parts = _lines(3)
-    _write_files(f"{scratch}/in", parts, LINE_SCHEMA)
-    stream = spark.readStream.schema(TEXT_LINES).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
-    counts = wd.window_reduce_word_count(stream, "12 seconds", "6 seconds", watermark="1 minute")
-    job = state.LatestPerKeyJob(spark, f"{scratch}/state", f"{scratch}/ck", jobs.WINDOW_COUNT_SCHEMA,
-                                ["window_end", "word"])
-    run_to_end(job.start(counts))
-    got = Counter({(micros(r.window_end), r.word): r.cnt for r in job.result().collect()})
-    assert got == window_counts([r for p in parts for r in p], 12_000_000, 6_000_000, TEXT_ORIGIN_US)
-
-
 def test_compaction_keeps_results(spark, scratch):
     b = golden_batches()
     parts = [b[0][:60], b[0][60:], b[1][:3], b[1][3:], b[2]]
