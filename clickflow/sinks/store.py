@@ -1,14 +1,9 @@
-"""Retry-safe stored tables for stream jobs, on any Hadoop-compatible file system.
+"""Tables of stream jobs: Spark writes one folder for each micro-batch and table.
 
-A *store* is a folder with one commit log and several delta tables. A stream
-micro-batch (epoch) writes its delta for each table into a folder named for the
-epoch, overwriting whatever a failed earlier attempt left there, and then
-records the epoch in the commit log by an atomic rename. Readers only see
-deltas of committed epochs, so the writes of one epoch become visible together
-or not at all, and an epoch found in the log is never applied twice.
-
-Deltas accumulate, so a table can be compacted: the committed deltas up to an
-epoch are folded into a new base version, recorded by its own marker.
+A micro-batch first writes its rows for every table, overwriting what a failed
+attempt left there, then records itself with one small marker. Readers
+take the folders of recorded micro-batches only, so a micro-batch shows in all
+tables or in none, and one that is replayed is not applied twice.
 """
 
 from __future__ import annotations
@@ -129,10 +124,12 @@ class CommitLog:
 
 
 class DeltaTable:
-    """A table stored as an optional compacted base plus one delta per committed epoch.
+    """A table stored as one folder of Parquet files for each recorded epoch.
 
-    ``fold`` turns the union of base and deltas into the table's current rows:
-    a sum per key for counters, the rows themselves for an append-only set.
+    ``fold`` turns the rows of all epochs into the table's current rows: a sum
+    per key for counters. Without it the table is all of its rows. An epoch can also
+    write the current rows of all folded tables; later markers name it as ``whole``,
+    and reading starts there.
     """
 
     def __init__(
@@ -148,85 +145,49 @@ class DeltaTable:
         self.log = log
         self.name = name
         self.schema = schema
-        self.fold = fold or (lambda df: df)
+        self.fold = fold
         self.partition_by = list(partition_by or [])
         self.root = f"{log.root}/{name}"
 
     def delta_path(self, epoch: int) -> str:
-        return f"{self.root}/delta/epoch={_epoch_name(epoch)}"
+        return f"{self.root}/epoch={_epoch_name(epoch)}"
 
     def write(self, epoch: int, df: DataFrame) -> None:
-        """Write this epoch's delta, replacing any partial attempt.
+        """Write this epoch's rows, replacing any partial attempt.
 
         Rows of a partition value go to one file, or to several where the value
         has very many, rather than to one per task and value.
         """
-        self._write(df, self.delta_path(epoch), by_value=True)
-
-    def _write(self, df: DataFrame, path: str, by_value: bool = False) -> None:
-        df = df.select(*[f.name for f in self.schema.fields])
-        if self.partition_by and by_value:
+        df = df.select(*self.schema.names)
+        if self.partition_by:
             df = df.hint("rebalance", *self.partition_by)
         writer = df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(path)
+        writer.parquet(self.delta_path(epoch))
 
-    def _base(self) -> tuple[int, str | None]:
-        names = [n for n in self.log.fs.list_names(f"{self.root}/_base") if n.isdigit()]
-        if not names:
-            return -2, None
-        through = int(max(names)) - 1
-        return through, f"{self.root}/base/through={_epoch_name(through)}"
-
-    def raw(self, committed: list[int] | None = None, before: int | None = None) -> DataFrame:
-        """Union of the base and the committed deltas (optionally of epochs < ``before``).
-
-        An epoch that committed without writing a delta for this table (an
-        empty micro-batch) simply contributes nothing.
-        """
-        epochs = self.log.committed() if committed is None else committed
-        through, base = self._base()
-        written = {n for n in self.log.fs.list_names(f"{self.root}/delta")}
-        paths = [base] if base else []
-        paths += [
-            self.delta_path(e) for e in epochs
-            if e > through and (before is None or e < before)
-            and self.delta_path(e).rsplit("/", 1)[1] in written
-        ]
-        cols = [f.name for f in self.schema.fields]
-        parts = []
-        if base:
-            parts.append(self.spark.read.schema(self.schema).parquet(base).select(*cols))
-        deltas = paths[1:] if base else paths
-        if deltas:
-            parts.append(
-                self.spark.read.schema(self.schema).option("basePath", f"{self.root}/delta")
-                .parquet(*deltas).select(*cols)
-            )
-        if not parts:
+    def read_epochs(self, *epochs: int) -> DataFrame:
+        """The rows that some epochs wrote; an epoch without any contributes nothing."""
+        written = set(self.log.fs.list_names(self.root))
+        paths = [path for path in map(self.delta_path, epochs) if path.rsplit("/", 1)[1] in written]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths).select(*self.schema.names)
 
-    def read_epoch(self, epoch: int) -> DataFrame:
-        """The rows that one epoch wrote."""
-        return self.spark.read.schema(self.schema).parquet(self.delta_path(epoch))
+    def raw(self, before: int | None = None) -> DataFrame:
+        """The rows of all recorded epochs, or of those before one, that make up the table."""
+        epochs = [e for e in self.log.committed() if before is None or e < before]
+        if epochs and self.fold:
+            whole = self.log.info(epochs[-1]).get("whole", epochs[0])
+            epochs = [e for e in epochs if e >= whole]
+        return self.read_epochs(*epochs)
 
     def read(self, before: int | None = None, where=None) -> DataFrame:
-        """The table's current rows, from committed epochs only.
+        """The table's current rows, from recorded epochs only.
 
         ``where`` filters the stored rows before they are folded; on a
-        partition column it prunes whole folders of every delta.
+        partition column it prunes whole folders of every epoch.
         """
         raw = self.raw(before=before)
-        return self.fold(raw if where is None else raw.where(where))
-
-    def compact(self, through: int) -> None:
-        """Fold committed deltas up to ``through`` into a new base version."""
-        epochs = [e for e in self.log.committed() if e <= through]
-        folded = self.fold(self.raw(committed=epochs))
-        self._write(folded, f"{self.root}/base/through={_epoch_name(through)}")
-        self.log.fs.write_text_atomic(f"{self.root}/_base/{_epoch_name(through)}", "{}")
+        raw = raw if where is None else raw.where(where)
+        return self.fold(raw) if self.fold else raw

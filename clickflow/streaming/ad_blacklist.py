@@ -3,19 +3,21 @@
 Structure
 ---------
 ``readStream`` of click-topic messages -> ``foreachBatch`` handler. Messages that
-an earlier micro-batch had are dropped by a stored list of their ids, so copies
-count once and late messages still count. Per micro-batch the handler then:
+no earlier micro-batch had are stored first, by day of arrival; the stored ones
+tell copies apart and wait there until their 3-second arrival batch is complete.
+A ban depends on the batches before it, so batches are then taken in order of
+arrival, whatever the order of the files or topic partitions they came from, and
+no more messages at once than ``max_messages``. Each such step
 
 1. parses the messages (malformed ones go to the quarantine table);
-2. reads the stored list and the stored counters of the days in the batch, as
-   of the last committed micro-batch;
-3. runs the closed-form blacklist over the batch's 3-second arrival batches
-   (a micro-batch may hold many of them, or part of one);
-4. writes the deltas of every stored table for this micro-batch, then commits
-   the micro-batch in the store's log.
-
-A micro-batch already in the log is skipped, so a retried or replayed batch
-changes no stored table; a batch that failed half-written is redone in full
+2. reads the stored list and the stored counters of the days in the step, as
+   of the step before;
+3. runs the closed-form blacklist over the step's arrival batches;
+4. writes the deltas of every stored table for this step, then commits
+   the step in the store's log.
+
+A step already in the log is skipped, so a retried or replayed micro-batch
+changes no stored table; a step that failed half-written is redone in full
 because its uncommitted deltas are invisible and get overwritten.
 
 The stored state is tied to one checkpoint: starting with a checkpoint the
@@ -25,12 +27,14 @@ raises instead of recounting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.functions.time import click_day, interval_index
+from clickflow.functions.time import click_day, interval_index, parse_duration_micros, to_micros
 from clickflow.operators import blacklist as bl
 from clickflow.operators.clicks import AD_BATCH_INTERVAL, AD_BATCH_ORIGIN, with_parse
 from clickflow.operators.messages import CLICK_TOPIC
@@ -78,7 +82,11 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+MESSAGE_FIELDS = (T.StructField("msg_ts", T.TimestampType()), T.StructField("value", T.BinaryType()))
+
 SEED_EPOCH = -1
+# Steps are numbered from here on for each micro-batch of the stream.
+STEPS = 1_000_000
 
 
 def _sum_by(keys: list[str], measure: str):
@@ -106,16 +114,18 @@ class AdBlacklistJob(StoredStream):
         interval: str = AD_BATCH_INTERVAL,
         origin: str = AD_BATCH_ORIGIN,
         tz: str = "UTC",
-        compact_every: int = 100,
+        sum_up_every: int = 100,
         fail_at: tuple[int, str] | None = None,
         edits_dir: str | None = None,
+        hold: str | None = "1 minute",
+        max_messages: int = 20_000_000,
     ):
         super().__init__(spark, state_dir, checkpoint_dir)
         self.threshold = threshold
         self.interval = interval
         self.origin = origin
         self.tz = tz
-        self.compact_every = compact_every
+        self.sum_up_every = sum_up_every
         # (epoch, step): raise after that step of that epoch, to exercise recovery.
         self.fail_at = fail_at
         # Operators add or remove list entries by dropping (userid, action, edited_at)
@@ -132,9 +142,11 @@ class AdBlacklistJob(StoredStream):
                                 lambda df: df.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
         self.quarantine = DeltaTable(spark, self.log, "quarantine", QUARANTINE_SCHEMA)
         self.edits = DeltaTable(spark, self.log, "list_edits", APPLIED_EDIT_SCHEMA)
-        self.seen = MessageLedger(spark, self.log)
-        self._tables = [self.seen.table, self.counters, self.blacklist, self.places, self.admitted, self.spans,
-                        self.quarantine, self.edits]
+        # An arrival batch is complete once a message has arrived that is later by this much;
+        # without it, batches wait for ``finish``, as a replay of files in any order needs.
+        self.hold = None if hold is None else -(-parse_duration_micros(hold) // parse_duration_micros(interval))
+        self.max_messages = max_messages
+        self.seen = MessageLedger(spark, self.log, keep=MESSAGE_FIELDS)
 
     # --- lifecycle -------------------------------------------------------------
 
@@ -163,28 +175,95 @@ class AdBlacklistJob(StoredStream):
             self.prepare_stream(messages), self.process_batch, "append", available_now, trigger or self.interval
         )
 
-    def _maybe_fail(self, epoch: int, step: str) -> None:
-        if self.fail_at == (epoch, step):
-            raise RuntimeError(f"injected failure in epoch {epoch} after {step}")
+    def _maybe_fail(self, step: int, name: str) -> None:
+        if self.fail_at == (step // STEPS, name):
+            raise RuntimeError(f"injected failure in epoch {step // STEPS} after {name}")
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
-        if self.log.is_committed(epoch):
+        first = epoch * STEPS
+        if self.log.is_committed(first):
             skip_committed(batch)
+        else:
+            progress = self._progress()[1]
+            new = self.seen.unseen(batch, first).persist()
+            try:
+                self.seen.record(first, new)
+                latest = new.agg(F.max(self._batch_id())).first()[0]
+            finally:
+                new.unpersist()
+            if latest is not None:
+                progress = {"unread": first} | progress | {"latest": max(latest, progress.get("latest", latest))}
+            self.log.commit(first, progress)
+        if self.hold is not None:
+            self._catch_up(self.hold)
+        if self.sum_up_every and epoch > 0 and epoch % self.sum_up_every == 0:
+            self._sum_up()
+
+    def _sum_up(self) -> None:
+        """Write all counters as they stand, as a step of its own from which later ones read on."""
+        step, progress = self._progress()
+        for table in (self.counters, self.places, self.admitted, self.spans):
+            table.write(step + 1, table.read())
+        self.log.commit(step + 1, progress | {"whole": step + 1})
+
+    def finish(self) -> AdBlacklistJob:
+        """Process the batches still held back, once the feed has ended or for a look at all that has arrived."""
+        self._catch_up(0)
+        return self
+
+    def _progress(self) -> tuple[int, dict]:
+        """The last step and what it recorded.
+
+        ``latest`` is the latest arrival batch seen, ``closed`` the last one
+        processed, ``unread`` the first micro-batch stored since then.
+        """
+        step = self.log.committed()[-1]
+        return step, self.log.info(step)
+
+    def _batch_id(self) -> Column:
+        return interval_index("msg_ts", self.origin, self.interval)
+
+    def _waiting(self, progress: dict, until: int) -> DataFrame:
+        """Stored messages of batches up to ``until`` that no step has processed.
+
+        They are the later ones of the days since the last processed batch, and
+        those that were stored only after their batch had been processed.
+        """
+        batch, closed = F.col("batch_id"), progress.get("closed")
+        if closed is None:
+            return self.seen.table.read().withColumn("batch_id", self._batch_id()).where(batch <= until)
+        ended = to_micros(self.origin) + (closed + 1) * parse_duration_micros(self.interval)
+        day = datetime.fromtimestamp(ended // 1_000_000, UTC).strftime("%Y-%m-%d")
+        later = self.seen.table.read(where=F.col("arrival_day") >= day).withColumn("batch_id", self._batch_id())
+        unread = [step for step in self.log.committed() if step >= progress.get("unread", step + 1)]
+        late = self.seen.table.read_epochs(*unread).withColumn("batch_id", self._batch_id())
+        return later.where((batch > closed) & (batch <= until)).unionByName(late.where(batch <= closed))
+
+    def _catch_up(self, hold: int) -> None:
+        """Process all complete batches in order, in steps of at most ``max_messages`` or one hour."""
+        step, progress = self._progress()
+        if "latest" not in progress:
             return
-        msgs = self.seen.unseen(batch, epoch).withColumn("batch_id", interval_index("msg_ts", self.origin, self.interval)).persist()
-        try:
-            if msgs.isEmpty():
-                # A micro-batch without new messages changes no table.
-                self.log.commit(epoch, {"empty": True})
+        waiting = self._waiting(progress, progress["latest"] - hold)
+        hour = F.floor(F.unix_micros("msg_ts") / F.lit(3_600_000_000))
+        ends, size = [], 0
+        for _, n, last in sorted(waiting.groupBy(hour).agg(F.count("*"), F.max("batch_id")).collect()):
+            if ends and size + n <= self.max_messages:
+                ends[-1], size = last, size + n
             else:
-                self._process(msgs, epoch)
-        finally:
-            msgs.unpersist()
-        if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
-            for t in self._tables:
-                t.compact(epoch)
-
-    def _process(self, msgs: DataFrame, epoch: int) -> None:
+                ends.append(last)
+                size = n
+        batch = F.col("batch_id")
+        for start, end in zip([None, *ends], ends):
+            step += 1
+            msgs = waiting.where((batch <= end) if start is None else (batch > start) & (batch <= end)).persist()
+            closed = max(end, progress.get("closed", end))
+            try:
+                self._process(msgs, step, {k: v for k, v in progress.items() if k != "unread"} | {"closed": closed})
+            finally:
+                msgs.unpersist()
+
+    def _process(self, msgs: DataFrame, epoch: int, progress: dict) -> None:
         # One parse per micro-batch feeds both the clicks and the quarantine; the
         # raw value is kept only for rejected messages.
         parsed = with_parse(msgs).select(
@@ -210,12 +289,13 @@ class AdBlacklistJob(StoredStream):
             cached += [per_batch, bans]
             admitted_counts = bl.admitted_counts_of(per_batch, bans)
             cut = bl.cutoffs(bans, listed).withColumnRenamed("userid", "_uid")
-            admitted = clicks.join(
-                cut, (clicks["userid"] == cut["_uid"]) & (clicks["batch_id"] > cut["ban_batch"]), "left_anti"
-            ).select("batch_id", "dt", "area", "city", "adid").persist()
+            # Counted before the join, so that a busy user is one row a batch, place and ad.
+            placed = clicks.groupBy("userid", "batch_id", *bl.PLACE_KEY).agg(F.count(F.lit(1)).alias("cnt"))
+            admitted = placed.join(
+                cut, (placed["userid"] == cut["_uid"]) & (placed["batch_id"] > cut["ban_batch"]), "left_anti"
+            ).persist()
             cached.append(admitted)
 
-            self.seen.record(epoch, msgs)
             self.quarantine.write(epoch, parsed.where(F.col("reason").isNotNull()))
             self.spans.write(epoch, msgs.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")))
             self.counters.write(epoch, admitted_counts)
@@ -224,9 +304,9 @@ class AdBlacklistJob(StoredStream):
             if new_edits is not None:
                 self.edits.write(epoch, new_edits)
             self._maybe_fail(epoch, "black_list")
-            self.places.write(epoch, bl.count_by(admitted, bl.PLACE_KEY))
-            self.admitted.write(epoch, admitted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("admitted")))
-            self.log.commit(epoch)
+            self.places.write(epoch, admitted.groupBy(*bl.PLACE_KEY).agg(F.sum("cnt").alias("cnt")))
+            self.admitted.write(epoch, admitted.groupBy("batch_id").agg(F.sum("cnt").alias("admitted")))
+            self.log.commit(epoch, progress)
             self._maybe_fail(epoch, "commit")
         finally:
             for df in cached:

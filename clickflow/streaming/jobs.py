@@ -59,7 +59,8 @@ _AD_RUNS: dict[tuple, AdBlacklistJob] = {}
 
 
 def run_ad_blacklist(
-    spark: SparkSession, base_dir: str, threshold: int = bl.DEFAULT_THRESHOLD, reuse: bool = True
+    spark: SparkSession, base_dir: str, threshold: int = bl.DEFAULT_THRESHOLD, reuse: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> AdBlacklistJob:
     """Run the ad-click stream job over the captured messages.
 
@@ -72,11 +73,12 @@ def run_ad_blacklist(
     key = (spark.sparkContext.applicationId, base_dir, threshold, versions)
     if key not in _AD_RUNS or not reuse:
         run = new_run_dir(spark, "ad-blacklist")
-        job = AdBlacklistJob(spark, f"{run}/state", f"{run}/checkpoint", threshold=threshold)
+        # A stored table's files come in any order, so all wait until the replay has read them.
+        job = AdBlacklistJob(spark, f"{run}/state", f"{run}/checkpoint", threshold=threshold, hold=None)
         job.seed(read_table(spark, base_dir, "counter_snapshot"), read_table(spark, base_dir, "black_list_initial"))
         with stream_state_partitions(spark):
-            run_to_end(job.start(read_table_stream(spark, base_dir, "ad_messages")))
-        _AD_RUNS[key] = job
+            run_to_end(job.start(read_table_stream(spark, base_dir, "ad_messages", max_files_per_trigger)))
+            _AD_RUNS[key] = job.finish()
     return _AD_RUNS[key]
 
 

@@ -21,16 +21,18 @@ class MessageLedger:
 
     Copies of a message share its arrival time, so a micro-batch is compared
     with the ids of its own days only. Nothing is ever too late to count.
+    ``keep`` names further fields to store with the ids.
     """
 
-    def __init__(self, spark: SparkSession, log: CommitLog):
-        self.table = DeltaTable(spark, log, "seen_messages", LEDGER_SCHEMA, partition_by=["arrival_day"])
+    def __init__(self, spark: SparkSession, log: CommitLog, keep: tuple[T.StructField, ...] = ()):
+        schema = T.StructType([*LEDGER_SCHEMA.fields, *keep])
+        self.table = DeltaTable(spark, log, "seen_messages", schema, partition_by=["arrival_day"])
 
     def unseen(self, batch: DataFrame, epoch: int) -> DataFrame:
         """The batch's messages that no earlier micro-batch had, each once."""
         dated = batch.dropDuplicates(MESSAGE_KEY).withColumn("arrival_day", F.date_format("msg_ts", "yyyy-MM-dd"))
         days = [r.arrival_day for r in batch.select(F.date_format("msg_ts", "yyyy-MM-dd").alias("arrival_day")).distinct().collect()]
-        seen = self.table.read(before=epoch, where=F.col("arrival_day").isin(days))
+        seen = self.table.read(before=epoch, where=F.col("arrival_day").isin(days)).select("arrival_day", *MESSAGE_KEY)
         return dated.join(seen, ["arrival_day", *MESSAGE_KEY], "left_anti")
 
     def record(self, epoch: int, messages: DataFrame) -> None:

@@ -88,7 +88,7 @@ class WindowJob(StoredStream):
     def _open_panes(self, progress: dict) -> DataFrame:
         if "state" not in progress:
             return self.spark.createDataFrame([], self.open.schema)
-        return self.open.read_epoch(progress["state"])
+        return self.open.read_epochs(progress["state"])
 
     def _reduced(self, rows: DataFrame, time: str) -> DataFrame:
         return rows.groupBy(time, *self.keys).agg(self.reduce("cnt").cast("long").alias("cnt"))
@@ -112,7 +112,7 @@ class WindowJob(StoredStream):
         that a feed which has ended will ever have.
         """
         epochs = self.log.committed()
-        out = self.emitted.raw(epochs)
+        out = self.emitted.read_epochs(*epochs)
         progress = self.log.info(epochs[-1]) if epochs else {}
         if with_open and "state" in progress:
             panes = self._open_panes(progress).where(F.col("pane").isNotNull())

@@ -55,3 +55,14 @@ def test_changed_input_is_run_again(spark, data_root, tmp_path):
     assert jobs.run_ad_blacklist(spark, str(tmp_path)) is before
     messages.write.mode("append").parquet(f"{tmp_path}/ad_messages.parquet")
     assert jobs.run_ad_blacklist(spark, str(tmp_path)) is not before
+
+
+def test_blacklist_does_not_depend_on_file_order(spark, data_root, late_dir, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("counter_snapshot", "black_list_initial"):
+        read_table(spark, source, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    read_table(spark, late_dir, "ad_messages").write.parquet(f"{tmp_path}/ad_messages.parquet")
+    job = jobs.run_ad_blacklist(spark, str(tmp_path), max_files_per_trigger=1)
+    assert job.counter_table().exceptAll(ads.ad_blacklist_counters(spark, source)).isEmpty()
+    assert ads.ad_blacklist_counters(spark, source).exceptAll(job.counter_table()).isEmpty()
+    assert sorted(job.ban_table().collect(), key=str) == sorted(ads.ad_blacklist_bans(spark, source).collect(), key=str)

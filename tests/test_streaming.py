@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickflow.sources.tables import AD_MESSAGES, TEXT_LINES
-from clickflow.streaming.ad_blacklist import AdBlacklistJob
+from clickflow.streaming.ad_blacklist import STEPS, AdBlacklistJob
 from clickflow.streaming.batch_jobs import CheckpointMismatch
 from clickflow.streaming.batch_jobs import SnapshotJob, run_to_end
 from clickflow.streaming import batch_jobs, jobs, state
@@ -79,7 +79,7 @@ EXPECTED_BANS = {"u4": 0, "u1": 1, "u3": 2}
 
 
 def _job(spark, root, **kw):
-    return AdBlacklistJob(spark, f"{root}/state", f"{root}/checkpoint", **kw)
+    return AdBlacklistJob(spark, f"{root}/state", f"{root}/checkpoint", **({"hold": "0 seconds"} | kw))
 
 
 def _run(spark, root, inputs, seed_counters=None, seed_list=None, **kw):
@@ -89,7 +89,7 @@ def _run(spark, root, inputs, seed_counters=None, seed_list=None, **kw):
     job.seed(seed_counters or empty_counters, seed_list or empty_list)
     stream = spark.readStream.schema(AD_MESSAGES).option("maxFilesPerTrigger", 1).parquet(inputs)
     run_to_end(job.start(stream))
-    return job
+    return job.finish()
 
 
 def _check_golden(job):
@@ -116,11 +116,38 @@ def test_batch_split_across_micro_batches(spark, scratch):
 
 
 @pytest.mark.parametrize("step", ["counters", "black_list", "commit"])
-def test_crash_mid_batch_then_resume(spark, scratch, step):
+@pytest.mark.parametrize("hold", ["0 seconds", "3 seconds"])
+def test_crash_mid_batch_then_resume(spark, scratch, step, hold):
     _write_files(f"{scratch}/in", golden_batches(), MSG_SCHEMA)
-    with pytest.raises(Exception):
-        _run(spark, f"{scratch}/run", f"{scratch}/in", fail_at=(1, step))
-    _check_golden(_run(spark, f"{scratch}/run", f"{scratch}/in"))
+    with pytest.raises(Exception, match="injected"):
+        _run(spark, f"{scratch}/run", f"{scratch}/in", fail_at=(1, step), hold=hold)
+    _check_golden(_run(spark, f"{scratch}/run", f"{scratch}/in", hold=hold))
+
+
+@pytest.mark.parametrize(("hold", "order"), [(None, [4, 1, 3, 0, 2]), (None, [4, 3, 2, 1, 0]), ("6 seconds", [1, 0, 3, 2, 4])])
+def test_files_in_any_order_give_the_same_bans(spark, scratch, hold, order):
+    b = golden_batches()
+    parts = [b[0][:60], b[0][60:], b[1][:3], b[1][3:], b[2]]
+    _write_files(f"{scratch}/in", [parts[i] for i in order], MSG_SCHEMA)
+    # At most one message a step: each hour, here all batches, is one.
+    _check_golden(_run(spark, f"{scratch}/run", f"{scratch}/in", hold=hold, max_messages=1))
+
+
+def test_batches_are_processed_in_bounded_steps(spark, scratch):
+    hours = [[dict(row, msg_ts=row["msg_ts"] + timedelta(hours=i)) for row in b] for i, b in enumerate(golden_batches())]
+    _write_files(f"{scratch}/in", hours[::-1], MSG_SCHEMA)
+    job = _run(spark, f"{scratch}/run", f"{scratch}/in", hold=None, max_messages=1)
+    assert len([step for step in job.log.committed() if step % STEPS]) == 4  # one a clock hour, and the seed
+    assert {(r.dt, r.userid, r.adid): r.cnt for r in job.counter_table().collect()} == EXPECTED_COUNTERS
+
+
+def test_messages_after_their_batch_still_count(spark, scratch):
+    b = golden_batches()
+    _write_files(f"{scratch}/in", [b[0], b[2], b[1]], MSG_SCHEMA)
+    job = _run(spark, f"{scratch}/run", f"{scratch}/in")
+    assert job.seen.table.read().count() == sum(map(len, b)) - 2  # one copy, one of another topic
+    assert job.counter_table().where("userid = 'u4'").agg({"cnt": "sum"}).first()[0] == 35
+    assert {r.userid for r in job.ban_table().collect()} == set(EXPECTED_BANS)
 
 
 def test_retried_batch_changes_nothing(spark, scratch):
@@ -245,12 +272,12 @@ def test_outside_list_edits_take_effect_from_the_next_batch(spark, scratch):
     assert per_batch == [(0, 133), (1, 9), (2, 1)]
 
 
-def test_compaction_keeps_results(spark, scratch):
+def test_summed_up_counters_stay_the_same(spark, scratch):
     b = golden_batches()
     parts = [b[0][:60], b[0][60:], b[1][:3], b[1][3:], b[2]]
     _write_files(f"{scratch}/in", parts, MSG_SCHEMA)
-    job = _run(spark, f"{scratch}/run", f"{scratch}/in", compact_every=1)
-    assert job.counters._base()[1] is not None
+    job = _run(spark, f"{scratch}/run", f"{scratch}/in", sum_up_every=1)
+    assert job.log.info(job.log.committed()[-1])["whole"] > 0
     _check_golden(job)
 
 

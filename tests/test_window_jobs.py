@@ -71,7 +71,7 @@ def test_windows_are_emitted_once_complete(spark, scratch, kind):
     last = max(micros(r["arrival_ts"]) for r in rows)
     bound = last - (last - TEXT_ORIGIN_US) % 6_000_000 - 12_000_000
     assert complete == {k: v for k, v in whole.items() if k[0] <= bound}
-    assert job.open.read_epoch(5).agg(F.min("pane")).first()[0] >= (bound - TEXT_ORIGIN_US) // 6_000_000 - 2
+    assert job.open.read_epochs(5).agg(F.min("pane")).first()[0] >= (bound - TEXT_ORIGIN_US) // 6_000_000 - 2
 
 
 def test_a_failed_micro_batch_is_redone(spark, scratch, monkeypatch):
