@@ -164,3 +164,18 @@ def batch_preview(clicks_with_batch: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(
         "batch_id", F.col("pos").cast("int"), "kafka_partition", "msg_offset", "ts_ms", "userid", "adid"
     )
+
+
+def reach_growth(admitted: DataFrame) -> DataFrame:
+    """Per ad and day: users reached, those reached for the first time, and all reached so far.
+
+    Users count once a day. Each is new on the first day, so the reach is a running
+    sum of new users over an ad's days, and no set of users is ever built.
+    """
+    days = admitted.select("adid", "userid", "dt").distinct()
+    first = F.min("dt").over(Window.partitionBy("adid", "userid"))
+    daily = days.withColumn("new", (F.col("dt") == first).cast("long")).groupBy("dt", "adid").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("new").alias("new_users")
+    )
+    so_far = Window.partitionBy("adid").orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("reach", F.sum("new_users").over(so_far))

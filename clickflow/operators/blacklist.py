@@ -212,3 +212,31 @@ def ban_table(bans: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The final list: seeded users with a null ban_batch, then the stream's bans."""
     seeded = listed_users(blacklist).withColumn("ban_batch", F.lit(None).cast("long"))
     return seeded.unionByName(bans.select("userid", F.col("ban_batch").cast("long")))
+
+
+def compare_thresholds(clicks: DataFrame, counters: DataFrame, blacklist: DataFrame, thresholds: list[int]) -> DataFrame:
+    """What the blacklist would have done at each threshold: users banned, clicks admitted and dropped.
+
+    A user's running totals do not depend on the threshold, as clicks count until
+    the ban. So one pass finds each user's ban batch at every threshold.
+    """
+    thresholds = sorted(set(thresholds))
+    res = evaluate_blacklist(clicks, counters, blacklist, thresholds[0])
+    crossed = [F.min(F.when(F.col("running") >= t, F.col("batch_id"))) for t in thresholds]
+    bans = res.running.groupBy("userid").agg(F.array(*crossed).alias("bans"))
+    sizes = res.running.groupBy("userid", "batch_id").agg(F.sum("n").alias("n"))
+    before = [F.coalesce(F.col("batch_id") <= F.col("bans")[i], F.lit(True)) for i in range(len(thresholds))]
+    sums = {
+        "admitted": sizes.join(bans, "userid").agg(F.array(*(F.sum(F.when(b, F.col("n"))) for b in before)).alias("admitted")),
+        "banned": bans.agg(F.array(*(F.count(F.col("bans")[i]) for i in range(len(thresholds)))).alias("banned")),
+        "clicks": clicks.agg(F.array(*[F.count(F.lit(1))] * len(thresholds)).alias("clicks")),
+    }
+    rows = [
+        df.select(F.posexplode(name).alias("i", "n")).select("i", F.lit(name).alias("measure"), F.coalesce("n", F.lit(0)).alias("n"))
+        for name, df in sums.items()
+    ]
+    n = {name: F.sum(F.when(F.col("measure") == name, F.col("n")).otherwise(0)).cast("long") for name in sums}
+    threshold = F.element_at(F.array(*(F.lit(t).cast("long") for t in thresholds)), F.col("i") + 1)
+    return rows[0].union(rows[1]).union(rows[2]).groupBy(threshold.alias("threshold")).agg(
+        n["banned"].alias("banned"), n["admitted"].alias("admitted"), (n["clicks"] - n["admitted"]).alias("dropped")
+    )

@@ -127,21 +127,19 @@ def top_words_per_window(window_counts: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("window_end", F.col("rank").cast("int"), "word", "cnt")
 
 
-def frequent_words(lines: DataFrame, support: float = 0.001, delimiter: str = " ") -> DataFrame:
-    """Words making up at least ``support`` of all tokens, with their counts.
+def frequent_words(lines: DataFrame, support: float = 0.001, delimiter: str = " ", tracked: int = 100_000) -> DataFrame:
+    """Words making up about ``support`` of all tokens or more, with estimated counts.
 
-    Counting is a distributed hash aggregate with map-side combining (the hot
-    word collapses to one partial row per task); the total is a one-row
-    aggregate joined back on a constant key, so nothing goes through the driver.
+    One pass fills a frequent-items sketch of at most ``tracked`` words for each task
+    and merges them; the vocabulary is never shuffled. Counts are off by at most
+    about 3.5 / ``tracked`` of all tokens. Words with less than half the support never appear,
+    and those with all of it always do.
     """
-    counts = words(lines, delimiter, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("cnt_est"))
-    total = counts.agg(F.sum("cnt_est").alias("_n")).withColumn("_k", F.lit(1))
-    return (
-        counts.withColumn("_k", F.lit(1))
-        .join(total, "_k")
-        .where(F.col("cnt_est") >= F.lit(support) * F.col("_n"))
-        .select("word", F.col("cnt_est").cast("long"))
-    )
+    least = 0.75 * support
+    most = int(1 / least) + 2
+    top = F.expr(f"approx_top_k(word, {most}, {tracked})")
+    summary = words(lines, delimiter, keep=()).agg(F.count(F.lit(1)).alias("n"), top.alias("top"))
+    return summary.select("n", F.inline("top")).where(F.col("count") >= least * F.col("n")).select(F.col("item").alias("word"), F.col("count").alias("cnt_est"))
 
 
 def distinct_words_per_window(

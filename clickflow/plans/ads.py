@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.clicks import format_click_line
-from clickflow.operators import ad_reports, risk
+from clickflow.operators import ad_reports, offsets, risk, sessions
 from clickflow.operators import blacklist as bl
 from clickflow.operators.clicks import format_lines, parse_clicks, quarantine, with_batch_id, with_click_day
 from clickflow.operators.generate import generate_clicks
@@ -133,6 +133,28 @@ def batch_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     return ad_reports.batch_preview(with_batch_id(ad_log_parse(spark, base_dir)))
 
 
+def missing_offsets(spark: SparkSession, base_dir: str, topic: str = "ad_log") -> DataFrame:
+    """Offset ranges missing from the captured click topic, to fetch them again."""
+    return offsets.missing_offsets(messages(spark, base_dir), topic)
+
+
+def click_bursts(spark: SparkSession, base_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Users who click one ad 30 times or more within an hour, also across midnight."""
+    return sessions.click_bursts(clicks(spark, base_dir), threshold)
+
+
+def ad_reach_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users that each ad reached each day with admitted clicks, the new ones among them, and its reach so far."""
+    return ad_reports.reach_growth(admitted_clicks(spark, base_dir))
+
+
+def ban_threshold_comparison(
+    spark: SparkSession, base_dir: str, thresholds: tuple[int, ...] = (10, 20, 30, 40, 50, 100)
+) -> DataFrame:
+    """Users banned, clicks admitted and clicks dropped at other ban thresholds, to choose one."""
+    return bl.compare_thresholds(*_blacklist_inputs(spark, base_dir), list(thresholds))
+
+
 # --- stored counters and list -----------------------------------------------
 
 def threshold_offenders(spark: SparkSession, base_dir: str, threshold: int = THRESHOLD) -> DataFrame:

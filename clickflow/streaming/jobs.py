@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.operators import blacklist as bl
+from clickflow.operators import sessions
 from clickflow.operators import words as wd
 from clickflow.operators.clicks import AD_BATCH_ORIGIN, with_parse
+from clickflow.operators.messages import CLICK_TOPIC, as_source_records
 from clickflow.functions.time import interval_index
 from clickflow.plans import ads
 from clickflow.session import stream_state_partitions, work_root
@@ -27,7 +29,6 @@ from clickflow.sources.tables import read_table, read_table_stream, table_path
 from clickflow.streaming.ad_blacklist import COUNTER_SCHEMA, AdBlacklistJob
 from clickflow.streaming.batch_jobs import SnapshotJob, TransformJob, run_to_end
 from clickflow.streaming import state
-from clickflow.streaming.partition_writer import write_partitions
 from clickflow.streaming.windows import IncrementalWindowJob, WindowJob
 
 WORD_BATCH_SCHEMA = T.StructType([
@@ -35,6 +36,7 @@ WORD_BATCH_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()),
     T.StructField("cnt", T.LongType()),
 ])
+PAIR_SCHEMA = T.StructType([*WORD_BATCH_SCHEMA.fields[:2], T.StructField("one", T.IntegerType())])
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -127,13 +129,67 @@ def windowed_ad_clicks(
 ) -> DataFrame:
     """Clicks per ad over 12-second windows every 6 seconds, as a stream that emits each window once complete."""
     job = ad_window_job(spark, new_run_dir(spark, "ad-windows"))
-    messages = (
-        read_table_stream(spark, base_dir, "ad_messages", max_files_per_trigger)
-        .where(F.col("topic") == F.lit("ad_log"))
-        .select("kafka_partition", "msg_offset", "msg_ts", "value")
+    with stream_state_partitions(spark):
+        run_to_end(job.start(_click_stream(spark, base_dir, max_files_per_trigger)))
+    return job.result()
+
+
+SESSION_SCHEMA = T.StructType([
+    T.StructField("userid", T.StringType()),
+    T.StructField("start_ms", T.LongType()),
+    T.StructField("end_ms", T.LongType()),
+    T.StructField("clicks", T.LongType()),
+    T.StructField("ad_ids", T.ArrayType(T.StringType())),
+])
+
+
+def click_session_job(spark: SparkSession, run: str, gap_ms: int = sessions.SESSION_GAP_MS) -> TransformJob:
+    """Visits of each user, stored per micro-batch and joined when read; late clicks correct earlier visits."""
+
+    def visits(messages: DataFrame) -> DataFrame:
+        fields = {"userid": 3, "adid": 4}
+        clicks = with_parse(messages).where(F.col("reason").isNull())
+        return sessions.click_sessions(clicks.select("ts_ms", *(F.get("_fields", i).alias(n) for n, i in fields.items())), gap_ms)
+
+    return TransformJob(
+        spark, f"{run}/state", f"{run}/checkpoint", visits, SESSION_SCHEMA, lambda df: sessions.joined_sessions(df, gap_ms), messages_once=True
     )
+
+
+def _click_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None, topic: str = CLICK_TOPIC) -> DataFrame:
+    return read_table_stream(spark, base_dir, "ad_messages", max_files_per_trigger).where(F.col("topic") == topic)
+
+
+def click_sessions(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each user's visits, 30 minutes without a click apart, from a stream that may deliver clicks in any order."""
+    job = click_session_job(spark, new_run_dir(spark, "click-sessions"))
     with stream_state_partitions(spark):
-        run_to_end(job.start(messages))
+        run_to_end(job.start(_click_stream(spark, base_dir, max_files_per_trigger)))
+    return job.result().select("userid", "start_ms", "end_ms", "clicks", F.size("ad_ids").cast("long").alias("ads"))
+
+
+RECORD_SCHEMA = T.StructType([
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+])
+
+
+def source_kafka_read(
+    spark: SparkSession, base_dir: str, topic: str = CLICK_TOPIC, run: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A topic's records in the message source's fixed schema, each offset once.
+
+    The captured table stands for the broker. Consumed offsets are stored beside
+    the stream's checkpoint; ``run`` names the folder of an earlier read, which then goes on from there.
+    """
+    run = run or new_run_dir(spark, "topic-read")
+    job = TransformJob(spark, f"{run}/state", f"{run}/checkpoint", lambda df: as_source_records(df, topic), RECORD_SCHEMA, messages_once=True)
+    with stream_state_partitions(spark):
+        run_to_end(job.start(_click_stream(spark, base_dir, max_files_per_trigger, topic)))
     return job.result()
 
 
@@ -300,18 +356,12 @@ def running_word_count(spark: SparkSession, base_dir: str, run: str | None = Non
 
 
 def word_pairs_output(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(batch_id, word, 1) for every socket token, each batch partition written by one writer call."""
+    """(batch_id, word, 1) for every socket token; Spark's writer takes each partition of each micro-batch."""
     run = new_run_dir(spark, "word-pairs")
-    out = f"{run}/pairs"
-    stream = _line_stream(spark, base_dir, "socket")
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        write_partitions(wd.word_pairs(batch), out, epoch)
-
-    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{run}/checkpoint").trigger(
-        availableNow=True).start()
-    run_to_end(query)
-    return spark.read.parquet(out).select("batch_id", "word", F.col("one").cast("int"))
+    job = TransformJob(spark, f"{run}/state", f"{run}/checkpoint", wd.word_pairs, PAIR_SCHEMA)
+    with stream_state_partitions(spark):
+        run_to_end(job.start(_line_stream(spark, base_dir, "socket")))
+    return job.result()
 
 
 def update_state_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
