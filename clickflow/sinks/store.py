@@ -166,10 +166,13 @@ class DeltaTable:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.delta_path(epoch))
 
+    def written(self) -> list[int]:
+        """The epochs with a folder, recorded or not, in order."""
+        return sorted(int(name.removeprefix("epoch=")) - 1 for name in self.log.fs.list_names(self.root) if name.startswith("epoch="))
+
     def read_epochs(self, *epochs: int) -> DataFrame:
         """The rows that some epochs wrote; an epoch without any contributes nothing."""
-        written = set(self.log.fs.list_names(self.root))
-        paths = [path for path in map(self.delta_path, epochs) if path.rsplit("/", 1)[1] in written]
+        paths = [self.delta_path(epoch) for epoch in sorted(set(epochs).intersection(self.written()))]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths).select(*self.schema.names)

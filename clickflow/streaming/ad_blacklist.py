@@ -3,8 +3,8 @@
 Structure
 ---------
 ``readStream`` of click-topic messages -> ``foreachBatch`` handler. Messages that
-no earlier micro-batch had are stored first, by day of arrival; the stored ones
-tell copies apart and wait there until their 3-second arrival batch is complete.
+no earlier micro-batch had, by the offsets consumed so far, are stored first, by
+day of arrival, and wait there until their 3-second arrival batch is complete.
 A ban depends on the batches before it, so batches are then taken in order of
 arrival, whatever the order of the files or topic partitions they came from, and
 no more messages at once than ``max_messages``. Each such step
@@ -82,7 +82,13 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-MESSAGE_FIELDS = (T.StructField("msg_ts", T.TimestampType()), T.StructField("value", T.BinaryType()))
+INBOX_SCHEMA = T.StructType([
+    T.StructField("arrival_day", T.StringType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("msg_offset", T.LongType()),
+    T.StructField("msg_ts", T.TimestampType()),
+    T.StructField("value", T.BinaryType()),
+])
 
 SEED_EPOCH = -1
 # Steps are numbered from here on for each micro-batch of the stream.
@@ -146,7 +152,8 @@ class AdBlacklistJob(StoredStream):
         # without it, batches wait for ``finish``, as a replay of files in any order needs.
         self.hold = None if hold is None else -(-parse_duration_micros(hold) // parse_duration_micros(interval))
         self.max_messages = max_messages
-        self.seen = MessageLedger(spark, self.log, keep=MESSAGE_FIELDS)
+        self.seen = MessageLedger(spark, self.log)
+        self.inbox = DeltaTable(spark, self.log, "inbox", INBOX_SCHEMA, partition_by=["arrival_day"])
 
     # --- lifecycle -------------------------------------------------------------
 
@@ -188,6 +195,7 @@ class AdBlacklistJob(StoredStream):
             new = self.seen.unseen(batch, first).persist()
             try:
                 self.seen.record(first, new)
+                self.inbox.write(first, new.withColumn("arrival_day", F.date_format("msg_ts", "yyyy-MM-dd")))
                 latest = new.agg(F.max(self._batch_id())).first()[0]
             finally:
                 new.unpersist()
@@ -231,12 +239,12 @@ class AdBlacklistJob(StoredStream):
         """
         batch, closed = F.col("batch_id"), progress.get("closed")
         if closed is None:
-            return self.seen.table.read().withColumn("batch_id", self._batch_id()).where(batch <= until)
+            return self.inbox.read().withColumn("batch_id", self._batch_id()).where(batch <= until)
         ended = to_micros(self.origin) + (closed + 1) * parse_duration_micros(self.interval)
         day = datetime.fromtimestamp(ended // 1_000_000, UTC).strftime("%Y-%m-%d")
-        later = self.seen.table.read(where=F.col("arrival_day") >= day).withColumn("batch_id", self._batch_id())
+        later = self.inbox.read(where=F.col("arrival_day") >= day).withColumn("batch_id", self._batch_id())
         unread = [step for step in self.log.committed() if step >= progress.get("unread", step + 1)]
-        late = self.seen.table.read_epochs(*unread).withColumn("batch_id", self._batch_id())
+        late = self.inbox.read_epochs(*unread).withColumn("batch_id", self._batch_id())
         return later.where((batch > closed) & (batch <= until)).unionByName(late.where(batch <= closed))
 
     def _catch_up(self, hold: int) -> None:

@@ -11,8 +11,10 @@ import pytest
 from clickflow.operators.offsets import missing_offsets
 from clickflow.operators.sessions import click_bursts, click_sessions, joined_sessions
 from clickflow.plans import ads
+from clickflow.sinks.store import CommitLog
 from clickflow.sources.tables import read_table
 from clickflow.streaming import jobs
+from clickflow.streaming.ledger import MessageLedger
 from tests import model
 from tests.conftest import load_rows
 from tests.test_streaming import ORIGIN
@@ -99,6 +101,23 @@ def test_missing_offsets(spark, table_dir):
         assert sorted(map(tuple, missing_offsets(df, topic, block).collect())) == sorted(expected)
 
 
+def test_consumed_offsets_are_ranges(spark, tmp_path):
+    draw = random.Random(6)
+    ledger = MessageLedger(spark, CommitLog(spark, f"{tmp_path}/state"))
+    seen = set()
+    for epoch in range(4):
+        batch = [(draw.randrange(2), draw.randrange(60) + draw.choice([0, 0, 1 << 21])) for _ in range(40)]
+        new = ledger.unseen(spark.createDataFrame(batch, "kafka_partition int, msg_offset long"), epoch)
+        assert sorted(map(tuple, new.collect())) == sorted(set(batch) - seen)
+        ledger.record(epoch, new)
+        if epoch != 2:  # an epoch that fails before it is recorded counts for nothing
+            ledger.log.commit(epoch)
+            seen |= set(batch)
+    ranges = ledger.consumed().collect()
+    assert sorted((r.kafka_partition, o) for r in ranges for o in range(r["first"], r["last"] + 1)) == sorted(seen)
+    assert len(ranges) == sum((p, o - 1) not in seen for p, o in seen)
+
+
 def test_thresholds_are_compared_from_one_running_total(spark, table_dir, clicks):
     snapshot = load_rows(table_dir, "counter_snapshot")
     seed = [r["userid"] for r in load_rows(table_dir, "black_list_initial")]

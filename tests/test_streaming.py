@@ -145,7 +145,7 @@ def test_messages_after_their_batch_still_count(spark, scratch):
     b = golden_batches()
     _write_files(f"{scratch}/in", [b[0], b[2], b[1]], MSG_SCHEMA)
     job = _run(spark, f"{scratch}/run", f"{scratch}/in")
-    assert job.seen.table.read().count() == sum(map(len, b)) - 2  # one copy, one of another topic
+    assert job.inbox.read().count() == sum(map(len, b)) - 2  # one copy, one of another topic
     assert job.counter_table().where("userid = 'u4'").agg({"cnt": "sum"}).first()[0] == 35
     assert {r.userid for r in job.ban_table().collect()} == set(EXPECTED_BANS)
 
