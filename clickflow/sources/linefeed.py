@@ -2,8 +2,8 @@
 
 The feed is a Parquet log of lines with increasing ``line_id`` (the stand-in for
 an external line server). The stream's offset is the last line id handed out;
-each micro-batch splits the id range (start, end] into ranges read in parallel
-by executor tasks, each task reading only its slice of the log with a filter.
+each micro-batch splits the id range (start, end] into ranges of a fixed size,
+read in parallel by executor tasks, so more lines make more tasks, not larger ones.
 Because offsets are ids, a restart resumes exactly after the last committed
 batch, and a replayed batch reads exactly the same lines.
 
@@ -15,10 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
+LINES_PER_TASK = 100_000
 SCHEMA = "line_id bigint, arrival_ts timestamp, value string"
 
 
@@ -29,10 +31,10 @@ class IdRange(InputPartition):
 
 
 class LineFeedStreamReader(DataSourceStreamReader):
-    def __init__(self, path: str, channel: str | None, partitions: int):
+    def __init__(self, path: str, channel: str | None, lines: int):
         self.path = path
         self.channel = channel
-        self.n_partitions = max(1, partitions)
+        self.lines = max(1, lines)  # ids that one task reads
 
     def _max_id(self) -> int:
         # Row-group statistics give the largest id without scanning the data.
@@ -58,23 +60,18 @@ class LineFeedStreamReader(DataSourceStreamReader):
         lo, hi = int(start["line_id"]), int(end["line_id"])
         if hi <= lo:
             return []
-        step = -(-(hi - lo) // self.n_partitions)
-        return [IdRange(a, min(a + step, hi)) for a in range(lo, hi, step)]
+        return [IdRange(a, min(a + self.lines, hi)) for a in range(lo, hi, self.lines)]
 
-    def read(self, partition: IdRange) -> Iterator[tuple]:
+    def read(self, partition: IdRange) -> Iterator[pa.RecordBatch]:
         import pyarrow.dataset as ds
 
         flt = (ds.field("line_id") > partition.lo) & (ds.field("line_id") <= partition.hi)
         if self.channel is not None:
             flt = flt & (ds.field("channel") == self.channel)
-        table = ds.dataset(self.path, format="parquet").to_table(
-            columns=["line_id", "arrival_ts", "value"], filter=flt
+        # One batch after the other, so a task holds little of its range at once.
+        yield from ds.dataset(self.path, format="parquet").to_batches(
+            columns=["line_id", "arrival_ts", "value"], filter=flt, batch_size=10_000
         )
-        for batch in table.to_batches():
-            ids = batch.column(0).to_pylist()
-            ts = batch.column(1).to_pylist()
-            vals = batch.column(2).to_pylist()
-            yield from zip(ids, ts, vals)
 
     def commit(self, end: dict) -> None:
         # Offsets are ids in an immutable log; nothing to release.
@@ -95,11 +92,11 @@ class LineFeedDataSource(DataSource):
         return LineFeedStreamReader(
             self.options["path"],
             self.options.get("channel"),
-            int(self.options.get("partitions", "4")),
+            int(self.options.get("lines", LINES_PER_TASK)),
         )
 
 
-def linefeed_stream(spark: SparkSession, path: str, channel: str | None = None, partitions: int = 4) -> DataFrame:
+def linefeed_stream(spark: SparkSession, path: str, channel: str | None = None, lines: int = LINES_PER_TASK) -> DataFrame:
     """A streaming DataFrame of (line_id, arrival_ts, value) from the line log at ``path``.
 
     This module is shipped to executors by value, so workers need no installed
@@ -111,7 +108,7 @@ def linefeed_stream(spark: SparkSession, path: str, channel: str | None = None,
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(LineFeedDataSource)
-    reader = spark.readStream.format("linefeed").option("path", path).option("partitions", str(partitions))
+    reader = spark.readStream.format("linefeed").option("path", path).option("lines", str(lines))
     if channel is not None:
         reader = reader.option("channel", channel)
     return reader.load()

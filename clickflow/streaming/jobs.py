@@ -274,9 +274,9 @@ def transform_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
                                        "transform-words").result()
 
 
-def receiver_stream(spark: SparkSession, base_dir: str, channel: str = "receiver", partitions: int = 4) -> DataFrame:
+def receiver_stream(spark: SparkSession, base_dir: str, channel: str = "receiver") -> DataFrame:
     """The receiver feed through the partitioned, replayable ``linefeed`` source."""
-    return linefeed_stream(spark, table_path(base_dir, "text_lines"), channel, partitions)
+    return linefeed_stream(spark, table_path(base_dir, "text_lines"), channel)
 
 
 def drain(job: TransformJob, stream: DataFrame) -> DataFrame:
@@ -368,7 +368,7 @@ def update_state_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-time word counts of the socket feed, folded per word by a user update function in keyed state."""
     run = new_run_dir(spark, "state-by-key")
     tokens = wd.words(_line_stream(spark, base_dir, "socket"), " ", keep=()).withColumn("one", F.lit(1))
-    counts = state.update_state_by_key(tokens, ["word"], "one", state.count_update, T.LongType(), "cnt")
+    counts = state.update_state_by_key(tokens, ["word"], "one", state.sum_update, T.LongType(), "cnt", combine="sum")
     job = state.LatestPerKeyJob(spark, f"{run}/state", f"{run}/checkpoint", WORD_COUNT_SCHEMA, ["word"])
     with stream_state_partitions(spark):
         run_to_end(job.start(counts))

@@ -32,18 +32,35 @@ def update_state_by_key(
     update: Callable,
     state_type: T.DataType = T.LongType(),
     output_col: str = "state",
+    combine: str | None = None,
 ) -> DataFrame:
-    """A stream of (keys..., output_col): each key's state after every batch that touched it."""
+    """A stream of (keys..., output_col): each key's state after every batch that touched it.
+
+    ``combine`` names a pandas aggregate, such as ``sum``, that may stand for several
+    values. Tasks then combine a key's values before the exchange, so one that is in a
+    large share of the rows does not send them all to one task.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     key_fields = [f for f in stream.schema.fields if f.name in keys]
     out_schema = T.StructType(key_fields + [T.StructField(output_col, state_type)])
     state_schema = T.StructType([T.StructField("s", state_type)])
     fold = _folder(list(keys), value_col, update, output_col)
-    return stream.select(*keys, value_col).groupBy(*keys).applyInPandasWithState(
+    rows = stream.select(*keys, value_col)
+    if combine:
+        rows = rows.mapInPandas(_combiner(list(keys), value_col, combine), rows.schema)
+    return rows.groupBy(*keys).applyInPandasWithState(
         fold, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout
     )
 
 
+def _combiner(keys: list[str], value_col: str, combine: str):
+    def combined(batches):
+        for pdf in batches:
+            yield pdf.groupby(keys, dropna=False, sort=False, as_index=False)[value_col].agg(combine)
+
+    return combined
+
+
 def _folder(keys: list[str], value_col: str, update: Callable, output_col: str):
     def fold(key, batches, state):
         import pandas as pd
@@ -68,6 +85,11 @@ def count_update(values, state):
     return (state or 0) + len(values)
 
 
+def sum_update(values, state):
+    """Running sum of the values."""
+    return (state or 0) + int(values.sum())
+
+
 class LatestPerKeyJob(TransformJob):
     """Store every micro-batch's emitted rows; serve each key's row from the latest batch."""
 

@@ -225,7 +225,7 @@ def test_linefeed_source_reads_each_line_once_across_restart(spark, scratch):
     _write_files(f"{scratch}/log", [rows[:20]], LINE_SCHEMA)
     def drain():
         job = TransformJob(spark, f"{scratch}/state", f"{scratch}/ck", lambda df: df, jobs.LINE_SCHEMA)
-        return jobs.drain(job, linefeed_stream(spark, f"{scratch}/log", "receiver", partitions=3))
+        return jobs.drain(job, linefeed_stream(spark, f"{scratch}/log", "receiver", lines=7))
 
     first = drain()
     assert sorted(r.line_id for r in first.collect()) == [r["line_id"] for r in rows[:20] if r["channel"] == "receiver"]
