@@ -1,73 +1,159 @@
 """Remove passages that an earlier document has, found through fixed blocks.
 
-Every text is laid out in blocks of 25 words that do not overlap, and the
-blocks are indexed in a bit array of fixed size. Every window of 25 words,
-wherever it starts, is probed. 50 words in a row hold at least one whole block,
-so what two documents share always has a hit. From the hits, repeats are
-extended as far as both texts agree. A full index only lets more windows pass;
-what is removed is decided by the words themselves.
+Every text is laid out in reference blocks of 25 words that do not overlap. 50
+words in a row hold at least one whole block, so whatever two texts share can be
+found from there. Every window of 25 words, wherever it starts, is looked up
+among the blocks. Hits are extended to both sides as far as the texts agree:
+first by all that surrounds them at once, which settles copies, then by each
+passage of 50 words around the rest.
+
+Texts are never compared in pairs. What surrounds a block stands as a digest
+beside the smallest id that has it, so a passage in very many texts is one row to
+look up, and its hits can be spread over any number of tasks.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.repeats import Units, gathered, gram_hashes, merged, numbered, outside, repeated_spans, text_runs
-from clickflow.llm.storage import shared_folder, write_bytes
+from clickflow.llm.repeats import gathered, gram_hashes, merged, outside
+from clickflow.llm.storage import shared_folder, stored, write_bytes
 
-INDEX_BITS = 26  # the index has 2^26 bits, 8 MB, however many blocks there are
+# The filter before the look-up has 16 to 32 bits for each block, up to 2^31 in all. Beyond some
+# 100 million blocks it lets more windows pass, which only costs time.
+FILTER_BITS = (20, 31)
+HIT = "key long, around long, id long, row long, place long, n long"
 
 
-def word_units(text: str) -> Units:
-    """The words of a text, which ASCII white space separates; several are cut out joined by single spaces."""
-    words = text.encode().split()
-    joined = b" ".join(words)
-    digest = xxhash.xxh64_intdigest
-    starts = np.cumsum([0, *(len(w) + 1 for w in words)]).tolist()
-    return Units(np.fromiter(map(digest, words), "u8", len(words)), lambda a, b: joined[starts[a] : max(starts[b] - 1, 0)])
+class _Words:
+    """A text's words as numbers, and digests of several of them in a row."""
 
+    def __init__(self, text: str):
+        words = text.encode().split()  # at ASCII white space only
+        self.joined = b" ".join(words)
+        self.starts = np.cumsum([0, *(len(w) + 1 for w in words)]).tolist()
+        self.values = np.fromiter(map(xxhash.xxh64_intdigest, words), "u8", len(words))
 
-def index_blocks(texts: DataFrame, block: int) -> str:
-    """Set a bit for each block of each text, and hand the bits to the executors as a file of this name."""
+    def digest(self, start: int, end: int) -> int:
+        return xxhash.xxh64_intdigest(self.joined[self.starts[start] : self.starts[end] - 1])
 
-    def cells(batches: Iterator) -> Iterator[tuple]:
+
+def _rows_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``name, id, row, text``: the id as given, its place in the order, and a key of the row's own.
+
+    Equal rows share a key. A null id comes after all others.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    order = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
+    return documents.select(F.col(id_col).alias("name"), order.alias("id"), F.xxhash64(id_col, text).alias("row"), text.alias("text"))
+
+
+def _block_filter(texts: DataFrame, block: int) -> tuple[str, int]:
+    """A bit for each block's hash, handed to the executors as a file: its name and the number of hash bits it goes by."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for text in batch.column("text"):
-                values = word_units(text.as_py()).values
-                if len(values) >= block:
-                    yield (gram_hashes(values, block)[::block] >> np.uint64(64 - INDEX_BITS),)
+                values = _Words(text.as_py()).values
+                if len(values) >= 2 * block:
+                    yield (gram_hashes(values, block)[::block] >> np.uint64(64 - FILTER_BITS[1]),)
 
     spark = texts.sparkSession
-    found = texts.select("text").mapInArrow(lambda batches: gathered(cells(batches), ["cell"]), "cell long")
-    word = F.shiftright("cell", 6).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("cell").bitwiseAND(63).cast("int"))
-    bits = found.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
-    index = np.zeros(1 << (INDEX_BITS - 6), "i8")
-    index[bits.column("word").to_numpy()] = bits.column("bits").to_numpy()
+    cells = stored(texts.select("text").mapInArrow(lambda batches: gathered(hashes(batches), ["cell"]), "cell long"), "blocks")
+    bits = min(max((16 * cells.count()).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
+    cell = F.shiftright("cell", FILTER_BITS[1] - bits)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), cell.bitwiseAND(63).cast("int"))
+    set_bits = cells.groupBy(F.shiftright(cell, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    index = np.zeros(1 << (bits - 6), "i8")
+    index[set_bits.column("word").to_numpy()] = set_bits.column("bits").to_numpy()
     name = f"{uuid.uuid4().hex}.blocks"
     path = f"{shared_folder(spark, 'blocks')}/{name}"
     write_bytes(spark, path, index.astype("<i8").tobytes())
     spark.sparkContext.addFile(path)
-    return name
+    return name, bits
 
 
-def _probe(name: str) -> Callable[[np.ndarray], np.ndarray]:
-    """A test whether the index has windows of these hashes."""
-    index = np.memmap(SparkFiles.get(name), dtype="<u8", mode="r")
+def _hits(texts: DataFrame, length: int, block: int) -> DataFrame:
+    """Windows of ``block`` words that may be somebody's reference block (``HIT``), all reference blocks among them.
 
-    def hit(hashes: np.ndarray) -> np.ndarray:
-        cells = hashes >> np.uint64(64 - INDEX_BITS)
-        return (index[cells >> np.uint64(6)] >> (cells & np.uint64(63))) & np.uint64(1) > 0
+    ``around`` is a digest of all passages of ``length`` words in which this window is
+    among the first ``block`` places, ``n`` the number of words of the text. Windows in no such passage are left out.
+    """
+    name, bits = _block_filter(texts, block)
 
-    return hit
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        index, shift = np.memmap(SparkFiles.get(name), dtype="<u8", mode="r"), np.uint64(64 - bits)
+        for batch in batches:
+            for number, row, text in zip(*(batch.column(c) for c in ("id", "row", "text")), strict=True):
+                words = _Words(text.as_py())
+                n = len(words.values)
+                if n < length:
+                    continue
+                keys = gram_hashes(words.values, block)
+                cells = keys >> shift
+                places = np.flatnonzero((index[cells >> np.uint64(6)] >> (cells & np.uint64(63))) & np.uint64(1))
+                starts, ends = np.maximum(places - block + 1, 0), np.minimum(places + length, n)
+                whole = ends - starts >= length
+                places, starts, ends = places[whole], starts[whole], ends[whole]
+                around = [words.digest(a, b) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+                same = np.ones(len(places), "i8")
+                yield keys[places], np.array(around, "u8"), same * number.as_py(), same * row.as_py(), places, same * n
+
+    names = [field.split()[0] for field in HIT.split(", ")]
+    return stored(texts.mapInArrow(lambda batches: gathered(find(batches), names), HIT), "hits")
+
+
+def _passages(texts: DataFrame, places: DataFrame, length: int, block: int) -> DataFrame:
+    """``passage, id, row, start``: a digest of each ``length`` words around windows at ``places`` (``row, place``)."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for number, row, text, at in zip(*(batch.column(c) for c in ("id", "row", "text", "places")), strict=True):
+                words = _Words(text.as_py())
+                starts = np.unique(np.array(at.as_py())[:, None] - np.arange(block))
+                starts = starts[(starts >= 0) & (starts <= len(words.values) - length)]
+                found = np.array([words.digest(s, s + length) for s in starts.tolist()], "u8")
+                same = np.ones(len(starts), "i8")
+                yield found, same * number.as_py(), same * row.as_py(), starts
+
+    listed = places.groupBy("row").agg(F.collect_set("place").alias("places"))
+    wanted = texts.dropDuplicates(["row"]).join(listed, "row").select("id", "row", "text", "places")
+    names = ["passage", "id", "row", "start"]
+    return stored(wanted.mapInArrow(lambda batches: gathered(find(batches), names), ", ".join(f"{c} long" for c in names)), "passages")
+
+
+def earlier_spans(texts: DataFrame, length: int) -> DataFrame:
+    """``row, start, end`` of spans that cover all passages of ``length`` words that a smaller id also has."""
+    block = length // 2
+    hits = _hits(texts, length, block)
+    references = hits.where(F.col("place") % block == 0)
+    # Whoever has a block first, and whoever has it first with the same words around it.
+    known = references.groupBy("key", "around").agg(F.min(F.struct("id", "row", "place")).alias("first"))
+    known = stored(known.select("key", "around", F.col("first.id").alias("first"), "first.row", "first.place"), "references")
+    earliest = known.groupBy("key").agg(F.min("first").alias("earliest"))
+    late = hits.join(earliest, "key").where("id > earliest").drop("earliest")
+    judged = late.join(known.select("key", "around", "first"), ["key", "around"], "left")
+    copies = F.coalesce(F.col("first") < F.col("id"), F.lit(False))
+    judged = stored(judged.select("key", "row", "place", "n", copies.alias("copied")), "judged")
+    whole = judged.where("copied").select(
+        "row", F.greatest(F.col("place") - (block - 1), F.lit(0)).alias("start"), F.least(F.col("place") + length, "n").alias("end")
+    )
+    # Where the surroundings differ, each passage is looked up by itself.
+    open_hits = judged.where("not copied")
+    asked = known.join(open_hits.select("key").distinct(), "key", "left_semi").select("row", "place")
+    passages = _passages(texts, open_hits.select("row", "place").union(asked), length, block)
+    owners = passages.groupBy("passage").agg(F.min("id").alias("owner"))
+    again = passages.join(owners, "passage").where("id > owner").select("row", "start", (F.col("start") + length).alias("end"))
+    return whole.union(again)
 
 
 def remove_earlier_passages(documents: DataFrame, id_col: str, text_col: str, length: int = 50) -> DataFrame:
@@ -76,15 +162,11 @@ def remove_earlier_passages(documents: DataFrame, id_col: str, text_col: str, le
     Returns the id, ``n_words``, the removed ``spans`` (first word and the one
     after the last, in order, not touching) and ``kept``, the other words joined
     by single spaces. All is judged on the input. A null text has no words. Rows
-    that share an id must be copies; rows with a null id come after all others,
-    in an order that their texts decide. Other columns are left out.
+    that share an id do not count as earlier than each other; rows with a null id
+    come after all others. Other columns are left out.
     """
-    block = length // 2
-    texts = numbered(documents, id_col, text_col)
-    name = index_blocks(texts, block)
-    found = text_runs(texts, word_units, length, block, by_id=True, allowed=lambda: _probe(name))
-    spans = repeated_spans(texts, found, word_units, length, by_id=True)
-    spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    texts = _rows_of(documents, id_col, text_col)
+    spans = earlier_spans(texts, length).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("found"))
 
     @F.pandas_udf("n_words long, spans array<struct<start: long, end: long>>, kept string")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -92,7 +174,7 @@ def remove_earlier_passages(documents: DataFrame, id_col: str, text_col: str, le
             rows = [_cut(t.encode().split(), f) for t, f in zip(*batch, strict=True)]
             yield pd.DataFrame(rows, columns=["n_words", "spans", "kept"])
 
-    joined = texts.join(spans, "id", "left").select("name", cut.asNondeterministic()("text", "found").alias("cut"))
+    joined = texts.join(spans, "row", "left").select("name", cut.asNondeterministic()("text", "found").alias("cut"))
     return joined.select(F.col("name").alias(id_col), "cut.*")
 
 

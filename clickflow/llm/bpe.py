@@ -52,6 +52,7 @@ class BytePairEncoder:
         for token in self.ranks:
             self.automaton.add_word(token.decode("latin-1"), token)
         self.automaton.make_automaton()
+        self.reach = max(map(len, self.ranks))
         self.fitting = lru_cache(REMEMBERED_PAIRS)(self._fitting)
         self.last_merge = lru_cache(None)(self._last_merge)
         self.shorter = lru_cache(None)(self._shorter)
@@ -97,13 +98,16 @@ class BytePairEncoder:
         return token
 
     def _backtrack(self, piece: bytes) -> list[bytes]:
-        text, closed = piece.decode("latin-1"), set()
-        longest, fitting = self.automaton.iter_long, self.fitting
-        found = [next(longest(text))[1]]
+        text, closed, fitting = piece.decode("latin-1"), set(), self.fitting
+
+        def longest(at: int) -> bytes:
+            # Every byte is a token, so the first match begins right here. No match looks further than the longest token.
+            return next(self.automaton.iter_long(text[at : at + self.reach]))[1]
+
+        found = [longest(0)]
         at = len(found[0])
         while at < len(piece):
-            # Every byte is a token, so the next match begins right here.
-            token = fitting(found[-1], next(longest(text, at))[1])
+            token = fitting(found[-1], longest(at))
             while token is None or at + len(token) in closed:
                 if token is None:
                     closed.add(at)

@@ -38,11 +38,13 @@ _BSD_NAMES = (
 def _gnu(kind: str, version: str) -> tuple[str, ...]:
     """The notices of a GNU licence: in one line, and as the head of a source file."""
     program = "library" if kind.startswith("Lesser") else "program"
+    short = {"L": "LGPL", "A": "AGPL", "G": "GPL"}[kind[0]]
     return (
         f"This work is licensed under the GNU {kind}, version {version}.",
         f"This {program} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
         f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
         f"Licensed under the GNU {kind} {version}.",
+        f"Licensed under the {short}v{version}.",
     )
 
 
@@ -78,6 +80,8 @@ NOTICES = {
     ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
+        "Licensed under the Apache 2.0 license.",
+        "Apache License Version 2.0, January 2004",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
         "the License. You may obtain a copy of the License at",
     ),
@@ -122,16 +126,31 @@ NOTICES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    "GFDL-1.3": ("Licensed under the GNU Free Documentation License, Version 1.3",),
+    "GFDL-1.2": ("Licensed under the GNU Free Documentation License, Version 1.2",),
     **_creative_commons(),
     "LicenseRef-reserved": ("All rights reserved.",),
 }
+# The headings that the full texts of licences begin with.
+for _name, _heading in {
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "MPL-2.0": "Mozilla Public License Version 2.0 Definitions",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}.items():
+    NOTICES[_name] += (_heading,)
 # Any licence can also be named by its identifier, the GNU ones with what holds for later versions.
 for _name in [n for n in NOTICES if not n.startswith("LicenseRef-")]:
     _ids = [_name, *(f"{_name}{end}" for end in ("-only", "-or-later", "+") if "GPL" in _name)]
-    NOTICES[_name] += tuple(f"{lead} {i}" for i in _ids for lead in ("SPDX-License-Identifier:", "Licensed under"))
+    NOTICES[_name] += tuple(f"{lead} {i}" for i in _ids for lead in ("SPDX-License-Identifier:", "License:", "Licensed under"))
 
 # Words that tell a licence from others with nearly the same notice, besides the parts of its identifier and numbers.
-NAMING = frozenset("gnu mozilla eclipse boost simplified new creative commons".split())
+NAMING = frozenset("gnu mozilla eclipse boost simplified new creative commons documentation".split())
 # Words that make another licence of the one they are added to, so they may not stand in a gap either.
 LIMITS = frozenset(
     "lesser library affero attribution noncommercial non-commercial sharealike share-alike noderivatives noderivs no-derivatives "

@@ -99,9 +99,13 @@ def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The licence notices of every document: the best covered one, and all with their places."""
+    """The licence notices of every document: the longest one, and all with their places.
+
+    "All rights reserved" often stands beside a licence and counts only where nothing else does.
+    """
     found = _documents(spark, sf_dir).select("doc_id", licenses.license_notices(F.col("text")).alias("notices"))
-    best = F.array_max(F.transform("notices", lambda n: F.struct(n["coverage"], n["license"])))
+    named = F.transform("notices", lambda n: F.struct(n["license"] != "LicenseRef-reserved", n["end"] - n["start"], n["coverage"], n["license"]))
+    best = F.array_max(named)
     return found.select("doc_id", best["license"].alias("license"), best["coverage"].alias("coverage"), "notices")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import defaultdict
 from hashlib import sha256
 
@@ -107,6 +108,14 @@ def test_bpe_equals_merging_by_rank(odd):
         assert r[1:] == (len(ids), sha256(joined).hexdigest(), sha256(text.encode()).hexdigest())
 
 
+def test_very_long_words_take_linear_time():
+    own = bpe.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    word = "".join(random.Random(7).choices("etaoinshrdlu", k=500_000))
+    started = time.process_time()
+    assert own.decode(own.encode(word)) == word.encode()
+    assert time.process_time() - started < 30
+
+
 def test_mix_meets_targets(spark, odd, empty):
     draw = random.Random(1)
     rows = [(i, draw.choice(["a", "a", "a", "b", "c", None]), draw.randrange(0, 90)) for i in range(3000)]

@@ -106,3 +106,24 @@ def test_one_run_stands_for_its_copies(spark):
         for row in kinds.collect():
             assert row.n >= 400 and row.first == 0
             assert row.open == (row.n // 400 if by_id else 1)
+
+
+def test_rows_that_share_an_id_keep_their_own_texts(spark):
+    draw = random.Random(9)
+    a, b = (" ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=120)) for _ in range(2))
+    rows = [(1, a), (2, b), (2, "short"), (2, f"{a} {b}"), (None, b), (None, "c " * 70), (None, "c " * 70)]
+    found = block_dedup.remove_earlier_passages(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert sorted((r.doc_id or 0, r.n_words, len(r.kept.split())) for r in found) == [
+        (0, 70, 70), (0, 70, 70), (0, 120, 0), (1, 120, 120), (2, 1, 1), (2, 120, 120), (2, 240, 120),
+    ]
+
+
+def test_a_passage_in_very_many_texts_is_looked_up_once(spark):
+    draw = random.Random(10)
+    words = [f"w{i}" for i in range(5000)]
+    shared = " ".join(words[:70])
+    rows = [(i, " ".join([*draw.choices(words, k=draw.randrange(30)), shared, *draw.choices(words, k=30)])) for i in range(600)]
+    texts = block_dedup._rows_of(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    spans = block_dedup.earlier_spans(texts, 50)
+    assert spans.count() < 600 * 120  # in proportion to the texts, not to their pairs
+    assert spans.select("row").distinct().count() == 599

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from clickflow.llm import licenses
+from clickflow.llm.queries import license_scan
 from pyspark.sql import functions as F
 
 
@@ -147,3 +150,23 @@ def test_stages_bear_null_and_repeated_ids(spark):
     mixed = stage["source mix"](spark, spark.createDataFrame(unnamed, docs.schema), "").collect()
     # Two sources of 60 equal documents, of weights 1 and 2.
     assert abs(sum(r.source == "a" for r in mixed) - 40) <= 1 and abs(len(mixed) - 120) <= 2
+
+
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("Licensed under the GPLv3", "GPL-3.0"), ("Licensed under the Apache 2.0 license", "Apache-2.0"), ("License: MIT", "MIT"),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", "LGPL-3.0"), ("GNU GENERAL PUBLIC LICENSE Version 2, June 1991", "GPL-2.0"),
+        ("Creative Commons Legal Code CC0 1.0 Universal", "CC0-1.0"), ("GNU Free Documentation License Version 1.3, 3 November 2008", "GFDL-1.3"),
+    ],
+)
+def test_common_phrasings_and_headings_of_full_texts(text, name):
+    assert [m[0] for m in notices_in(text)] == [name]
+
+
+def test_the_longest_notice_names_the_license(spark, tmp_path):
+    bsd = licenses.NOTICES["BSD-3-Clause"][2]
+    rows = [(1, f"All rights reserved. {bsd.replace('source code', 'the source')}"), (2, "All rights reserved."), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.license for r in license_scan(spark, str(tmp_path)).collect()}
+    assert found == {1: "BSD-3-Clause", 2: "LicenseRef-reserved", 3: None}
