@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from clickflow.llm.repeats import gathered, gram_hashes, merged, outside
 from clickflow.llm.storage import shared_folder, stored, write_bytes
 
-# The filter before the look-up has 16 to 32 bits for each block, up to 2^31 in all. Beyond some
-# 100 million blocks it lets more windows pass, which only costs time.
+# A filter has 16 to 32 bits for each key, up to 2^31 in all. With more than some 100 million keys it
+# lets more rows pass, which only costs time.
 FILTER_BITS = (20, 31)
 HIT = "key long, around long, id long, row long, place long, n long"
 
@@ -57,29 +57,47 @@ def _rows_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return documents.select(F.col(id_col).alias("name"), order.alias("id"), F.xxhash64(id_col, text).alias("row"), text.alias("text"))
 
 
-def _block_filter(texts: DataFrame, block: int) -> tuple[str, int]:
-    """A bit for each block's hash, handed to the executors as a file: its name and the number of hash bits it goes by."""
+def _cells(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two places of each key in a filter of 2^bits bits."""
+    return keys >> np.uint64(64 - bits), (keys << np.uint64(32)) >> np.uint64(64 - bits)
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+
+class _Filter:
+    """Tells keys that are surely not in a table: a bit array that executors get as a file."""
+
+    def __init__(self, keys: DataFrame):
+        """``keys`` has one column, ``key``."""
+        spark = keys.sparkSession
+        self.bits = min(max((16 * keys.count()).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
+        cell = F.explode(F.array(F.shiftrightunsigned("key", 64 - self.bits), F.shiftrightunsigned(F.shiftleft("key", 32), 64 - self.bits)))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("cell").bitwiseAND(63).cast("int"))
+        words = keys.select(cell.alias("cell")).groupBy(F.shiftright("cell", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        index = np.zeros(1 << (self.bits - 6), "i8")
+        index[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+        self.name = f"{uuid.uuid4().hex}.filter"
+        path = f"{shared_folder(spark, 'filters')}/{self.name}"
+        write_bytes(spark, path, index.astype("<i8").tobytes())
+        spark.sparkContext.addFile(path)
+
+    def may_have(self, keys: np.ndarray) -> np.ndarray:
+        index = np.memmap(SparkFiles.get(self.name), dtype="<u8", mode="r")
+        found = np.ones(len(keys), bool)
+        for cells in _cells(keys, self.bits):
+            found &= (index[cells >> np.uint64(6)] >> (cells & np.uint64(63))) & np.uint64(1) > 0
+        return found
+
+
+def _blocks(texts: DataFrame, length: int, block: int) -> DataFrame:
+    """The keys of all reference blocks."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for text in batch.column("text"):
                 values = _Words(text.as_py()).values
-                if len(values) >= 2 * block:
-                    yield (gram_hashes(values, block)[::block] >> np.uint64(64 - FILTER_BITS[1]),)
-
-    spark = texts.sparkSession
-    cells = stored(texts.select("text").mapInArrow(lambda batches: gathered(hashes(batches), ["cell"]), "cell long"), "blocks")
-    bits = min(max((16 * cells.count()).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
-    cell = F.shiftright("cell", FILTER_BITS[1] - bits)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), cell.bitwiseAND(63).cast("int"))
-    set_bits = cells.groupBy(F.shiftright(cell, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    index = np.zeros(1 << (bits - 6), "i8")
-    index[set_bits.column("word").to_numpy()] = set_bits.column("bits").to_numpy()
-    name = f"{uuid.uuid4().hex}.blocks"
-    path = f"{shared_folder(spark, 'blocks')}/{name}"
-    write_bytes(spark, path, index.astype("<i8").tobytes())
-    spark.sparkContext.addFile(path)
-    return name, bits
+                if len(values) >= length:
+                    yield (gram_hashes(values, block)[::block],)
+
+    return stored(texts.select("text").mapInArrow(lambda batches: gathered(find(batches), ["key"]), "key long"), "blocks")
 
 
 def _hits(texts: DataFrame, length: int, block: int) -> DataFrame:
@@ -88,10 +106,9 @@ def _hits(texts: DataFrame, length: int, block: int) -> DataFrame:
     ``around`` is a digest of all passages of ``length`` words in which this window is
     among the first ``block`` places, ``n`` the number of words of the text. Windows in no such passage are left out.
     """
-    name, bits = _block_filter(texts, block)
+    blocks = _Filter(_blocks(texts, length, block))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        index, shift = np.memmap(SparkFiles.get(name), dtype="<u8", mode="r"), np.uint64(64 - bits)
         for batch in batches:
             for number, row, text in zip(*(batch.column(c) for c in ("id", "row", "text")), strict=True):
                 words = _Words(text.as_py())
@@ -99,8 +116,7 @@ def _hits(texts: DataFrame, length: int, block: int) -> DataFrame:
                 if n < length:
                     continue
                 keys = gram_hashes(words.values, block)
-                cells = keys >> shift
-                places = np.flatnonzero((index[cells >> np.uint64(6)] >> (cells & np.uint64(63))) & np.uint64(1))
+                places = np.flatnonzero(blocks.may_have(keys))
                 starts, ends = np.maximum(places - block + 1, 0), np.minimum(places + length, n)
                 whole = ends - starts >= length
                 places, starts, ends = places[whole], starts[whole], ends[whole]
@@ -125,8 +141,15 @@ def _passages(texts: DataFrame, places: DataFrame, length: int, block: int) -> D
                 same = np.ones(len(starts), "i8")
                 yield found, same * number.as_py(), same * row.as_py(), starts
 
-    listed = places.groupBy("row").agg(F.collect_set("place").alias("places"))
-    wanted = texts.dropDuplicates(["row"]).join(listed, "row").select("id", "row", "text", "places")
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(rows.may_have(batch.column("row").to_numpy().view("u8"))))
+
+    listed = stored(places.groupBy("row").agg(F.collect_set("place").alias("places")), "places")
+    rows = _Filter(listed.select(F.col("row").alias("key")))
+    # Most texts are in no such list and need not be exchanged.
+    few = texts.select("id", "row", "text").mapInArrow(asked, "id long, row long, text string")
+    wanted = few.join(listed, "row").select("id", "row", "text", "places")
     names = ["passage", "id", "row", "start"]
     return stored(wanted.mapInArrow(lambda batches: gathered(find(batches), names), ", ".join(f"{c} long" for c in names)), "passages")
 
@@ -134,13 +157,14 @@ def _passages(texts: DataFrame, places: DataFrame, length: int, block: int) -> D
 def earlier_spans(texts: DataFrame, length: int) -> DataFrame:
     """``row, start, end`` of spans that cover all passages of ``length`` words that a smaller id also has."""
     block = length // 2
-    hits = _hits(texts, length, block)
-    references = hits.where(F.col("place") % block == 0)
-    # Whoever has a block first, and whoever has it first with the same words around it.
-    known = references.groupBy("key", "around").agg(F.min(F.struct("id", "row", "place")).alias("first"))
+    hits, aligned = _hits(texts, length, block), F.col("place") % block == 0
+    # Keys that a later text has, too. What is looked up is stored first, so that hot keys can be split over tasks.
+    shared = hits.groupBy("key").agg(F.min(F.when(aligned, F.col("id"))).alias("earliest"), F.max("id").alias("latest"))
+    near = stored(hits.join(stored(shared.where("earliest < latest").drop("latest"), "shared"), "key"), "near")
+    # Whoever has a block first with the same words around it.
+    known = near.where(aligned).groupBy("key", "around").agg(F.min(F.struct("id", "row", "place")).alias("first"))
     known = stored(known.select("key", "around", F.col("first.id").alias("first"), "first.row", "first.place"), "references")
-    earliest = known.groupBy("key").agg(F.min("first").alias("earliest"))
-    late = hits.join(earliest, "key").where("id > earliest").drop("earliest")
+    late = near.where("id > earliest").select("key", "around", "id", "row", "place", "n")
     judged = late.join(known.select("key", "around", "first"), ["key", "around"], "left")
     copies = F.coalesce(F.col("first") < F.col("id"), F.lit(False))
     judged = stored(judged.select("key", "row", "place", "n", copies.alias("copied")), "judged")
@@ -151,7 +175,8 @@ def earlier_spans(texts: DataFrame, length: int) -> DataFrame:
     open_hits = judged.where("not copied")
     asked = known.join(open_hits.select("key").distinct(), "key", "left_semi").select("row", "place")
     passages = _passages(texts, open_hits.select("row", "place").union(asked), length, block)
-    owners = passages.groupBy("passage").agg(F.min("id").alias("owner"))
+    owners = passages.groupBy("passage").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
+    owners = stored(owners.where("owner < last").drop("last"), "owners")
     again = passages.join(owners, "passage").where("id > owner").select("row", "start", (F.col("start") + length).alias("end"))
     return whole.union(again)
 
