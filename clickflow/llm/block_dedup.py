@@ -81,10 +81,13 @@ class _Filter:
 
     def may_have(self, keys: np.ndarray) -> np.ndarray:
         index = np.memmap(SparkFiles.get(self.name), dtype="<u8", mode="r")
-        found = np.ones(len(keys), bool)
+        found = np.arange(len(keys))
         for cells in _cells(keys, self.bits):
-            found &= (index[cells >> np.uint64(6)] >> (cells & np.uint64(63))) & np.uint64(1) > 0
-        return found
+            cells = cells[found]  # the second place is looked at only where the first is set
+            found = found[(index[cells >> np.uint64(6)] >> (cells & np.uint64(63))) & np.uint64(1) > 0]
+        held = np.zeros(len(keys), bool)
+        held[found] = True
+        return held
 
 
 def _blocks(texts: DataFrame, length: int, block: int) -> DataFrame:
