@@ -1,4 +1,4 @@
-"""Find passages that texts share, whatever their units: the parts common to both ways of removing them.
+"""Find passages that texts share, whatever their units.
 
 A *run* is a row of windows of one text, each ``length`` units long, that share
 an anchor. The anchor of a window is the place in it whose next units have the
@@ -32,7 +32,6 @@ NAMES = ["key", "context", "id", "start", "n", "anchor"]
 LABELLED = [*NAMES, "label"]
 RUN = ", ".join(f"{name} long" for name in LABELLED)
 SAME, OTHER, FIRST, LATER, SETTLED = 1, 2, 4, 8, 16
-NO_ANCHOR = np.uint64(2**64 - 1)
 
 
 class Units(NamedTuple):
@@ -67,25 +66,16 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def runs(
-    units: Units, length: int, gram: int, allowed: Callable[[np.ndarray], np.ndarray] | None = None
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """The runs of a text as columns, all of ``NAMES`` but the id.
-
-    Only places whose hashes are ``allowed`` can be anchors; windows without any are left out.
-    """
+def runs(units: Units, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The runs of a text as columns, all of ``NAMES`` but the id."""
     for at in range(0, len(units.values) - length + 1, PIECE):
         hashes = gram_hashes(units.values[at : at + PIECE + length - 1], gram)
         # 40 bits of hash, then the place: of equal grams, the first is the lowest.
         places = np.uint64(16 * PIECE - 1)
         ranked = (hashes & ~places) | np.arange(len(hashes), dtype="u8")
-        if allowed is not None:
-            ranked[~allowed(hashes)] = NO_ANCHOR
         lowest = sliding_min(ranked, length - gram + 1)
         starts = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1]))
         n = np.diff(np.append(starts, len(lowest)))
-        held = lowest[starts] != NO_ANCHOR
-        starts, n = starts[held], n[held]
         anchors = (lowest[starts] & places).astype("i8")
         ends = (starts + n + length - 1 + at).tolist()
         around = [xxhash.xxh64_intdigest(units.cut(a, b)) for a, b in zip((starts + at).tolist(), ends, strict=True)]
@@ -134,16 +124,13 @@ def copies_settled(batches: Iterator[pa.RecordBatch], by_id: bool) -> Iterator[p
         yield batch.append_column("label", pa.array(labels))
 
 
-def text_runs(
-    texts: DataFrame, read: Callable[[str], Units], length: int, gram: int, by_id: bool, allowed: Callable | None = None
-) -> DataFrame:
-    """All runs (``RUN``) of all texts (``id, name, text``). ``allowed`` makes the test for anchors in each task."""
+def text_runs(texts: DataFrame, read: Callable[[str], Units], length: int, gram: int, by_id: bool) -> DataFrame:
+    """All runs (``RUN``) of all texts (``id, name, text``)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        test = allowed() if allowed else None
         for batch in batches:
             for row, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
-                for keys, around, *places in runs(read(text.as_py()), length, gram, test):
+                for keys, around, *places in runs(read(text.as_py()), length, gram):
                     yield keys, around, np.full(len(keys), row), *places
 
     return texts.mapInArrow(lambda batches: copies_settled(gathered(find(batches), NAMES), by_id), RUN)
