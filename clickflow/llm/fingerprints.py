@@ -1,13 +1,16 @@
-"""Document fingerprints that tell how much two versions of a text differ.
+"""Document fingerprints that tell how much two versions of a text differ, and in which pieces.
 
 A text is cut into paragraphs, long ones further at ends of sentences, and what
-is still long at places that its characters decide. Each piece has a 64-bit key: 40 bits of its hash and a 24-bit check on them. The
-fingerprint is an invertible Bloom lookup sketch: every key is added, by
-exclusive or, to one cell in each of three tables. Subtracting the sketches of two
-texts removes the keys they share. A cell whose check is right holds one
-differing key; taking it out of its other cells lays more keys open, until all
-that differ are recovered. Sketches too small for the difference are made
-larger and tried again.
+is still long at places that its characters decide. Each piece has a 64-bit key: 40 bits of its hash and a 24-bit check on them.
+The keys are dealt into groups of a few, and each group has an invertible Bloom
+lookup sketch: every key is added, by exclusive or, to one cell in each of five tables.
+A cell whose check is right holds one key; taking it out of its other cells lays
+more keys open, until all are recovered. A group gets the smallest sketch that gives back all of its keys.
+
+Subtracting the sketches of two texts removes the keys they share, and peeling
+recovers those that differ. If they are too many for the sketch, the keys of both
+are entered into larger ones, which is tried again. So two stored fingerprints are
+all that a comparison needs.
 
 Everything is a column expression, so texts and sketches never leave the JVM.
 """
@@ -28,9 +31,9 @@ PIECES = (
     rf"[^\n]{{1,120}}+(?:{_IN}{{0,120}}+(?!{_IN})[{STOPS}]*|{_IN}{{0,120}}?({_IN}){_IN}\1|{_IN}{{0,120}}?\s|{_IN}{{0,120}})"
 )
 CHECK_BITS = 24
-TABLES = 3
-CELLS = 8  # cells of each table in a fingerprint
-GROUP_KEYS = 12  # keys of both texts that share a sketch in a comparison, on average
+TABLES = 5  # one for each byte of the hash, so that different keys are apart in some table
+WIDTHS = (4, 16, 256)  # cells of each table in a sketch, and in the larger ones tried after it
+GROUP_KEYS = 10  # keys that share a sketch, at most on average
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -53,89 +56,106 @@ def piece_keys(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces, key))
 
 
-def _places(cells: int) -> Column:
-    """For each cell of all tables, the bits that the table looks at and the value they have in its keys."""
-    shifts = [CHECK_BITS + 8 * table for table in range(TABLES)]
-    places = [f"struct({(cells - 1) << s}L as mask, {cell << s}L as value)" for s in shifts for cell in range(cells)]
-    return F.expr(f"array({', '.join(places)})")
-
-
-def _held(key: Column, place: Column) -> Column:
-    return key.bitwiseAND(place["mask"]) == place["value"]
-
-
-def sketch(keys: Column, cells: int = CELLS) -> Column:
-    """The cells of all tables, one table after the other. ``cells`` is a power of two up to 256."""
+def _toggled(cells: Column, key: Column) -> Column:
+    """A sketch after a key is added, or taken out if it is there: both are the same exclusive or."""
+    width = F.floor(F.size(cells) / TABLES).cast("int")
 
-    def cell(place: Column) -> Column:
-        return F.aggregate(
-            keys, F.lit(0).cast("long"), lambda c, k: F.when(_held(k, place), c.bitwiseXOR(k)).otherwise(c)
-        )
+    def place(table: int) -> Column:
+        byte = F.shiftrightunsigned(key, CHECK_BITS + 8 * table)
+        return width * table + byte.bitwiseAND((width - 1).cast("long")).cast("int")
 
-    return F.transform(_places(cells), cell)
+    places = F.array(*(place(table) for table in range(TABLES)))
+    change = lambda at: F.transform(cells, lambda c, i: F.when(F.array_contains(at, i), c.bitwiseXOR(key)).otherwise(c))
+    return _let(places, change)
 
 
-def fingerprint(keys: Column) -> Column:
-    """A text's sketch as hexadecimal digits, the number of its pieces first. Equal texts have equal ones."""
-    cells = F.transform(sketch(keys), lambda c: F.lpad(F.lower(F.hex(c)), 16, "0"))
-    return F.concat(F.lower(F.hex(F.size(keys).cast("long"))), F.lit(":"), F.array_join(cells, ""))
+def sketch(keys: Column, width: Column | int) -> Column:
+    """The cells of all tables, one table after the other. ``width``, the cells of a table, is a power of two up to 256."""
+    return F.aggregate(keys, F.array_repeat(F.lit(0).cast("long"), F.lit(width) * TABLES), _toggled)
 
 
 def _is_key(cell: Column) -> Column:
     return (cell != 0) & (_check(F.shiftrightunsigned(cell, CHECK_BITS)) == cell.bitwiseAND(F.lit((1 << CHECK_BITS) - 1)))
 
 
-def _peeled(a: Column, b: Column, cells: int) -> Column:
-    """How many keys the sketches of two key lists give back as different; null if some stay mixed up."""
+def peeled(cells: Column) -> Column:
+    """The keys that a sketch, or the difference of two, gives back; null if some stay mixed up."""
 
     def take_out(state: Column, _: Column) -> Column:
         def without(key: Column) -> Column:
-            def cell(c: Column, place: Column) -> Column:
-                return F.when(_held(key, place), c.bitwiseXOR(key)).otherwise(c)
-
-            cells_left = F.zip_with(state["cells"], _places(cells), cell)
-            left = F.struct(cells_left.alias("cells"), (state["n"] + 1).alias("n"))
+            left = F.struct(_toggled(state["cells"], key).alias("cells"), F.concat(state["keys"], F.array(key)).alias("keys"))
             return F.when(key.isNull(), state).otherwise(left)
 
         return _let(F.get(F.filter(state["cells"], _is_key), F.lit(0)), without)
 
-    difference = F.zip_with(sketch(a, cells), sketch(b, cells), lambda x, y: x.bitwiseXOR(y))
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("n"))
-    # No more keys can differ than there are.
-    return F.aggregate(
-        F.concat(a, b), start, take_out, lambda s: F.when(F.forall(s["cells"], lambda c: c == 0), s["n"])
-    )
+    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("keys"))
+    # Each key that comes back empties a cell.
+    return F.aggregate(cells, start, take_out, lambda s: F.when(F.forall(s["cells"], lambda c: c == 0), s["keys"]))
+
+
+def _smallest(keys: Column, widths: tuple[int, ...] = WIDTHS) -> Column:
+    """The first sketch that gives back all of its keys."""
+    if len(widths) == 1:
+        return sketch(keys, widths[0])
+    whole = lambda cells: F.size(peeled(cells)) == F.size(keys)
+    return _let(sketch(keys, widths[0]), lambda cells: F.when(whole(cells), cells).otherwise(_smallest(keys, widths[1:])))
+
+
+def _sketches(keys: Column, groups: Column) -> Column:
+    """One sketch for each group of keys."""
+    dealt = F.transform(keys, lambda k: F.struct(F.pmod(F.xxhash64(k), groups).alias("group"), k.alias("key")))
+
+    def of(pairs: Column) -> Column:
+        own = lambda group: F.transform(F.filter(pairs, lambda p: p["group"] == group), lambda p: p["key"])
+        return F.transform(F.sequence(F.lit(0).cast("long"), groups - 1), lambda group: _let(own(group), lambda k: _smallest(k)))
+
+    return _let(dealt, of)
+
+
+def fingerprint(text: Column) -> Column:
+    """A text's number of pieces and the sketches of its groups of keys. Equal texts have equal ones."""
+
+    def of(keys: Column) -> Column:
+        bits = F.greatest(F.ceil(F.log2(F.size(keys) / GROUP_KEYS)), F.lit(0))
+        groups = F.when(F.size(keys) == 0, 1).otherwise(F.pow(F.lit(2.0), bits)).cast("long")
+        return F.struct(F.size(keys).alias("pieces"), _let(groups, lambda g: _sketches(keys, g)).alias("sketches"))
+
+    return _let(piece_keys(text), of)
+
+
+def digits(print_: Column) -> Column:
+    """A fingerprint as text: the number of pieces, then the cells of each group in hexadecimal digits."""
+    cells = F.transform(print_["sketches"], lambda s: F.array_join(F.transform(s, lambda c: F.lower(F.hex(c))), ","))
+    return F.concat(print_["pieces"].cast("string"), F.lit(":"), F.array_join(cells, ";"))
+
 
+def differing_keys(a: Column, b: Column) -> Column:
+    """The keys of the pieces that only one of two texts has, from their fingerprints."""
 
-def differing_pieces(a: Column, b: Column) -> Column:
-    """How many pieces only one of two texts has, from their piece keys.
+    def entered(cells: Column, width: Column) -> Column:
+        return F.when(F.size(cells) == width * TABLES, cells).otherwise(sketch(peeled(cells), width))
 
-    The keys are dealt into groups by their first bits, so that each group's
-    sketch has a bounded number of keys to give back. A group that cannot be
-    recovered gets a sketch four times as large, then its keys are compared one by one.
-    """
+    def subtracted(x: Column, y: Column, width: Column) -> Column:
+        return peeled(F.zip_with(entered(x, width), entered(y, width), lambda c, d: c.bitwiseXOR(d)))
 
-    def recovered(pair: Column) -> Column:
-        x, y = pair["x"], pair["y"]
-        one_by_one = F.size(F.array_except(x, y)) + F.size(F.array_except(y, x))
-        return F.coalesce(_peeled(x, y, CELLS), _peeled(x, y, 4 * CELLS), one_by_one)
+    def of_group(x: Column, y: Column) -> Column:
+        width = F.floor(F.greatest(F.size(x), F.size(y)) / TABLES).cast("int")
+        larger = [F.when(width < w, subtracted(x, y, F.lit(w))) for w in WIDTHS[1:]]
+        return F.when(x == y, F.array().cast("array<bigint>")).otherwise(F.coalesce(subtracted(x, y, width), *larger))
 
-    def in_groups(bits: Column) -> Column:
-        def of(keys: Column, group: Column) -> Column:
-            # A shift by all 64 bits would shift by none, so the first goes by itself.
-            return F.filter(keys, lambda k: F.call_function("shiftrightunsigned", F.shiftrightunsigned(k, 1), 63 - bits) == group)
+    def in_groups(groups: Column) -> Column:
+        def dealt(sketches: Column) -> Column:
+            again = _let(F.flatten(F.transform(sketches, peeled)), lambda keys: _sketches(keys, groups.cast("long")))
+            return F.when(F.size(sketches) == groups, sketches).otherwise(again)
 
-        groups = F.sequence(F.lit(0).cast("long"), F.pow(F.lit(2.0), bits).cast("long") - 1)
-        pair = lambda g: F.struct(of(a, g).alias("x"), of(b, g).alias("y"))
-        return F.aggregate(groups, F.lit(0), lambda n, g: n + _let(pair(g), recovered))
+        return F.flatten(F.zip_with(dealt(a["sketches"]), dealt(b["sketches"]), of_group))
 
-    size = (F.size(a) + F.size(b) + 1) / GROUP_KEYS
-    return _let(F.greatest(F.ceil(F.log2(size)), F.lit(0)).cast("int"), in_groups)
+    return _let(F.greatest(F.size(a["sketches"]), F.size(b["sketches"])), in_groups)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared pieces as a part of all pieces of two texts, 1 for two texts without any."""
-    both = F.size(a) + F.size(b)
+    """Shared pieces as a part of all pieces of two texts, from their fingerprints; 1 for two texts without any."""
+    both = a["pieces"] + b["pieces"]
     # Of the pieces of both texts, shared ones count twice.
-    part = _let(differing_pieces(a, b), lambda d: (both - d) / (both + d))
+    part = _let(F.size(differing_keys(a, b)), lambda d: (both - d) / (both + d))
     return F.when(both == 0, 1.0).otherwise(part).cast("double")

@@ -195,9 +195,39 @@ def test_long_texts_without_full_stops_are_cut_by_content(spark):
     han = "".join(chr(0x4E00 + draw.randrange(400)) for _ in range(4000))
     texts = [" ".join(draw.choices(words, k=1000)), "word " * 800, han, "。".join(han[i : i + 30] for i in range(0, 4000, 30)), "x" * 4000]
     edited = [(t, t[: len(t) * 3 // 4] + "new end " * 100, t[:40] + "put in" + t[40:]) for t in texts]
-    keys = [fingerprints.piece_keys(F.col(c)) for c in ("a", "b", "c")]
-    near = [fingerprints.likeness(keys[0], k) for k in keys[1:]]
-    for row in spark.createDataFrame(edited, "a string, b string, c string").select("a", near[0].alias("end"), near[1].alias("start")).collect():
+    prints = spark.createDataFrame(edited, "a string, b string, c string").select("a", *(fingerprints.fingerprint(F.col(c)).alias(f"print_{c}") for c in "abc"))
+    near = [fingerprints.likeness(F.col("print_a"), F.col(f"print_{c}")) for c in "bc"]
+    for row in prints.select("a", near[0].alias("end"), near[1].alias("start")).collect():
         # A text of one repeated word or letter has few distinct pieces, so each that differs counts for much.
         least = 0.5 if len(set(row.a)) > 9 else 0
         assert row.end > least and row.start > least, row
+
+
+def test_sketches_give_back_what_differs(spark):
+    draw = random.Random(8)
+    # Keys as the operator makes them, of invented pieces of text.
+    lines = ["".join(draw.choices("abcdefgh ", k=130)) + "." for _ in range(1500)]
+    sizes = [(0, 0, 0), (0, 0, 1), (1, 0, 0), (5, 1, 2), (40, 3, 3), (40, 60, 0), (0, 9, 9), (300, 2, 5), (3, 700, 1), (600, 300, 400)]
+    texts = []
+    for shared, only_a, only_b in sizes:
+        chosen = draw.sample(lines, shared + only_a + only_b)
+        texts.append(("\n".join(chosen[: shared + only_a]), "\n".join(chosen[:shared] + chosen[shared + only_a :])))
+    a, b = F.col("print_a"), F.col("print_b")
+    prints = spark.createDataFrame(texts, "a string, b string").select(
+        *(fingerprints.piece_keys(F.col(c)).alias(f"keys_{c}") for c in "ab"), *(fingerprints.fingerprint(F.col(c)).alias(f"print_{c}") for c in "ab")
+    )
+    rows = prints.select("*", fingerprints.differing_keys(a, b).alias("differing"), fingerprints.likeness(a, b).alias("near")).collect()
+    for (shared, only_a, only_b), row in zip(sizes, rows):
+        assert sorted(row.differing) == sorted(set(row.keys_a) ^ set(row.keys_b))
+        assert len(row.differing) == only_a + only_b
+        assert row.near == pytest.approx(shared / (shared + only_a + only_b) if shared + only_a + only_b else 1.0)
+
+
+def test_peeling_succeeds_within_a_sketch_and_reports_when_it_does_not(spark):
+    sets = spark.range(300).select("id", fingerprints.piece_keys(F.concat_ws("\n", F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat_ws("-", "id", i)))).alias("keys"))
+    few = fingerprints.peeled(fingerprints.sketch(F.slice("keys", 1, 5), 4))
+    many = fingerprints.peeled(fingerprints.sketch("keys", 4))
+    found = sets.select(F.array_sort(few).alias("few"), F.array_sort(F.slice("keys", 1, 5)).alias("put"), many.alias("many")).collect()
+    assert all(r.few is None or r.few == r.put for r in found)
+    assert sum(r.few is not None for r in found) > 290
+    assert all(r.many is None for r in found)
