@@ -33,6 +33,7 @@ PIECES = (
 CHECK_BITS = 24
 TABLES = 5  # one for each byte of the hash, so that different keys are apart in some table
 WIDTHS = (4, 16, 256)  # cells of each table in a sketch, and in the larger ones tried after it
+ROUNDS = 8  # of taking out all keys that lie open; a sketch that needs more counts as too small
 GROUP_KEYS = 10  # keys that share a sketch, at most on average
 
 
@@ -69,9 +70,9 @@ def _toggled(cells: Column, key: Column) -> Column:
     return _let(places, change)
 
 
-def sketch(keys: Column, width: Column | int) -> Column:
+def sketch(keys: Column, width: Column) -> Column:
     """The cells of all tables, one table after the other. ``width``, the cells of a table, is a power of two up to 256."""
-    return F.aggregate(keys, F.array_repeat(F.lit(0).cast("long"), F.lit(width) * TABLES), _toggled)
+    return F.aggregate(keys, F.array_repeat(F.lit(0).cast("long"), width * TABLES), _toggled)
 
 
 def _is_key(cell: Column) -> Column:
@@ -82,23 +83,30 @@ def peeled(cells: Column) -> Column:
     """The keys that a sketch, or the difference of two, gives back; null if some stay mixed up."""
 
     def take_out(state: Column, _: Column) -> Column:
-        def without(key: Column) -> Column:
-            left = F.struct(_toggled(state["cells"], key).alias("cells"), F.concat(state["keys"], F.array(key)).alias("keys"))
-            return F.when(key.isNull(), state).otherwise(left)
+        def without(keys: Column) -> Column:
+            left = F.aggregate(keys, state["cells"], _toggled)
+            return F.when(F.size(keys) == 0, state).otherwise(F.struct(left.alias("cells"), F.concat(state["keys"], keys).alias("keys")))
 
-        return _let(F.get(F.filter(state["cells"], _is_key), F.lit(0)), without)
+        return _let(F.array_distinct(F.filter(state["cells"], _is_key)), without)
 
     start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("keys"))
-    # Each key that comes back empties a cell.
-    return F.aggregate(cells, start, take_out, lambda s: F.when(F.forall(s["cells"], lambda c: c == 0), s["keys"]))
+    rounds = F.array_repeat(F.lit(0), ROUNDS)
+    return F.aggregate(rounds, start, take_out, lambda s: F.when(F.forall(s["cells"], lambda c: c == 0), s["keys"]))
 
 
-def _smallest(keys: Column, widths: tuple[int, ...] = WIDTHS) -> Column:
+def _first(widths: Column, attempt: Callable[[Column], Column]) -> Column:
+    """The first attempt that isn't null; ``widths`` are the cells of a table to try."""
+    return F.aggregate(widths, F.lit(None).cast("array<bigint>"), lambda found, width: F.coalesce(found, attempt(width)))
+
+
+def _smallest(keys: Column) -> Column:
     """The first sketch that gives back all of its keys."""
-    if len(widths) == 1:
-        return sketch(keys, widths[0])
-    whole = lambda cells: F.size(peeled(cells)) == F.size(keys)
-    return _let(sketch(keys, widths[0]), lambda cells: F.when(whole(cells), cells).otherwise(_smallest(keys, widths[1:])))
+
+    def attempt(width: Column) -> Column:
+        whole = lambda cells: (F.size(peeled(cells)) == F.size(keys)) | (width == WIDTHS[-1])
+        return _let(sketch(keys, width), lambda cells: F.when(whole(cells), cells))
+
+    return _first(F.array(*map(F.lit, WIDTHS)), attempt)
 
 
 def _sketches(keys: Column, groups: Column) -> Column:
@@ -132,23 +140,22 @@ def digits(print_: Column) -> Column:
 def differing_keys(a: Column, b: Column) -> Column:
     """The keys of the pieces that only one of two texts has, from their fingerprints."""
 
-    def entered(cells: Column, width: Column) -> Column:
-        return F.when(F.size(cells) == width * TABLES, cells).otherwise(sketch(peeled(cells), width))
-
-    def subtracted(x: Column, y: Column, width: Column) -> Column:
-        return peeled(F.zip_with(entered(x, width), entered(y, width), lambda c, d: c.bitwiseXOR(d)))
+    def subtracted(pair: Column, width: Column) -> Column:
+        entered = lambda cells: F.when(F.size(cells) == width * TABLES, cells).otherwise(sketch(peeled(cells), width))
+        return _let(F.transform(pair, lambda c: entered(c)), lambda p: peeled(F.zip_with(p[0], p[1], lambda c, d: c.bitwiseXOR(d))))
 
     def of_group(x: Column, y: Column) -> Column:
-        width = F.floor(F.greatest(F.size(x), F.size(y)) / TABLES).cast("int")
-        larger = [F.when(width < w, subtracted(x, y, F.lit(w))) for w in WIDTHS[1:]]
-        return F.when(x == y, F.array().cast("array<bigint>")).otherwise(F.coalesce(subtracted(x, y, width), *larger))
+        fits = lambda width: width * TABLES >= F.greatest(F.size(x), F.size(y))
+        differing = _first(F.filter(F.array(*map(F.lit, WIDTHS)), fits), lambda width: subtracted(F.array(x, y), width))
+        return F.when(x == y, F.array().cast("array<bigint>")).otherwise(differing)
 
     def in_groups(groups: Column) -> Column:
         def dealt(sketches: Column) -> Column:
             again = _let(F.flatten(F.transform(sketches, peeled)), lambda keys: _sketches(keys, groups.cast("long")))
             return F.when(F.size(sketches) == groups, sketches).otherwise(again)
 
-        return F.flatten(F.zip_with(dealt(a["sketches"]), dealt(b["sketches"]), of_group))
+        both = F.transform(F.array(a["sketches"], b["sketches"]), dealt)
+        return _let(both, lambda p: F.flatten(F.zip_with(p[0], p[1], of_group)))
 
     return _let(F.greatest(F.size(a["sketches"]), F.size(b["sketches"])), in_groups)
 

@@ -225,8 +225,8 @@ def test_sketches_give_back_what_differs(spark):
 
 def test_peeling_succeeds_within_a_sketch_and_reports_when_it_does_not(spark):
     sets = spark.range(300).select("id", fingerprints.piece_keys(F.concat_ws("\n", F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat_ws("-", "id", i)))).alias("keys"))
-    few = fingerprints.peeled(fingerprints.sketch(F.slice("keys", 1, 5), 4))
-    many = fingerprints.peeled(fingerprints.sketch("keys", 4))
+    few = fingerprints.peeled(fingerprints.sketch(F.slice("keys", 1, 5), F.lit(4)))
+    many = fingerprints.peeled(fingerprints.sketch(F.col("keys"), F.lit(4)))
     found = sets.select(F.array_sort(few).alias("few"), F.array_sort(F.slice("keys", 1, 5)).alias("put"), many.alias("many")).collect()
     assert all(r.few is None or r.few == r.put for r in found)
     assert sum(r.few is not None for r in found) > 290
