@@ -151,3 +151,24 @@ def distinct_words_per_window(
     return w.groupBy("_pane").agg(F.approx_count_distinct("word", rsd=rsd).cast("double").alias("words_est")).select(
         window_end_micros(F.col("_pane"), origin, length).alias("window_end"), "words_est"
     )
+
+
+def trending_words(counts: DataFrame, base: int = 6, k: int = 10, step: str = "10 minutes") -> DataFrame:
+    """The ``k`` words of each window whose share of all words rose most over the ``base`` windows before it.
+
+    ``counts`` has ``cnt`` of each ``window_end`` and ``word``, in windows that follow one
+    another every ``step``. Shares of a window have the same totals, so they are compared in whole numbers.
+    """
+    later = F.explode(F.sequence(F.lit(0), F.lit(base))).alias("later")
+    spread = counts.select("window_end", "word", "cnt", later)
+    end = F.timestamp_micros(F.unix_micros("window_end") + F.col("later").cast("long") * parse_duration_micros(step))
+    now = F.sum(F.when(F.col("later") == 0, F.col("cnt")).otherwise(0))
+    before = F.sum(F.when(F.col("later") > 0, F.col("cnt")).otherwise(0))
+    words_ = spread.groupBy(end.alias("window_end"), "word").agg(now.alias("cnt"), before.alias("base_cnt"))
+    sizes = counts.groupBy("window_end").agg(F.sum("cnt").alias("cnt")).select("window_end", "cnt", later)
+    sizes = sizes.groupBy(end.alias("window_end")).agg(now.alias("total"), before.alias("base_total")).where("total > 0 and base_total > 0")
+    rise = F.col("cnt").cast("decimal(19,0)") * F.col("base_total") - F.col("base_cnt").cast("decimal(19,0)") * F.col("total")
+    risen = words_.where("cnt > 0").join(sizes, "window_end").withColumn("rise", rise).where("rise > 0")
+    return top_k_per_group(risen, ["window_end"], [F.col("rise").desc(), F.col("word")], k).select(
+        "window_end", "rank", "word", "cnt", (F.col("cnt") / F.col("total")).alias("share"), (F.col("base_cnt") / F.col("base_total")).alias("base_share")
+    )

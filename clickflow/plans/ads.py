@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.clicks import format_click_line
-from clickflow.operators import ad_reports, offsets, risk, sessions
+from clickflow.operators import ad_reports, audience, cleaning, offsets, risk, sessions
 from clickflow.operators import blacklist as bl
 from clickflow.operators.clicks import format_lines, parse_clicks, quarantine, with_batch_id, with_click_day
 from clickflow.operators.generate import generate_clicks
@@ -273,6 +273,41 @@ def click_producer(
     return generate_clicks(spark, read_table(spark, base_dir, "city_weights"), n, t0, seed)
 
 
+# --- cleaned clicks -----------------------------------------------------------
+
+def clean_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every readable click once, with its day (UTC) and arrival batch."""
+    read = cleaning.read_clicks(messages(spark, base_dir), read_table(spark, base_dir, "city_weights"))
+    return with_batch_id(with_click_day(read.where(F.col("change").isNotNull()).drop("value")))
+
+
+def _evaluate_clean(spark: SparkSession, base_dir: str, threshold: int = THRESHOLD):
+    c, seed = clean_clicks(spark, base_dir), read_table(spark, base_dir, "black_list_initial")
+    return c, seed, bl.evaluate_blacklist(c, read_table(spark, base_dir, "counter_snapshot"), seed, threshold)
+
+
+def valid_clicks(spark: SparkSession, base_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """The cleaned clicks that the blacklist admits."""
+    c, seed, res = _evaluate_clean(spark, base_dir, threshold)
+    return bl.admitted(c, res.bans, seed)
+
+
+def ban_corrections(spark: SparkSession, base_dir: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Users whose ban was a mistake, was missed or came too early or late, by a run on cleaned clicks."""
+    clean = _evaluate_clean(spark, base_dir, threshold)[2]
+    return cleaning.ban_corrections(ban_batches_closed_form(spark, base_dir, threshold), clean.bans, clean.per_batch)
+
+
+def ad_click_spikes(spark: SparkSession, base_dir: str, history: int = 24, factor: int = 4) -> DataFrame:
+    """Hours in which an ad got far more clicks than in the day before, clicks of banned users included."""
+    return audience.click_spikes(clean_clicks(spark, base_dir), history, factor)
+
+
+def ad_audience_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every pair of ads, how many users clicked both."""
+    return audience.audience_overlap(valid_clicks(spark, base_dir))
+
+
 def ban_risk_model(spark: SparkSession, base_dir: str, early: int = 10, threshold: int = THRESHOLD) -> DataFrame:
     """Ban-risk scores of users observed once a counter reaches ``early`` clicks, before the ban."""
     res = _evaluate(spark, base_dir, threshold)[3]

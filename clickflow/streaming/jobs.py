@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.operators import blacklist as bl
-from clickflow.operators import sessions
+from clickflow.operators import audience, cleaning, sessions
 from clickflow.operators import words as wd
 from clickflow.operators.clicks import AD_BATCH_ORIGIN, with_parse
 from clickflow.operators.messages import CLICK_TOPIC, as_source_records
-from clickflow.functions.time import interval_index
+from clickflow.functions.time import click_day, interval_index
 from clickflow.plans import ads
 from clickflow.session import stream_state_partitions, work_root
 from clickflow.sinks.store import CommitLog, DeltaTable, FileSystem
@@ -193,6 +193,77 @@ def source_kafka_read(
     return job.result()
 
 
+# --- cleaned clicks ---------------------------------------------------------------------
+
+def clean_clicks(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
+    """Every readable click, told apart by what cleaning changed.
+
+    All messages are stored under ``run`` by whether they are readable, in one pass, so those that
+    stay unreadable are set aside in a folder of their own.
+    """
+    path = f"{run or new_run_dir(spark, 'clean-clicks')}/messages"
+    read = cleaning.read_clicks(ads.messages(spark, base_dir), read_table(spark, base_dir, "city_weights"))
+    value = F.when(F.col("change").isNull(), F.col("value")).alias("value")
+    stored = read.select("kafka_partition", "msg_offset", value, *cleaning.CLICK_FIELDS, "change", F.col("change").isNotNull().alias("readable"))
+    stored.write.partitionBy("readable").parquet(path)
+    return spark.read.schema(stored.schema).parquet(path).where("readable").select("kafka_partition", "msg_offset", *cleaning.CLICK_FIELDS, "change")
+
+
+PLACE_COUNT_SCHEMA = T.StructType([*(T.StructField(c, T.StringType()) for c in (*audience.PLACE, "userid", "adid")), T.StructField("n", T.LongType())])
+PLACE_REPORT_SCHEMA = T.StructType([
+    *(T.StructField(c, T.StringType()) for c in audience.PLACE),
+    T.StructField("clicks", T.LongType()),
+    T.StructField("users", T.LongType()),
+    T.StructField("top_adid", T.StringType()),
+    T.StructField("revision", T.LongType()),
+])
+
+
+class PlaceReport:
+    """A stored report of clicks, users and leading ads by day and place.
+
+    Each delivery of clicks revises the days it touches, totals included, and
+    leaves the rows of other days as they are. A delivery that is repeated changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, run: str):
+        self.log = CommitLog(spark, f"{run}/state")
+        self.counts = DeltaTable(spark, self.log, "place_counts", PLACE_COUNT_SCHEMA, partition_by=["dt"])
+        self.report = DeltaTable(spark, self.log, "place_report", PLACE_REPORT_SCHEMA)
+
+    def deliver(self, clicks: DataFrame, delivery: int) -> None:
+        """Add clicks with ``dt``; deliveries are numbered in order."""
+        if self.log.is_committed(delivery):
+            return
+        keys = [f.name for f in PLACE_COUNT_SCHEMA.fields[:-1]]
+        self.counts.write(delivery, clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+        new = self.counts.read_epochs(delivery)
+        touched = F.broadcast(new.select(F.col("dt").alias("_dt")).distinct())  # one row for each day
+        counts = self.counts.read(before=delivery).union(new).join(touched, F.col("dt").eqNullSafe(F.col("_dt")), "left_semi")
+        self.report.write(delivery, audience.place_report(counts).withColumn("revision", F.lit(delivery).cast("long")))
+        self.log.commit(delivery)
+
+    def result(self) -> DataFrame:
+        """The newest rows of every day."""
+        rows = self.report.read()
+        newest = rows.groupBy(F.col("dt").alias("_dt")).agg(F.max("revision").alias("_newest"))
+        current = F.col("dt").eqNullSafe(F.col("_dt")) & (F.col("revision") == F.col("_newest"))
+        return rows.join(newest, current, "left_semi").drop("revision")
+
+
+def daily_place_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid clicks, users and the leading ad of every day, area and city.
+
+    Clicks that arrive on their own day are delivered first; late ones then revise the report.
+    """
+    report = PlaceReport(spark, new_run_dir(spark, "place-report"))
+    clicks = ads.valid_clicks(spark, base_dir).select(*audience.PLACE, "userid", "adid", (F.col("dt") < click_day(F.unix_millis("msg_ts"))).alias("late")).persist()
+    for delivery, late in enumerate((False, True)):
+        report.deliver(clicks.where(F.coalesce("late", F.lit(True)) == late), delivery)
+    clicks.unpersist()
+    return report.result()
+
+
 # --- stored counter and list updates ---------------------------------------------------
 
 def counter_upsert_merge(spark: SparkSession, base_dir: str, batch_id: int = 0) -> DataFrame:
@@ -429,6 +500,17 @@ def incremental_window_word_count(spark: SparkSession, base_dir: str) -> DataFra
 
 # --- integer queue --------------------------------------------------------------------
 
+def trending_words(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ten words of all feeds whose share rose most in each ten minutes, compared with the hour before.
+
+    The stream keeps word counts of ten minutes each, which late lines correct.
+    """
+    job = window_word_count_job(spark, new_run_dir(spark, "trending-words"), "10 minutes", "10 minutes")
+    with stream_state_partitions(spark):
+        run_to_end(job.start(read_table_stream(spark, base_dir, "text_lines", max_files_per_trigger)))
+    return wd.trending_words(job.result())
+
+
 def queue_stream_sum(spark: SparkSession, base_dir: str, interval: str = "4 seconds") -> DataFrame:
     """Sum of the values queued in each 4-second batch, replaying the queue as a stream."""
     run = new_run_dir(spark, "queue-sum")
