@@ -2,8 +2,9 @@
 
 The feed is a Parquet log of lines with increasing ``line_id`` (the stand-in for
 an external line server). The stream's offset is the last line id handed out;
-each micro-batch splits the id range (start, end] into ranges of a fixed size,
-read in parallel by executor tasks, so more lines make more tasks, not larger ones.
+each micro-batch splits the lines with ids in (start, end] by the row groups that
+hold them, read in parallel by executor tasks, so more lines make more tasks, not
+larger ones. Gaps between ids, however wide, make none.
 Because offsets are ids, a restart resumes exactly after the last committed
 batch, and a replayed batch reads exactly the same lines.
 
@@ -25,42 +26,59 @@ SCHEMA = "line_id bigint, arrival_ts timestamp, value string"
 
 
 class IdRange(InputPartition):
-    def __init__(self, lo: int, hi: int):
+    """Lines with ids in (lo, hi] from some row groups, given by file."""
+
+    def __init__(self, lo: int, hi: int, groups: dict[str, list[int]]):
         self.lo = lo
         self.hi = hi
+        self.groups = groups
 
 
 class LineFeedStreamReader(DataSourceStreamReader):
     def __init__(self, path: str, channel: str | None, lines: int):
         self.path = path
         self.channel = channel
-        self.lines = max(1, lines)  # ids that one task reads
+        self.lines = max(1, lines)  # about as many as one task reads
 
-    def _max_id(self) -> int:
-        # Row-group statistics give the largest id without scanning the data.
+    def _row_groups(self) -> Iterator[tuple[str, int, int, int | None, int | None]]:
+        """File, number, rows, smallest and largest id of every row group, from statistics without scanning the data."""
         import pyarrow.dataset as ds
 
-        best = -1
         for frag in ds.dataset(self.path, format="parquet").get_fragments():
             md = frag.metadata
             idx = md.schema.names.index("line_id")
             for g in range(md.num_row_groups):
-                st = md.row_group(g).column(idx).statistics
-                if st is not None and st.has_min_max:
-                    best = max(best, int(st.max))
-        return best
+                group = md.row_group(g)
+                st = group.column(idx).statistics
+                known = st is not None and st.has_min_max
+                yield frag.path, g, group.num_rows, int(st.min) if known else None, int(st.max) if known else None
 
     def initialOffset(self) -> dict:
         return {"line_id": -1}
 
     def latestOffset(self) -> dict:
-        return {"line_id": self._max_id()}
+        return {"line_id": max((last for *_, last in self._row_groups() if last is not None), default=-1)}
 
     def partitions(self, start: dict, end: dict) -> list[IdRange]:
         lo, hi = int(start["line_id"]), int(end["line_id"])
         if hi <= lo:
             return []
-        return [IdRange(a, min(a + self.lines, hi)) for a in range(lo, hi, self.lines)]
+        parts, small, held = [], {}, 0
+        for file, g, rows, first, last in self._row_groups():
+            # Without statistics a group may hold any id.
+            a, b = (lo, hi) if first is None else (max(lo, first - 1), min(hi, last))
+            if b <= a:
+                continue
+            if rows > self.lines:
+                width = -(-(b - a) // -(-rows // self.lines))
+                parts += [IdRange(x, min(x + width, b), {file: [g]}) for x in range(a, b, width)]
+                continue
+            if small and held + rows > self.lines:
+                parts.append(IdRange(lo, hi, small))
+                small, held = {}, 0
+            small.setdefault(file, []).append(g)
+            held += rows
+        return [*parts, IdRange(lo, hi, small)] if small else parts
 
     def read(self, partition: IdRange) -> Iterator[pa.RecordBatch]:
         import pyarrow.dataset as ds
@@ -68,10 +86,13 @@ class LineFeedStreamReader(DataSourceStreamReader):
         flt = (ds.field("line_id") > partition.lo) & (ds.field("line_id") <= partition.hi)
         if self.channel is not None:
             flt = flt & (ds.field("channel") == self.channel)
-        # One batch after the other, so a task holds little of its range at once.
-        yield from ds.dataset(self.path, format="parquet").to_batches(
-            columns=["line_id", "arrival_ts", "value"], filter=flt, batch_size=10_000
-        )
+        log = ds.dataset(self.path, format="parquet")
+        for frag in log.get_fragments():
+            if frag.path in partition.groups:
+                # One batch after the other, so a task holds little of its range at once.
+                yield from frag.subset(row_group_ids=partition.groups[frag.path]).to_batches(
+                    log.schema, columns=["line_id", "arrival_ts", "value"], filter=flt, batch_size=10_000
+                )
 
     def commit(self, end: dict) -> None:
         # Offsets are ids in an immutable log; nothing to release.

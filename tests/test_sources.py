@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from clickflow.sources.files import queue_stream, text_file_stream
+from clickflow.sources.linefeed import LineFeedStreamReader
 
 
 def test_text_files_become_lines(spark, scratch):
@@ -44,3 +45,18 @@ def test_queue_one_dataset_per_batch(spark, scratch):
     q = queue_stream(spark, folder, one_at_a_time=True).writeStream.foreachBatch(handle).trigger(availableNow=True).start()
     q.awaitTermination()
     assert sums == [[(0, 6)], [(1, 8)], [(2, 2 * (2**31 - 1))]]
+
+
+def test_gaps_between_line_ids_make_no_tasks(scratch):
+    ids = [i + gap for gap in (0, 10**12, 10**15) for i in range(1, 31)]
+    ts = datetime(2026, 3, 2, 8, tzinfo=timezone.utc)
+    for i, (part, size) in enumerate(((ids[:50], 50), (ids[50:], 3))):
+        table = pa.table({"line_id": part, "arrival_ts": [ts] * len(part), "channel": ["a"] * len(part), "value": ["x"] * len(part)})
+        pq.write_table(table, os.path.join(scratch, f"{i}.parquet"), row_group_size=size)
+    reader = LineFeedStreamReader(scratch, "a", 10)
+    for start, end in ((-1, 10**15 + 30), (5, 10**12 + 25), (10**15 + 30, 10**15 + 30)):
+        tasks = reader.partitions({"line_id": start}, {"line_id": end})
+        assert len(tasks) <= 10
+        read = [i for task in tasks for batch in reader.read(task) for i in batch["line_id"].to_pylist()]
+        assert sorted(read) == [i for i in ids if start < i <= end]
+    assert reader.latestOffset() == {"line_id": 10**15 + 30}
