@@ -235,6 +235,13 @@ def test_linefeed_source_reads_each_line_once_across_restart(spark, scratch):
     assert got == [r["line_id"] for r in rows if r["channel"] == "receiver"]
 
 
+def test_receiver_words_of_lines_with_far_apart_ids(spark, scratch):
+    rows = [{"line_id": i * 10**13, "arrival_ts": datetime(2026, 3, 2, 8, 0, i, tzinfo=timezone.utc), "channel": "receiver", "value": "a b a"}
+            for i in range(10)]
+    _write_files(f"{scratch}/text_lines.parquet", [rows[:6], rows[6:]], LINE_SCHEMA)
+    counts = jobs.receiver_word_count(spark, scratch).collect()
+    assert sorted(map(tuple, counts)) == [(0, "a", 10), (0, "b", 5), (1, "a", 10), (1, "b", 5)]
+
 
 EDIT_SCHEMA = pa.schema([("userid", pa.string()), ("action", pa.string()), ("edited_at", pa.timestamp("us", tz="UTC"))])
 
