@@ -60,21 +60,22 @@ def click_bursts(clicks_with_dt: DataFrame, threshold: int = 30, length_ms: int
     tells bursts that no daily count shows. Time is cut into slices of the same
     length. A span reaches into one more slice at most, so each slice is counted
     with a copy of the next one's clicks and a busy pair spreads over many tasks.
+    A span holds its slice's clicks from its start on and those of the next slice that
+    lie before the same place there, so one running sum counts them all.
     """
     pair = ["userid", "adid"]
-    counted = clicks_with_dt.groupBy(*pair, "dt", "ts_ms").agg(F.count(F.lit(1)).alias("n"))
     own = floor_div("ts_ms", length_ms)
     place = F.pmod("ts_ms", F.lit(length_ms))
-    copies = F.array(
-        F.struct(own.alias("slice"), place.alias("place"), F.lit(True).alias("own")),
-        F.struct((own - 1).alias("slice"), (place + length_ms).alias("place"), F.lit(False).alias("own")),
-    )
-    sliced = counted.select(*pair, "ts_ms", "n", F.inline(copies))
-    ahead = Window.partitionBy(*pair, "slice").orderBy("place").rangeBetween(0, length_ms - 1)
-    spans = sliced.select(*pair, "ts_ms", "own", F.sum("n").over(ahead).alias("within")).where(F.col("own") & (F.col("within") >= threshold))
-    peaks = spans.groupBy(*pair).agg(F.max(F.struct("within", (-F.col("ts_ms")).alias("back"))).alias("top"))
-    daily = counted.groupBy(*pair, "dt").agg(F.sum("n").alias("n")).groupBy(*pair).agg(F.max("n").cast("long").alias("max_daily"))
-    return peaks.join(daily, pair).select(
+    copies = F.array(F.struct(own.alias("slice"), F.lit(1).alias("sign")), F.struct((own - 1).alias("slice"), F.lit(-1).alias("sign")))
+    sliced = clicks_with_dt.select(*pair, "dt", "ts_ms", place.alias("place"), F.inline(copies))
+    # The hash comes first as numbers sort faster than texts.
+    piece = Window.partitionBy(F.xxhash64(*pair, "slice"), *pair, "slice").orderBy(F.desc("place"))
+    following = F.count(F.when(F.col("sign") < 0, 1)).over(piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    from_here = F.sum("sign").over(piece.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    spans = sliced.select(*pair, "dt", "ts_ms", "sign", (following + from_here).alias("within")).where("sign > 0")
+    top = F.max(F.struct("within", (-F.col("ts_ms")).alias("back"))).alias("top")
+    days = spans.groupBy(*pair, "dt").agg(F.count(F.lit(1)).alias("n"), top)
+    return days.groupBy(*pair).agg(F.max("n").alias("max_daily"), F.max("top").alias("top")).where(F.col("top.within") >= threshold).select(
         *pair,
         F.col("top.within").cast("long").alias("peak"),
         (-F.col("top.back")).alias("burst_start_ms"),

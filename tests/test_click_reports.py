@@ -86,6 +86,12 @@ def test_bursts(spark, table_dir, clicks):
     assert found and found == plain_bursts(rows, 6, 3_600_000)
 
 
+def test_bursts_take_one_pass_over_the_clicks(spark):
+    rows = spark.createDataFrame(made_up_clicks(random.Random(8), 10, 1000))
+    plan = click_bursts(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1 and "Join" not in plan
+
+
 def test_missing_offsets(spark, table_dir):
     draw = random.Random(5)
     made_up = [(p, o) for p in range(3) for o in sorted({draw.randrange(-20, 300) for _ in range(60)} | {40, 41})] + [(3, 9), (0, 40)]
