@@ -27,16 +27,10 @@ def observations(running: DataFrame, bans: DataFrame, early: int, threshold: int
     and batch. A user's rows number at most one per key and batch, whatever
     the user's click volume.
     """
-    observed = (
-        running.where(F.col("running") >= early)
-        .groupBy("userid")
-        .agg(F.min("batch_id").alias("observed_batch"))
-    )
+    first = {name: F.min(F.when(F.col("running") >= n, F.col("batch_id"))) for name, n in (("observed_batch", early), ("_reached", threshold))}
+    observed = running.groupBy("userid").agg(*(batch.alias(name) for name, batch in first.items()))
     # Users whose counter reaches the threshold in the very batch that shows them are banned before they can be scored.
-    late = running.join(observed, "userid").where(
-        (F.col("batch_id") == F.col("observed_batch")) & (F.col("running") >= threshold)
-    )
-    observed = observed.join(late, "userid", "left_anti")
+    observed = observed.where(F.col("observed_batch") < F.coalesce("_reached", F.col("observed_batch") + 1)).drop("_reached")
     upto = running.join(observed, "userid").where(F.col("batch_id") <= F.col("observed_batch"))
     feats = upto.groupBy("userid", "observed_batch").agg(
         F.max("running").cast("double").alias("max_key_total"),

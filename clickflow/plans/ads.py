@@ -15,6 +15,7 @@ from clickflow.operators import blacklist as bl
 from clickflow.operators.clicks import format_lines, parse_clicks, quarantine, with_batch_id, with_click_day
 from clickflow.operators.generate import generate_clicks
 from clickflow.operators.messages import as_source_records, message_values, redelivery_dedup
+from clickflow.session import new_run_dir
 from clickflow.sources.tables import read_table
 
 THRESHOLD = bl.DEFAULT_THRESHOLD
@@ -309,9 +310,20 @@ def ad_audience_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ban_risk_model(spark: SparkSession, base_dir: str, early: int = 10, threshold: int = THRESHOLD) -> DataFrame:
-    """Ban-risk scores of users observed once a counter reaches ``early`` clicks, before the ban."""
+    """Ban-risk scores of users observed once a counter reaches ``early`` clicks, before the ban.
+
+    Training passes over the observed users many times, so they are stored first, and the
+    running counts behind them are worked out once.
+    """
     res = _evaluate(spark, base_dir, threshold)[3]
-    return risk.fit_and_score(risk.observations(res.running, res.bans, early, threshold))
+    path = f"{new_run_dir(spark, 'ban-risk')}/observations"
+    running = res.running.persist()
+    try:
+        observed = risk.observations(running, res.bans, early, threshold)
+        observed.write.parquet(path)
+    finally:
+        running.unpersist()
+    return risk.fit_and_score(spark.read.schema(observed.schema).parquet(path))
 
 
 # --- DuckDB reference SQL over the same tables (views named as the tables) -----------

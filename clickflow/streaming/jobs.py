@@ -8,7 +8,6 @@ go to a fresh run folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,7 @@ from clickflow.operators.clicks import AD_BATCH_ORIGIN, with_parse
 from clickflow.operators.messages import CLICK_TOPIC, as_source_records
 from clickflow.functions.time import click_day, interval_index
 from clickflow.plans import ads
-from clickflow.session import stream_state_partitions, work_root
+from clickflow.session import new_run_dir, stream_state_partitions
 from clickflow.sinks.store import CommitLog, DeltaTable, FileSystem
 from clickflow.sources.linefeed import linefeed_stream
 from clickflow.sources.tables import read_table, read_table_stream, table_path
@@ -46,11 +45,6 @@ LINE_SCHEMA = T.StructType([
 QUEUE_SUM_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("total", T.LongType())])
 
 
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's checkpoint and stored tables."""
-    return f"{work_root(spark).rstrip('/')}/clickflow-runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def _sum_words(df: DataFrame) -> DataFrame:
     return df.groupBy("batch_id", "word").agg(F.sum("cnt").cast("long").alias("cnt"))
 

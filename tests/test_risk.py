@@ -16,3 +16,8 @@ def test_held_out_accuracy_beats_majority(spark, data_root):
     positive = test.select(F.avg("label")).first()[0]
     assert acc > max(positive, 1 - positive)
     assert scored.select("userid").distinct().count() == scored.count()
+
+
+def test_training_reads_stored_observations_only(spark, data_root):
+    scored = ads.ban_risk_model(spark, os.path.join(data_root, "sf0.01"))
+    assert scored.inputFiles() and not [f for f in scored.inputFiles() if "/observations/" not in f]
