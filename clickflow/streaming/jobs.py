@@ -72,9 +72,9 @@ def run_ad_blacklist(
         # A stored table's files come in any order, so all wait until the replay has read them.
         job = AdBlacklistJob(spark, f"{run}/state", f"{run}/checkpoint", threshold=threshold, hold=None)
         job.seed(read_table(spark, base_dir, "counter_snapshot"), read_table(spark, base_dir, "black_list_initial"))
-        with stream_state_partitions(spark):
-            run_to_end(job.start(read_table_stream(spark, base_dir, "ad_messages", max_files_per_trigger)))
-            _AD_RUNS[key] = job.finish()
+        # The stream itself keeps no state. So the session's shuffle partitions hold, which are sized for the data.
+        run_to_end(job.start(read_table_stream(spark, base_dir, "ad_messages", max_files_per_trigger)))
+        _AD_RUNS[key] = job.finish()
     return _AD_RUNS[key]
 
 

@@ -10,7 +10,6 @@ from clickflow.functions.time import floor_div
 from clickflow.operators.offsets import BLOCK
 from clickflow.sinks.store import CommitLog, DeltaTable
 
-MESSAGE_KEY = ["kafka_partition", "msg_offset"]
 RANGE_SCHEMA = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("first", T.LongType()),
@@ -49,14 +48,23 @@ class MessageLedger:
         self.log = log
         self.table = DeltaTable(spark, log, "consumed_offsets", RANGE_SCHEMA)
 
+    def _recorded(self, before: int | None) -> list[int]:
+        return [e for e in self.table.written() if (before is None or e < before) and self.log.is_committed(e)]
+
     def consumed(self, before: int | None = None) -> DataFrame:
         """All ranges consumed so far, or before an epoch."""
-        epochs = [e for e in self.table.written() if (before is None or e < before) and self.log.is_committed(e)]
-        return self.table.read_epochs(*epochs[-1:])
+        return self.table.read_epochs(*self._recorded(before)[-1:])
 
     def unseen(self, batch: DataFrame, epoch: int) -> DataFrame:
-        """The batch's messages that no earlier micro-batch had, each once."""
-        once = batch.dropDuplicates(MESSAGE_KEY).withColumn("_block", floor_div("msg_offset", BLOCK))
+        """The batch's messages that no earlier micro-batch had, each once.
+
+        Copies are identical rows, so they are found by hashing whole rows. By offset alone,
+        all messages would be sorted twice.
+        """
+        once = batch.distinct()
+        if not self._recorded(epoch):
+            return once
+        once = once.withColumn("_block", floor_div("msg_offset", BLOCK))
         spans = once.groupBy("kafka_partition").agg(F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high"))
         near = self.consumed(epoch).join(spans, "kafka_partition").where("first <= high AND last >= low")
         blocks = F.sequence(floor_div(F.greatest("first", "low"), BLOCK), floor_div(F.least("last", "high"), BLOCK))

@@ -107,6 +107,14 @@ def test_missing_offsets(spark, table_dir):
         assert sorted(map(tuple, missing_offsets(df, topic, block).collect())) == sorted(expected)
 
 
+def test_first_messages_are_neither_sorted_nor_joined(spark, tmp_path):
+    batch = spark.createDataFrame([(0, 1, b"a"), (0, 1, b"a"), (0, 2, b"a")], "kafka_partition int, msg_offset long, value binary")
+    new = MessageLedger(spark, CommitLog(spark, f"{tmp_path}/state")).unseen(batch, 0)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Join" not in plan
+    assert sorted((r.kafka_partition, r.msg_offset) for r in new.collect()) == [(0, 1), (0, 2)]
+
+
 def test_consumed_offsets_are_ranges(spark, tmp_path):
     draw = random.Random(6)
     ledger = MessageLedger(spark, CommitLog(spark, f"{tmp_path}/state"))
