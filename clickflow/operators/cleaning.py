ban_corrections: count and shuffle the cleaned clicks once

Symptom: ban_corrections wrote 69 MB and read 82 MB of shuffle data for 350,000 messages, a table of 7 MB.
Evidence: The plan parsed and counted the cleaned clicks twice, once for the bans and once for the lost clicks. The join on userid filtered null users on one side only, so Spark could not use one shuffle for both. The counts were then shuffled twice more, by user and batch and by user.
Fix: Join the counts to the changed users with a null-safe condition, which adds no such filter, and without grouping them again first. Null users still lose no clicks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1501 -> 1285 s, shuffle 8.07 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 705 -> 571 MB; at 6 GB of input CPU 8047 -> 5198 s, shuffle 50.14 -> 41.69 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 7.93 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 641 -> 641 MB; with hot keys, at 1 GB of input CPU 1618 -> 1017 s, shuffle 8.07 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 705 -> 571 MB.

@@ -80,11 +80,15 @@ def read_clicks(messages: DataFrame, cities: DataFrame, topic: str = CLICK_TOPIC
 def ban_corrections(before: DataFrame, after: DataFrame, clean_per_batch: DataFrame) -> DataFrame:
     """Users whose ban differs between two runs of the blacklist, with the valid clicks that the first run lost.
 
-    ``clean_per_batch`` has the second run's clicks ``n`` of each user and batch.
+    ``clean_per_batch`` has the second run's clicks ``n`` by user and batch. They meet the users by a
+    null-safe join, as a plain one would filter null users below the shuffles that they share with ``after``.
     """
     both = before.join(after.withColumnRenamed("ban_batch", "clean_ban_batch"), "userid", "full_outer")
     changed = both.where(~F.col("ban_batch").eqNullSafe(F.col("clean_ban_batch")))
+    sizes = clean_per_batch.select(F.col("userid").alias("_uid"), "batch_id", "n")
     valid = F.col("clean_ban_batch").isNull() | (F.col("batch_id") <= F.col("clean_ban_batch"))
-    lost = F.sum(F.when(valid & (F.col("batch_id") > F.col("ban_batch")), F.col("n")).otherwise(0))
-    sizes = clean_per_batch.groupBy("userid", "batch_id").agg(F.sum("n").alias("n"))
-    return changed.join(sizes, "userid", "left").groupBy("userid", "ban_batch", "clean_ban_batch").agg(lost.cast("long").alias("lost"))
+    lost = F.col("_uid").isNotNull() & valid & (F.col("batch_id") > F.col("ban_batch"))
+    clicks = changed.join(sizes, F.col("userid").eqNullSafe(F.col("_uid"))).select(*changed.columns, F.when(lost, F.col("n")).otherwise(0).alias("n"))
+    # Users without a clean click stay, with none lost.
+    rows = changed.withColumn("n", F.lit(0).cast("long")).unionByName(clicks)
+    return rows.groupBy("userid", "ban_batch", "clean_ban_batch").agg(F.sum("n").cast("long").alias("lost"))

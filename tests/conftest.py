@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import sys
 import tempfile
 
@@ -46,3 +47,15 @@ def scratch():
 
 def load_rows(base_dir: str, name: str) -> list[dict]:
     return pq.read_table(os.path.join(base_dir, f"{name}.parquet")).to_pylist()
+
+
+def shuffle_keys(df) -> list[str]:
+    """The keys of every shuffle in a query's plan; one that is used again counts once."""
+    conf = df.sparkSession.conf
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", "true")
+    lines = [line for line in plan.splitlines() if "ReusedExchange" not in line]
+    return [re.sub(r"#\d+L?", "", keys) for line in lines for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", line)]

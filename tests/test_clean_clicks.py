@@ -11,12 +11,13 @@ from math import sqrt
 import pytest
 
 from clickflow.operators.audience import audience_overlap, click_spikes
-from clickflow.operators.cleaning import read_clicks
+from clickflow.operators.blacklist import evaluate_blacklist
+from clickflow.operators.cleaning import ban_corrections, read_clicks
 from clickflow.plans import ads
 from clickflow.sources.tables import AD_MESSAGES, CITY_WEIGHTS, read_table
 from clickflow.streaming import jobs
 from tests import model
-from tests.conftest import load_rows
+from tests.conftest import load_rows, shuffle_keys
 
 FIELDS = ("ts_ms", "area", "city", "userid", "adid")
 TIME = datetime(2026, 3, 2, 9, tzinfo=timezone.utc)
@@ -101,6 +102,18 @@ def test_ban_corrections(spark, table_dir, runs):
     assert {r.userid: tuple(r)[1:] for r in ads.ban_corrections(spark, table_dir).collect()} == expected
 
 
+def test_ban_corrections_share_the_clean_run(spark):
+    # "a" and null are banned later on cleaned clicks, "b" never, "c" only then, and "d" without any clean click.
+    clean = [("d", user, "1", batch) for user in ("a", None) for batch in (1, 2, 3, 4)] + [("d", "b", ad, 5) for ad in "1122"] + [("d", "c", "1", 1)] * 3
+    clicks = spark.createDataFrame(clean, "dt string, userid string, adid string, batch_id long")
+    counters = spark.createDataFrame([], "dt string, userid string, adid string, cnt long")
+    res = evaluate_blacklist(clicks, counters, spark.createDataFrame([], "userid string"), 3)
+    before = spark.createDataFrame([("a", 1), (None, 1), ("b", 4), ("d", 7)], "userid string, ban_batch long")
+    found = {tuple(r) for r in ban_corrections(before, res.bans, res.per_batch).collect()}
+    assert found == {("a", 1, 3, 2), (None, 1, None, 0), (None, None, 3, 0), ("b", 4, None, 4), ("c", None, 1, 0), ("d", 7, None, 0)}
+    assert shuffle_keys(ban_corrections(before, res.bans, res.per_batch)).count("dt, userid, adid, batch_id") == 1
+
+
 def plain_spikes(clicks, history=24, factor=4):
     hours, users = Counter(), defaultdict(set)
     for c in clicks:
