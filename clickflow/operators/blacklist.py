@@ -219,15 +219,19 @@ def compare_thresholds(clicks: DataFrame, counters: DataFrame, blacklist: DataFr
 
     A user's running totals do not depend on the threshold, as clicks count until
     the ban. So one pass finds each user's ban batch at every threshold.
+
+    Clicks meet the bans by a null-safe join. A plain one would filter null users below
+    the shuffles on its own side only, and the bans that are counted could not share them.
     """
     thresholds = sorted(set(thresholds))
     res = evaluate_blacklist(clicks, counters, blacklist, thresholds[0])
     crossed = [F.min(F.when(F.col("running") >= t, F.col("batch_id"))) for t in thresholds]
-    bans = res.running.groupBy("userid").agg(F.array(*crossed).alias("bans"))
-    sizes = res.running.groupBy("userid", "batch_id").agg(F.sum("n").alias("n"))
-    before = [F.coalesce(F.col("batch_id") <= F.col("bans")[i], F.lit(True)) for i in range(len(thresholds))]
+    bans = res.running.where(F.col("running") >= thresholds[0]).groupBy("userid").agg(F.array(*crossed).alias("bans"))
+    sizes = res.per_batch.select(F.col("userid").alias("_uid"), "batch_id", "n")
+    judged = sizes.join(bans, F.col("_uid").eqNullSafe(F.col("userid")), "left")
+    before = [F.col("_uid").isNotNull() & F.coalesce(F.col("batch_id") <= F.col("bans")[i], F.lit(True)) for i in range(len(thresholds))]
     sums = {
-        "admitted": sizes.join(bans, "userid").agg(F.array(*(F.sum(F.when(b, F.col("n"))) for b in before)).alias("admitted")),
+        "admitted": judged.agg(F.array(*(F.sum(F.when(b, F.col("n"))) for b in before)).alias("admitted")),
         "banned": bans.agg(F.array(*(F.count(F.col("bans")[i]) for i in range(len(thresholds)))).alias("banned")),
         "clicks": clicks.agg(F.array(*[F.count(F.lit(1))] * len(thresholds)).alias("clicks")),
     }

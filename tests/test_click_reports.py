@@ -8,6 +8,7 @@ from datetime import timedelta
 
 import pytest
 
+from clickflow.operators.blacklist import compare_thresholds
 from clickflow.operators.offsets import missing_offsets
 from clickflow.operators.sessions import click_bursts, click_sessions, joined_sessions
 from clickflow.plans import ads
@@ -16,7 +17,7 @@ from clickflow.sources.tables import read_table
 from clickflow.streaming import jobs
 from clickflow.streaming.ledger import MessageLedger
 from tests import model
-from tests.conftest import load_rows
+from tests.conftest import load_rows, shuffle_keys
 from tests.test_streaming import ORIGIN
 
 
@@ -143,6 +144,18 @@ def test_thresholds_are_compared_from_one_running_total(spark, table_dir, clicks
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_threshold_comparison_shuffles_clicks_once_by_key(spark):
+    # Users "a" and null reach three clicks in batch 2, "b" was listed before, and "c" clicks once.
+    rows = [("d", user, "1", batch) for user in ("a", None, "b") for batch in (1, 1, 2, 3)] + [("d", "c", "1", 1)]
+    clicks = spark.createDataFrame(rows, "dt string, userid string, adid string, batch_id long")
+    counters = spark.createDataFrame([("d", "c", "1", 2), ("d", "c", "1", 2)], "dt string, userid string, adid string, cnt long")
+    found = compare_thresholds(clicks, counters, spark.createDataFrame([("b",)], "userid string"), [3, 4, 9])
+    assert sorted(map(tuple, found.collect())) == [(3, 3, 4, 9), (4, 2, 5, 8), (9, 0, 5, 8)]
+    keys = shuffle_keys(compare_thresholds(clicks, counters, spark.createDataFrame([("b",)], "userid string"), [3, 4, 9]))
+    assert keys.count("dt, userid, adid, batch_id") == 1
+    assert [tuple(r)[1:] for r in compare_thresholds(clicks.limit(0), counters, counters, [3]).collect()] == [(0, 0, 0)]
+
+
 def test_reach_grows_by_new_users(spark, table_dir):
     users = defaultdict(set)
     for r in ads.admitted_clicks(spark, table_dir).collect():
